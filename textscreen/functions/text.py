@@ -8,17 +8,17 @@ least two characters that are not English stop words.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textscreen.functions.stopwords import ENGLISH_STOP_WORDS, EXTRA_STOP_WORDS
+
 # A run of ASCII white space (code points 9-13 and 32) or ASCII punctuation
 # (33-47, 58-64, 91-96, 123-126). Digits, letters and all non-ASCII characters are kept.
 SEPARATOR_RUN = r"[\x09-\x0D\x20-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+"
 
-# Added to the default English list by the similarity detector.
-DEFAULT_EXTRA_STOP_WORDS = ("and", "or")
+DEFAULT_EXTRA_STOP_WORDS = EXTRA_STOP_WORDS
 
 MIN_TOKEN_LENGTH = 2
 
@@ -38,19 +38,10 @@ def message_key(c: Column | str) -> Column:
     return F.trim(replaced)
 
 
-@lru_cache(maxsize=1)
-def _default_english() -> tuple[str, ...]:
-    # Spark ML's default English stop-word list (181 words), loaded from Spark itself so
-    # the list always equals the one its StopWordsRemover uses.
-    from pyspark.ml.feature import StopWordsRemover
-
-    return tuple(StopWordsRemover.loadDefaultStopWords("english"))
-
-
 def english_stop_words(extra: Iterable[str] = DEFAULT_EXTRA_STOP_WORDS) -> list[str]:
     """Default English stop words plus ``extra``, lowercased and de-duplicated in order."""
     seen: dict[str, None] = {}
-    for word in (*_default_english(), *extra):
+    for word in (*ENGLISH_STOP_WORDS, *extra):
         seen.setdefault(word.lower(), None)
     return list(seen)
 
