@@ -14,7 +14,7 @@ REFERENCE = reference_sql()
 PARTIAL = {"bloom_false_positive_audit_exact": ("bloom_false_positive_audit", ["distinct_keys", "true_hits"])}
 # Jobs whose result is approximate by design are checked separately.
 APPROXIMATE = {"approx_hourly_users"}
-SCALES = ["sf0.01", "sf0.001"]
+SCALES = ["sf0.01", "sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)

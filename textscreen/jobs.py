@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textscreen.plans import analytics, maintenance, reports, screening
+from textscreen.plans import analytics, maintenance, reports, screening, streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # screening of incoming chat records
@@ -74,6 +74,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "moderator_overrides": maintenance.moderator_overrides,
     "rescreen_log": maintenance.rescreen_log,
     "verdict_confusion": maintenance.verdict_confusion,
+    # streaming jobs, run once over everything available
+    "normalize_stream": streams.normalize_stream,
+    "screen_exact_stream": streams.screen_exact_stream,
+    "screen_similar_stream": streams.screen_similar_stream,
+    "screen_as_of_arrival_stream": streams.screen_as_of_arrival_stream,
+    "stream_minute_counts": streams.stream_minute_counts,
+    "live_dashboard_stream": streams.live_dashboard_stream,
 }
 
 
