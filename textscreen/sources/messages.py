@@ -45,20 +45,23 @@ def decode_payloads(df: DataFrame, value_col: str = "value", replace_invalid: bo
     ``payload_state`` is ``empty`` (null or zero bytes), ``malformed`` (not UTF-8 or not one
     JSON object), ``no_fields`` (an object without any of the three fields) or ``ok``.
     With ``replace_invalid`` invalid UTF-8 bytes become U+FFFD instead of failing the record.
+
+    The parse happens once per record: its outputs leave through a generator, which later
+    filters on the state cannot be pushed beneath, so they never re-evaluate the parse.
     """
     raw = F.col(value_col).cast("string")
     text = F.make_valid_utf8(raw) if replace_invalid else raw
     parsed = F.from_json(text, _PARSE_SCHEMA, _STRICT_JSON)
     empty = F.col(value_col).isNull() | (F.length(F.col(value_col)) == 0)
     valid_utf8 = F.lit(True) if replace_invalid else F.coalesce(F.is_valid_utf8(raw), F.lit(False))
-    out = df.withColumn("_parsed", parsed)
+    staged = df.withColumn("_parsed", parsed)
     wellformed = valid_utf8 & _one_json_object(text, F.col("_parsed"))
-    fields = [F.when(wellformed, F.col("_parsed")[c]).alias(c) for c in MESSAGE_FIELDS]
-    any_field = F.coalesce(*[F.col(c) for c in MESSAGE_FIELDS]).isNotNull()
-    out = out.select(*[c for c in df.columns], *fields, wellformed.alias("_wellformed"))
-    state = (F.when(empty, "empty").when(~F.col("_wellformed"), "malformed")
+    fields = [F.when(wellformed, F.col("_parsed")[c]) for c in MESSAGE_FIELDS]
+    any_field = F.coalesce(*fields).isNotNull()
+    state = (F.when(empty, "empty").when(~wellformed, "malformed")
              .when(~any_field, "no_fields").otherwise("ok"))
-    return out.withColumn("payload_state", state).drop("_wellformed")
+    row = F.struct(*[f.alias(c) for f, c in zip(fields, MESSAGE_FIELDS)], state.alias("payload_state"))
+    return staged.select(*df.columns, F.inline(F.array(row)))
 
 
 def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
