@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textscreen.plans import analytics, clusters, maintenance, reports, screening, streams
+from textscreen.plans import analytics, classifier, clusters, maintenance, reports, screening, streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # screening of incoming chat records
@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rescreen_log": maintenance.rescreen_log,
     "verdict_confusion": maintenance.verdict_confusion,
     "near_duplicate_clusters": clusters.near_duplicate_clusters,
+    "toxicity_classifier": classifier.toxicity_classifier,
     # streaming jobs, run once over everything available
     "normalize_stream": streams.normalize_stream,
     "screen_exact_stream": streams.screen_exact_stream,
