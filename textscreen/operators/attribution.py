@@ -12,6 +12,8 @@ message against every entry, it runs as an equi-join on character q-grams:
 
 Messages are hash-partitioned by id once; the candidate join (to a blocklist-sized index),
 the per-message minimum and the join back for verification all keep that partitioning.
+The first match is the minimum of ``2 * entry_id + is_admin``, a single long, so the
+aggregate stays a hash aggregate and still yields both the entry and its source.
 """
 
 from __future__ import annotations
@@ -19,14 +21,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textscreen.operators.sizing import WIDE_ROWS, broadcast_if_bounded
+
 DEFAULT_Q = 3
 
 
 def _grams(text: F.Column, length: int) -> F.Column:
-    """All substrings of ``text`` of exactly ``length`` characters."""
-    count = F.length(text) - F.lit(length) + 1
-    starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.substring(text, i, length))
+    """Every substring of ``text`` of ``length`` characters, found in one linear regex pass.
+
+    The lookahead match is zero-width, so matches overlap. Past a character outside the
+    Basic Multilingual Plane the scan also yields a gram starting inside it; entries and
+    messages produce such grams alike and every candidate is verified, so they are harmless.
+    """
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
 
 
 def entry_index(blocklist: DataFrame, q: int = DEFAULT_Q) -> DataFrame:
@@ -55,25 +62,37 @@ def first_contained_entry(rows: DataFrame, blocklist: DataFrame, id_col: str, te
     """``rows`` plus ``matched_entry_id`` and ``matched_source`` of the first entry whose text
     is a substring of ``lower(text)``; both null when none matches."""
     parted = rows.withColumn("_t", F.lower(F.coalesce(F.col(text_col), F.lit("")))).repartition(id_col)
-    index = entry_index(blocklist, q)
-    lengths = list(range(1, q + 1))
+    index = broadcast_if_bounded(entry_index(blocklist, q), WIDE_ROWS)
+    lengths = _short_lengths(blocklist, q) + [q]
     grams = parted.select(id_col, F.explode(F.array_distinct(F.flatten(F.array(
         *[_grams(F.col("_t"), n) for n in lengths])))).alias("gram"))
-    cand = grams.join(index, "gram").select(id_col, "entry_id", "text", "source", "exact")
+    cand = grams.join(index, "gram").select(id_col, "text", "exact", _packed().alias("_k"))
     # Exact (short) hits need no check; long candidates are verified against the whole text.
     verified = (cand.join(parted.select(id_col, "_t"), id_col)
                 .filter(F.col("exact") | F.col("_t").contains(F.col("text")))
                 .groupBy(id_col)
-                .agg(F.min(F.struct("entry_id", "source")).alias("m")))
+                .agg(F.min("_k").alias("_k")))
     empty_entries = blocklist.filter(F.col("text") == "")
-    catch_all = empty_entries.select(F.min(F.struct("entry_id", "source")).alias("m")).scalar()
+    catch_all = empty_entries.select(F.min(_packed()).alias("k")).scalar()
     joined = parted.join(verified, id_col, "left")
-    first = F.when(F.col("m").isNull(), catch_all).when(catch_all.isNull(), F.col("m")).otherwise(
-        F.least(F.col("m"), catch_all))
-    return (joined.withColumn("_first", first)
-            .withColumn("matched_entry_id", F.col("_first.entry_id"))
-            .withColumn("matched_source", F.col("_first.source"))
-            .drop("_t", "m", "_first"))
+    first = F.least(F.col("_k"), catch_all)
+    return (joined.withColumn("matched_entry_id", F.shiftright(first, 1))
+            .withColumn("matched_source", F.when(first.isNull(), F.lit(None).cast("string"))
+                        .when(F.pmod(first, F.lit(2)) == 1, F.lit("admin")).otherwise(F.lit("system")))
+            .drop("_t", "_k"))
+
+
+def _short_lengths(blocklist: DataFrame, q: int) -> list[int]:
+    """Lengths below ``q`` that some entry has (at most ``q - 1`` values), so messages only
+    enumerate the substring lengths that can match."""
+    short = (blocklist.filter(F.col("text").isNotNull() & (F.length("text") > 0) & (F.length("text") < q))
+             .select(F.length("text").alias("n")).distinct())
+    return sorted(r["n"] for r in short.collect())
+
+
+def _packed() -> F.Column:
+    """``2 * entry_id + 1`` for admin entries, ``2 * entry_id`` otherwise: ordered by id."""
+    return F.col("entry_id") * 2 + F.when(F.col("source") == "admin", F.lit(1)).otherwise(F.lit(0))
 
 
 def blocked_by(source_col: str = "matched_source") -> F.Column:

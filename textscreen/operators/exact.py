@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.functions.text import message_key
+from textscreen.operators.sizing import WIDE_ROWS, broadcast_if_bounded
 
 
 def blocklist_keys(blocklist: DataFrame) -> DataFrame:
@@ -31,10 +32,11 @@ def match_exact(messages: DataFrame, keys: DataFrame, key_col: str = "processed_
 
     ``keys`` has one row per key, so every message keeps exactly one row; ``matched_col``
     is the least entry id with that key, null on a miss. Null and empty keys never match.
-    The key table is a blocklist-sized dimension; the planner broadcasts it while its
-    measured size stays under the broadcast threshold and shuffles both sides otherwise.
+    The key table is a blocklist-sized dimension: it is broadcast when its row count is
+    proven small, and both sides are shuffled on the key otherwise.
     """
-    hits = keys.select(F.col("key").alias("_hit_key"), F.col("first_entry_id").alias(matched_col))
+    hits = broadcast_if_bounded(
+        keys.select(F.col("key").alias("_hit_key"), F.col("first_entry_id").alias(matched_col)), WIDE_ROWS)
     joined = messages.join(hits, messages[key_col] == hits["_hit_key"], "left")
     return joined.drop("_hit_key")
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscreen.operators.sizing import WIDE_ROWS, broadcast_if_bounded
+
 DEFAULT_TABLES = 3
 
 
@@ -37,8 +39,9 @@ def candidate_pairs(messages: DataFrame, entries: DataFrame, id_col: str,
     """
     m = (messages.filter(F.size("tset") > 0)
          .select(id_col, "tset", F.posexplode(signature("tset", num_tables)).alias("tbl", "h")))
-    e = (entries.filter(F.size("e_tset") > 0)
-         .select("entry_id", "e_tset", F.posexplode(signature("e_tset", num_tables)).alias("tbl", "h")))
+    e = broadcast_if_bounded(
+        entries.filter(F.size("e_tset") > 0)
+        .select("entry_id", "e_tset", F.posexplode(signature("e_tset", num_tables)).alias("tbl", "h")), WIDE_ROWS)
     hits = (m.join(e, ["tbl", "h"])
             .groupBy(id_col, "entry_id")
             .agg(F.first("tset").alias("tset"), F.first("e_tset").alias("e_tset")))
@@ -47,3 +50,29 @@ def candidate_pairs(messages: DataFrame, entries: DataFrame, id_col: str,
     scored = hits.select(id_col, "entry_id", shared.alias("shared"), union.alias("union"))
     return (scored.filter(F.col("shared") > 0)
             .withColumn("similarity", (F.col("shared") / F.col("union")).cast("double")))
+
+
+def score_messages(messages: DataFrame, entries: DataFrame, id_col: str,
+                   num_tables: int = DEFAULT_TABLES) -> DataFrame:
+    """``id, similarity, shared, union``: the best MinHash candidate of every message.
+
+    One pass over the messages: each explodes into its ``num_tables`` signature values (null
+    values when it has no tokens), left-joins the entry index on ``(table, value)`` and is
+    aggregated on its id partitioning. Messages without a candidate get similarity 0.0.
+    """
+    parted = messages.repartition(id_col)
+    rows = parted.select(id_col, "tset", F.posexplode_outer(signature("tset", num_tables)).alias("tbl", "h"))
+    e = broadcast_if_bounded(
+        entries.filter(F.size("e_tset") > 0)
+        .select("entry_id", "e_tset", F.posexplode(signature("e_tset", num_tables)).alias("tbl", "h")), WIDE_ROWS)
+    # A pair colliding in several tables repeats the same exact score, which max absorbs.
+    joined = rows.join(e, ["tbl", "h"], "left")
+    shared = F.size(F.array_intersect("tset", "e_tset"))
+    union = F.size(F.array_union("tset", "e_tset"))
+    scored = joined.select(id_col, "entry_id", shared.alias("shared"), union.alias("union"))
+    candidate = F.when(F.col("entry_id").isNotNull() & (F.col("shared") > 0), F.struct(
+        (F.col("shared") / F.col("union")).cast("double").alias("similarity"),
+        F.col("shared").alias("shared"), F.col("union").alias("union")))
+    best = scored.groupBy(id_col).agg(F.max(candidate).alias("b"))
+    return best.select(id_col, F.coalesce(F.col("b.similarity"), F.lit(0.0)).alias("similarity"),
+                       F.col("b.shared").alias("shared"), F.col("b.union").alias("union"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.functions.text import message_key, token_array, token_set
+from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
 
 DEFAULT_THRESHOLD = "0.65"
 
@@ -56,7 +57,7 @@ def overlap_pairs(messages: DataFrame, entries: DataFrame, id_col: str) -> DataF
     """
     m = (messages.filter(F.size("tset") > 0)
          .select(id_col, F.size("tset").alias("m_size"), F.explode("tset").alias("token")))
-    e = entries.select("entry_id", "e_size", F.explode("e_tset").alias("token"))
+    e = broadcast_if_bounded(entries.select("entry_id", "e_size", F.explode("e_tset").alias("token")), NARROW_ROWS)
     counted = (m.join(e, "token")
                .groupBy(id_col, "entry_id")
                .agg(F.count(F.lit(1)).alias("shared"), F.first("m_size").alias("m_size"),
@@ -82,15 +83,35 @@ def score_messages(messages: DataFrame, entries: DataFrame, id_col: str,
 
     Adds ``best_similarity``, ``best_entry_id`` and ``similar_hit``. ``messages`` must hold
     ``id_col`` (unique) and ``tset``; it is hash-partitioned by ``id_col`` here.
+
+    One pass, no join back: every message explodes into one row per token (one row with a
+    null token when it has none), left-joins the token index and is aggregated twice on its
+    id partitioning. The message's other columns travel on its first row only, so long texts
+    are never copied per token and the input is computed once.
     """
     parted = messages.repartition(id_col)
-    best = best_per_message(overlap_pairs(parted, entries, id_col), id_col)
-    joined = parted.join(best, id_col, "left")
-    hit = F.coalesce(reaches(F.col("best_shared"), F.col("best_union"), threshold), F.lit(False))
-    return (joined.withColumn("best_similarity", F.coalesce("best_similarity", F.lit(0.0)))
-            .withColumn("best_entry_id", F.when(F.col("best_similarity") > 0, F.col("best_entry_id")))
-            .withColumn("similar_hit", hit)
-            .drop("best_shared", "best_union"))
+    payload = [c for c in parted.columns if c not in (id_col, "tset")]
+    rows = parted.select(id_col, F.size("tset").alias("m_size"),
+                         F.posexplode_outer("tset").alias("pos", "token"),
+                         F.struct(*payload).alias("_row"))
+    rows = rows.withColumn("_row", F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.col("_row")))
+    e = broadcast_if_bounded(entries.select("entry_id", "e_size", F.explode("e_tset").alias("token")), NARROW_ROWS)
+    per_pair = (rows.join(e, "token", "left")
+                .groupBy(id_col, "entry_id")
+                .agg(F.count(F.lit(1)).alias("shared"), F.first("m_size").alias("m_size"),
+                     F.first("e_size").alias("e_size"), F.first("_row", ignorenulls=True).alias("_row")))
+    union = F.col("m_size") + F.col("e_size") - F.col("shared")
+    candidate = F.when(F.col("entry_id").isNotNull(), F.struct(
+        (F.col("shared") / union).cast("double").alias("similarity"), (-F.col("entry_id")).alias("neg_id"),
+        F.col("shared").alias("shared"), union.alias("union")))
+    per_msg = per_pair.groupBy(id_col).agg(F.max(candidate).alias("b"),
+                                           F.first("_row", ignorenulls=True).alias("_row"))
+    hit = F.coalesce(reaches(F.col("b.shared"), F.col("b.union"), threshold), F.lit(False))
+    best = F.coalesce(F.col("b.similarity"), F.lit(0.0))
+    return per_msg.select(id_col, *[F.col("_row")[c].alias(c) for c in payload],
+                          best.alias("best_similarity"),
+                          F.when(best > 0, -F.col("b.neg_id")).alias("best_entry_id"),
+                          hit.alias("similar_hit"))
 
 
 def similar_pairs(messages: DataFrame, entries: DataFrame, id_col: str,

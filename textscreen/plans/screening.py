@@ -156,13 +156,10 @@ def minhash_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _minhash_scored(spark: SparkSession, root: str) -> DataFrame:
-    msgs = with_token_set(messages(spark, root), "text").repartition("record_id")
-    cands = minhash_ops.candidate_pairs(msgs, entry_token_sets(blocklist(spark, root)), "record_id")
-    best = cands.groupBy("record_id").agg(F.max(F.struct("similarity", "shared", "union")).alias("b"))
-    joined = msgs.select("record_id").join(best, "record_id", "left")
-    hit = F.coalesce(reaches(F.col("b.shared"), F.col("b.union")), F.lit(False))
-    return joined.select("record_id", F.coalesce(F.col("b.similarity"), F.lit(0.0)).alias("similarity"),
-                         hit.alias("minhash_hit"))
+    msgs = with_token_set(messages(spark, root), "text")
+    best = minhash_ops.score_messages(msgs, entry_token_sets(blocklist(spark, root)), "record_id")
+    hit = F.coalesce(reaches(F.col("shared"), F.col("union")), F.lit(False))
+    return best.select("record_id", "similarity", hit.alias("minhash_hit"))
 
 
 def minhash(spark: SparkSession, root: str) -> DataFrame:

@@ -30,8 +30,9 @@ def normalize_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def _detector(spark: SparkSession, root: str, name: str, start) -> DataFrame:
     base = fresh_location(spark, name)
+    # one availableNow run drains every record that is there
     jobs.run_detector(lambda bl: start(spark, _source(root), bl, f"{base}/out", f"{base}/checkpoint"),
-                      lambda: blocklist(spark, root))
+                      lambda: blocklist(spark, root), until_idle=False)
     return spark.read.parquet(f"{base}/out")
 
 
