@@ -17,21 +17,23 @@ from textscreen.sources.tables import table_path
 from textscreen.streaming import jobs
 
 
-def _source(root: str, cap: int | None = None) -> jobs.Source:
-    return jobs.Source(path=table_path(root, "chat_records"), max_per_trigger=cap)
+def _source(spark: SparkSession, root: str, cap: int | None = None) -> jobs.Source:
+    # the stored records are one file, so each micro-batch is spread over every core
+    return jobs.Source(path=table_path(root, "chat_records"), max_per_trigger=cap,
+                       repartition=spark.sparkContext.defaultParallelism)
 
 
 def normalize_stream(spark: SparkSession, root: str) -> DataFrame:
     """Normalizer over all records: decoded fields, key and processed JSON payload."""
     base = fresh_location(spark, "normalize_stream")
-    jobs.normalize_stream(spark, _source(root), f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    jobs.normalize_stream(spark, _source(spark, root), f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out")
 
 
 def _detector(spark: SparkSession, root: str, name: str, start) -> DataFrame:
     base = fresh_location(spark, name)
     # one availableNow run drains every record that is there
-    jobs.run_detector(lambda bl: start(spark, _source(root), bl, f"{base}/out", f"{base}/checkpoint"),
+    jobs.run_detector(lambda bl: start(spark, _source(spark, root), bl, f"{base}/out", f"{base}/checkpoint"),
                       lambda: blocklist(spark, root), until_idle=False)
     return spark.read.parquet(f"{base}/out")
 
@@ -55,7 +57,7 @@ def stream_minute_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute throughput of the record stream."""
     base = fresh_location(spark, "stream_minute_counts")
     name = f"minute_counts_{uuid.uuid4().hex[:8]}"
-    jobs.stream_minute_counts(spark, _source(root), blocklist(spark, root), name,
+    jobs.stream_minute_counts(spark, _source(spark, root), blocklist(spark, root), name,
                               f"{base}/checkpoint").awaitTermination()
     return spark.table(name)
 

@@ -38,16 +38,26 @@ KAFKA_PARTITION_SHIFT = 40
 
 @dataclass
 class Source:
-    """Where records come from: a folder of files in ``fmt`` or a broker topic."""
+    """Where records come from: a folder of files in ``fmt`` or a broker topic.
+
+    ``repartition`` spreads each micro-batch over that many tasks before decoding, for
+    sources with fewer partitions (topic partitions, files) than the cluster has cores.
+    """
 
     path: str | None = None
     fmt: str = "parquet"
     options: dict[str, str] | None = None
     max_per_trigger: int | None = None
+    repartition: int | None = None
 
 
 def read_records(spark: SparkSession, source: Source, default_cap: int) -> DataFrame:
     """Chat records as a stream with the stored record schema."""
+    records = _read_records(spark, source, default_cap)
+    return records.repartition(source.repartition) if source.repartition else records
+
+
+def _read_records(spark: SparkSession, source: Source, default_cap: int) -> DataFrame:
     cap = str(source.max_per_trigger or default_cap)
     if source.fmt == "kafka":
         raw = (spark.readStream.format("kafka").options(**(source.options or {}))
