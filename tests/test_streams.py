@@ -54,3 +54,19 @@ def test_restart_and_blocklist_edit(spark):
     run()
     final = {r["record_id"]: r["status"] for r in spark.read.parquet(out).collect()}
     assert final == {1: "Allowed", 2: "Allowed", 3: "Blocked"}
+
+
+def test_monitor_restart_neither_loses_nor_double_counts(spark, data_dir):
+    base = tempfile.mkdtemp(prefix="monitor-test-")
+    log = spark.read.parquet(f"{data_dir}/sf0.001/comment_log.parquet")
+    halves = log.randomSplit([0.5, 0.5], seed=7)
+    halves[0].write.parquet(f"{base}/log/1")
+    name = "monitor_restart_test"
+    jobs.live_dashboard_stream(spark, f"{base}/log/*", name, f"{base}/chk").awaitTermination()
+    first = spark.table(name).first()
+    assert first["total_count"] == halves[0].count()
+    halves[1].write.parquet(f"{base}/log/2")
+    jobs.live_dashboard_stream(spark, f"{base}/log/*", name + "_2", f"{base}/chk").awaitTermination()
+    again = spark.table(name + "_2").first()
+    assert again["total_count"] == log.count()
+    assert again["blocked_count"] == log.filter(F.col("status") == "Blocked").count()

@@ -38,6 +38,22 @@ def publish_payloads(spark: SparkSession, root: str) -> DataFrame:
     return encode_lines(chat_records(spark, root).select("record_id", "value"))
 
 
+def write_quarantine(spark: SparkSession, root: str, target: str) -> str:
+    """Write the quarantined records as their own table at ``target`` (a new location)."""
+    quarantine(spark, root).write.mode("errorifexists").parquet(target)
+    return target
+
+
+def publish_job(spark: SparkSession, lines_path: str, target: str, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> None:
+    """Producer job: read JSON Lines with the explicit three-field schema and publish each
+    message as one JSON payload to a broker topic (``fmt="kafka"``) or a folder."""
+    from textscreen.sources.messages import encode_messages, publish, read_messages
+
+    encoded = encode_messages(read_messages(spark, lines_path), name="value").select("value")
+    publish(encoded, target, fmt, options)
+
+
 def tokens(spark: SparkSession, root: str) -> DataFrame:
     """``record_id, tokens``: key split on spaces, short tokens and stop words removed."""
     return messages(spark, root).select("record_id", token_array(message_key("text")).alias("tokens"))
