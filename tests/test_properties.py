@@ -120,3 +120,16 @@ def test_plans_stay_on_the_jvm(spark, sf001):
         plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
         assert "CartesianProduct" not in plan, name
+
+
+def test_bloom_prefiltered_join_equals_broadcast_join(spark, sf001):
+    from textscreen.operators.exact import blocklist_keys, match_exact, with_key
+    from textscreen.plans.common import blocklist, messages
+
+    keys = blocklist_keys(blocklist(spark, sf001))
+    msgs = with_key(messages(spark, sf001))
+    direct = match_exact(msgs, keys).select("record_id", "matched_entry_id")
+    filtered = match_exact(msgs, keys, max_broadcast_rows=10).select("record_id", "matched_entry_id")
+    assert sorted(direct.collect()) == sorted(filtered.collect())
+    plan = match_exact(msgs, keys, max_broadcast_rows=10)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan

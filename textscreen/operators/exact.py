@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.functions.text import message_key
-from textscreen.operators.sizing import WIDE_ROWS, broadcast_if_bounded
+from textscreen.operators.sizing import WIDE_ROWS
 
 
 def blocklist_keys(blocklist: DataFrame) -> DataFrame:
@@ -27,18 +27,33 @@ def with_key(messages: DataFrame, text_col: str = "text", key_col: str = "proces
 
 
 def match_exact(messages: DataFrame, keys: DataFrame, key_col: str = "processed_text",
-                matched_col: str = "matched_entry_id") -> DataFrame:
+                matched_col: str = "matched_entry_id", max_broadcast_rows: int = WIDE_ROWS) -> DataFrame:
     """Left-join each message to the blocklist key equal to its key.
 
     ``keys`` has one row per key, so every message keeps exactly one row; ``matched_col``
     is the least entry id with that key, null on a miss. Null and empty keys never match.
-    The key table is a blocklist-sized dimension: it is broadcast when its row count is
-    proven small, and both sides are shuffled on the key otherwise.
+
+    The key table is a blocklist-sized dimension. When counting it proves it small, it is
+    broadcast and no message moves. Otherwise the messages are first probed against a Bloom
+    filter of the keys: only probable hits take part in the shuffled join, and the certain
+    misses skip the shuffle entirely (the filter has no false negatives).
     """
-    hits = broadcast_if_bounded(
-        keys.select(F.col("key").alias("_hit_key"), F.col("first_entry_id").alias(matched_col)), WIDE_ROWS)
-    joined = messages.join(hits, messages[key_col] == hits["_hit_key"], "left")
-    return joined.drop("_hit_key")
+    hits = keys.select(F.col("key").alias("_hit_key"), F.col("first_entry_id").alias(matched_col))
+    if hits.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return messages.join(F.broadcast(hits), messages[key_col] == hits["_hit_key"], "left").drop("_hit_key")
+    return _match_through_bloom(messages, keys, hits, key_col, matched_col)
+
+
+def _match_through_bloom(messages: DataFrame, keys: DataFrame, hits: DataFrame, key_col: str,
+                         matched_col: str) -> DataFrame:
+    from textscreen.operators import bloom
+
+    probed = bloom.with_filter(messages, bloom.bloom_filter(keys))
+    probed = probed.withColumn("_maybe", F.coalesce(bloom.might_contain(F.col(key_col)), F.lit(False))).drop("_bloom")
+    maybe = probed.filter(F.col("_maybe")).drop("_maybe")
+    confirmed = maybe.join(hits, maybe[key_col] == hits["_hit_key"], "left").drop("_hit_key")
+    misses = probed.filter(~F.col("_maybe")).drop("_maybe").withColumn(matched_col, F.lit(None).cast("long"))
+    return confirmed.unionByName(misses)
 
 
 def exact_status(matched_col: str = "matched_entry_id") -> F.Column:
