@@ -70,3 +70,15 @@ def test_monitor_restart_neither_loses_nor_double_counts(spark, data_dir):
     again = spark.table(name + "_2").first()
     assert again["total_count"] == log.count()
     assert again["blocked_count"] == log.filter(F.col("status") == "Blocked").count()
+
+
+def test_hybrid_stream_is_union_of_detectors(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    exact = {r["record_id"]: r["status"] for r in JOBS["screen_exact"](spark, root).collect()}
+    similar = {r["record_id"]: r["status"] for r in JOBS["screen_similar_stream"](spark, root).collect()}
+    hybrid = JOBS["screen_hybrid_stream"](spark, root).collect()
+    assert len(hybrid) == len(exact)
+    for r in hybrid:
+        want = "Blocked" if "Blocked" in (exact[r["record_id"]], similar[r["record_id"]]) else "Allowed"
+        assert r["status"] == want
+        assert r["exact_hit"] == (exact[r["record_id"]] == "Blocked")

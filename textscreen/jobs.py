@@ -61,6 +61,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "attribution_daily": analytics.attribution_daily,
     "moderation_latency": analytics.moderation_latency,
     "blocklist_as_of": analytics.blocklist_as_of,
+    "author_repeat_offenders": analytics.author_repeat_offenders,
+    "blocklist_entry_overlap": screening.entry_overlap,
     # table maintenance and backfills
     "apply_moderator_actions": maintenance.apply_moderator_actions,
     "rejected_actions": maintenance.rejected_actions,
@@ -81,6 +83,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "screen_exact_stream": streams.screen_exact_stream,
     "screen_similar_stream": streams.screen_similar_stream,
     "screen_as_of_arrival_stream": streams.screen_as_of_arrival_stream,
+    "screen_hybrid_stream": streams.screen_hybrid_stream,
     "stream_minute_counts": streams.stream_minute_counts,
     "live_dashboard_stream": streams.live_dashboard_stream,
 }

@@ -143,3 +143,30 @@ def blocklist_as_of(spark: SparkSession, root: str, as_of: str | datetime = DEFA
     """The entries present at ``as_of`` (created then or earlier, or with no creation time)."""
     bl = blocklist(spark, root)
     return bl.filter(F.col("created_at").isNull() | (F.col("created_at") <= F.lit(utc_instant(as_of))))
+
+
+REPEAT_MIN_DAILY_MESSAGES = 3
+REPEAT_MIN_BLOCKED_SHARE = "0.5"
+REPEAT_MIN_DAYS = 3
+
+
+def author_repeat_offenders(spark: SparkSession, root: str, min_messages: int = REPEAT_MIN_DAILY_MESSAGES,
+                            min_share: str = REPEAT_MIN_BLOCKED_SHARE, min_days: int = REPEAT_MIN_DAYS) -> DataFrame:
+    """Authors whose blocked share reaches ``min_share`` on at least ``min_days`` UTC days
+    (counting days with at least ``min_messages`` rows): a watch list for moderators.
+
+    ``user_id, offending_days, first_day, last_day, blocked_count, total_count``; the counts
+    cover the offending days only.
+    """
+    from fractions import Fraction
+
+    share = Fraction(min_share)
+    log = comment_log(spark, root).filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    per_day = log.groupBy("user_id", utc_day("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_blocked()).alias("b"))
+    offending = per_day.filter((F.col("n") >= min_messages)
+                               & (F.col("b") * F.lit(share.denominator) >= F.col("n") * F.lit(share.numerator)))
+    per_user = offending.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("offending_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.sum("b").cast("long").alias("blocked_count"), F.sum("n").cast("long").alias("total_count"))
+    return per_user.filter(F.col("offending_days") >= min_days)

@@ -242,3 +242,18 @@ def admin_effectiveness(spark: SparkSession, root: str) -> DataFrame:
     out = per_admin_entries.join(blocked, "admin_id", "left").join(names, "admin_id", "left")
     return out.select("admin_id", "user_name", "entries", "firing_entries",
                       F.coalesce("messages_blocked", F.lit(0)).cast("long").alias("messages_blocked"))
+
+
+def entry_overlap(spark: SparkSession, root: str, threshold: str = "0.65") -> DataFrame:
+    """Pairs of blocklist entries whose token sets reach Jaccard ``threshold``: redundant
+    entries that screen the same messages. ``entry_id_a < entry_id_b``, with the similarity."""
+    from textscreen.operators.setsim import similar_set_pairs
+
+    ents = entry_token_sets(blocklist(spark, root))
+    found = similar_set_pairs(ents, "entry_id", "e_tset", threshold)
+    sets = ents.select("entry_id", "e_tset")
+    scored = (found.join(sets.withColumnRenamed("entry_id", "a").withColumnRenamed("e_tset", "sa"), "a")
+              .join(sets.withColumnRenamed("entry_id", "b").withColumnRenamed("e_tset", "sb"), "b"))
+    sim = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    return scored.select(F.col("a").alias("entry_id_a"), F.col("b").alias("entry_id_b"),
+                         sim.cast("double").alias("similarity"))

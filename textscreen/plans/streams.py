@@ -48,6 +48,11 @@ def screen_similar_stream(spark: SparkSession, root: str) -> DataFrame:
     return _detector(spark, root, "screen_similar_stream", jobs.screen_similar_stream)
 
 
+def screen_hybrid_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Exact-or-similar detector log rows, one per decoded message."""
+    return _detector(spark, root, "screen_hybrid_stream", jobs.screen_hybrid_stream)
+
+
 def screen_as_of_arrival_stream(spark: SparkSession, root: str) -> DataFrame:
     """Exact-key verdicts against the blocklist as of each record's arrival."""
     return _detector(spark, root, "screen_as_of_arrival_stream", jobs.screen_as_of_arrival_stream)

@@ -207,6 +207,16 @@ def screen_similar_stream(spark: SparkSession, source: Source, blocklist: DataFr
     return _append(_log_rows(screened, status, ("similarity",)), target, checkpoint, trigger)
 
 
+def screen_hybrid_stream(spark: SparkSession, source: Source, blocklist: DataFrame, target: str,
+                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Both detectors in one stream: blocked on an exact key hit or a MinHash candidate with
+    Jaccard at least 0.65; one log row per decoded message."""
+    msgs = _decoded(read_records(spark, source, DETECTOR_CAP))
+    screened = screened_minhash(screened_exact(msgs, blocklist), blocklist)
+    status = F.when(F.col("exact_hit") | F.col("similar_hit"), F.lit("Blocked")).otherwise(F.lit("Allowed"))
+    return _append(_log_rows(screened, status, ("exact_hit", "similarity")), target, checkpoint, trigger)
+
+
 def screen_as_of_arrival_stream(spark: SparkSession, source: Source, blocklist: DataFrame, target: str,
                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Exact-key detector against the blocklist as it stood when each record arrived."""
