@@ -32,12 +32,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         neighbour = (both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nb"), "b")
                      .groupBy("a").agg(F.min("nb").alias("nb")))
         stepped = (labels.join(neighbour, labels["node"] == neighbour["a"], "left")
-                   .select("node", F.least("label", F.coalesce("nb", "label")).alias("label")))
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("nb", "label")).alias("label")))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
+        # labels only ever decrease, so a round changed something iff some label dropped
+        changed = jumped.filter(F.col("label") < F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             return labels

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from textscreen.functions.metrics import half_up_percentage, utc_day, utc_hour, utc_instant
 from textscreen.functions.text import message_key
 from textscreen.operators.actions import ACTION_KINDS, distinct_actions, valid_actions
-from textscreen.operators.ranking import top_k
+from textscreen.operators.ranking import global_rank, top_k
 from textscreen.plans.common import accounts, blocklist, comment_log, mod_actions
 from textscreen.plans.reports import attribute, is_blocked
 
@@ -126,17 +126,30 @@ def attribution_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def moderation_latency(spark: SparkSession, root: str) -> DataFrame:
-    """Per acting account: delay from comment creation to action, in seconds."""
+    """Per acting account: delay from comment creation to action, in seconds.
+
+    The median is the exact lower median. It is selected by rank rather than by a
+    per-group percentile buffer, so one account holding most actions never has to fit its
+    delays into one task: delays are globally ranked in ``(admin_id, delay)`` order over
+    range partitions, and each account's median is the row ``ceil(n / 2) - 1`` places after
+    its first.
+    """
     log = comment_log(spark, root)
     valid = valid_actions(mod_actions(spark, root), log)
     created = log.filter(F.col("created_at").isNotNull()).select("comment_id", "created_at")
     delays = valid.join(created, "comment_id").select(
         "admin_id", ((F.unix_micros("acted_at") - F.unix_micros("created_at")) / F.lit(1e6)).alias("delay"))
-    return delays.groupBy("admin_id").agg(
+    ranked = global_rank(delays, [F.col("admin_id").asc_nulls_first(), F.col("delay").asc()], "_r")
+    stats = ranked.groupBy("admin_id").agg(
         F.count(F.lit(1)).alias("actions"), F.count_if(F.col("delay") < 0).alias("negative"),
-        F.avg("delay").alias("mean_delay"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").cast("double").alias("median_delay"),
-        F.max("delay").alias("max_delay"))
+        F.avg("delay").alias("mean_delay"), F.max("delay").alias("max_delay"), F.min("_r").alias("_first"))
+    target = stats.select(F.col("admin_id").alias("_a"),
+                          (F.col("_first") + F.ceil(F.col("actions") / 2) - 1).alias("_target"))
+    median = (ranked.join(target,
+                          ranked["admin_id"].eqNullSafe(target["_a"]) & (ranked["_r"] == target["_target"]))
+              .select(F.col("_a"), F.col("delay").alias("median_delay")))
+    out = stats.join(median, stats["admin_id"].eqNullSafe(median["_a"]), "left")
+    return out.select("admin_id", "actions", "negative", "mean_delay", "median_delay", "max_delay")
 
 
 def blocklist_as_of(spark: SparkSession, root: str, as_of: str | datetime = DEFAULT_BLOCKLIST_AS_OF) -> DataFrame:
