@@ -115,11 +115,16 @@ def test_global_rank_is_a_permutation(spark):
     assert keys == sorted(keys)
 
 
-def test_plans_stay_on_the_jvm(spark, sf001):
-    for name in ("screen_exact", "screen_similar", "screen_bloom", "attribute_blocked", "dashboard_summary"):
-        plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
-        assert "CartesianProduct" not in plan, name
+STREAMING_OR_MODEL = {"normalize_stream", "screen_exact_stream", "screen_similar_stream", "screen_hybrid_stream",
+                      "screen_as_of_arrival_stream", "stream_minute_counts", "live_dashboard_stream",
+                      "toxicity_classifier", "near_duplicate_clusters"}
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - STREAMING_OR_MODEL))
+def test_plans_stay_on_the_jvm(spark, data_dir, name):
+    plan = JOBS[name](spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_bloom_prefiltered_join_equals_broadcast_join(spark, sf001):
