@@ -15,31 +15,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscreen.operators.similar import reaches, threshold_fraction
+from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
 
 
 def similar_set_pairs(sets: DataFrame, id_col: str = "set_id", set_col: str = "tset",
                       threshold: str | float | Fraction = "0.65") -> DataFrame:
-    """``a, b`` (``a < b``) for every pair of distinct non-empty sets with Jaccard >= t."""
+    """``a, b`` (``a < b``) for every pair of distinct non-empty sets with Jaccard >= t.
+
+    Each set is exploded once, carrying its size, prefix length and tokens, so neither the
+    prefix selection nor the verification needs a join back to the set table. The prefix is
+    chosen within sets partitioned by id, the token rarity table is broadcast when its size
+    is proven small, and only verified pairs are de-duplicated.
+    """
     t = threshold_fraction(threshold)
-    base = sets.select(F.col(id_col).alias("id"), F.col(set_col).alias("s")).filter(F.size("s") > 0)
-    tokens = base.select("id", F.explode("s").alias("token"))
-    rarity = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    n = F.size("s")
     # prefix length n - ceil(t n) + 1, in integers
-    keep = n - F.floor((n * F.lit(t.numerator) + F.lit(t.denominator - 1)) / F.lit(t.denominator)) + 1
+    base = (sets.select(F.col(id_col).alias("id"), F.col(set_col).alias("s"))
+            .filter(F.size("s") > 0)
+            .select("id", "s", F.size("s").alias("n"),
+                    (F.size("s") - F.floor((F.size("s") * F.lit(t.numerator) + F.lit(t.denominator - 1))
+                                           / F.lit(t.denominator)) + 1).cast("int").alias("keep"))
+            .repartition("id"))
+    tokens = base.select("id", "s", "n", "keep", F.explode("s").alias("token"))
+    rarity = broadcast_if_bounded(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")), NARROW_ROWS)
     ranked = (tokens.join(rarity, "token")
               .withColumn("pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "token"))))
-    prefix = (ranked.join(base.select("id", keep.cast("int").alias("keep"), n.alias("n")), "id")
-              .filter(F.col("pos") <= F.col("keep")).select("token", "id", "n"))
-    left = prefix.select("token", F.col("id").alias("a"), F.col("n").alias("na"))
-    right = prefix.select("token", F.col("id").alias("b"), F.col("n").alias("nb"))
+    prefix = ranked.filter(F.col("pos") <= F.col("keep")).select("token", "id", "n", "s")
+    left = prefix.select("token", F.col("id").alias("a"), F.col("n").alias("na"), F.col("s").alias("sa"))
+    right = prefix.select("token", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("s").alias("sb"))
     small, large = F.least("na", "nb"), F.greatest("na", "nb")
-    cands = (left.join(right, "token")
-             .filter((F.col("a") < F.col("b")) & reaches(small, large, t))
-             .select("a", "b").distinct())
-    sa = base.select(F.col("id").alias("a"), F.col("s").alias("sa"))
-    sb = base.select(F.col("id").alias("b"), F.col("s").alias("sb"))
-    verified = cands.join(sa, "a").join(sb, "b")
+    cands = left.join(right, "token").filter((F.col("a") < F.col("b")) & reaches(small, large, t))
     shared = F.size(F.array_intersect("sa", "sb"))
     union = F.size(F.array_union("sa", "sb"))
-    return verified.filter(reaches(shared, union, t)).select("a", "b")
+    return cands.filter(reaches(shared, union, t)).select("a", "b").distinct()

@@ -3,9 +3,9 @@
 Similarity is the Jaccard index |M ∩ E| / |M ∪ E| of the two token sets. Every pair that
 shares at least one token is found with an inverted index: message tokens are exploded and
 equi-joined to the tokens of the (blocklist-sized) entry table, and the matches are counted
-per pair. Messages are hash-partitioned by their id once, before the join; the join, both
-aggregations and the join back to the messages then keep that partitioning, so the only
-shuffle is of the message rows themselves, never of the far more numerous pairs.
+per pair. Messages are hash-partitioned by their id once, before the join; the join and both
+aggregations keep that partitioning, so the only shuffle is of the message rows themselves,
+never of the far more numerous pairs.
 
 The threshold test is done in integers (``shared * den >= union * num`` for a threshold
 ``num/den``), so 13 shared tokens in a union of 20 reach 0.65 exactly.
