@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from textscreen.jobs import JOBS
@@ -12,8 +13,9 @@ from textscreen.schemas import BLOCKLIST, CHAT_RECORDS
 from textscreen.streaming import jobs
 
 
-def test_stream_matches_batch(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_matches_batch(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
     batch = {r["record_id"]: r["status"] for r in JOBS["screen_exact"](spark, root).collect()}
     streamed = JOBS["screen_exact_stream"](spark, root).collect()
     assert {r["record_id"]: r["status"] for r in streamed} == batch
