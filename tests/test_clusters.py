@@ -69,3 +69,15 @@ def test_chains_link_transitively(spark):
     log = spark.createDataFrame(rows, "comment_id string, text string")
     got = {r["comment_id"]: (r["cluster_id"], r["cluster_size"]) for r in clusters(log).collect()}
     assert got == {"c1": ("c1", 3), "c2": ("c1", 3), "c3": ("c1", 3)}
+
+
+def test_length_bands_keep_every_qualifying_pair(spark):
+    from textscreen.operators.setsim import _length_band
+
+    t = Fraction(13, 20)
+    sizes = spark.range(1, 2001).select(F.col("id").alias("n"), _length_band(F.col("id"), t).alias("band"))
+    band = {r["n"]: r["band"] for r in sizes.collect()}
+    for b in range(1, 2001):
+        for a in range(1, b + 1):
+            if a * t.denominator >= b * t.numerator:
+                assert abs(band[b] - band[a]) <= 1, (a, b)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from textscreen.functions.text import message_key
 from textscreen.operators.sizing import WIDE_ROWS
 
+# Largest key table pre-filtered by a Bloom filter: at 1 % false positives this is a
+# 96-million-bit (12 MB) filter, the most that is shipped to every task.
+MAX_PREFILTER_KEYS = 10_000_000
+
 
 def blocklist_keys(blocklist: DataFrame) -> DataFrame:
     """Distinct non-empty keys of the blocklist: ``key, first_entry_id, entries``.
@@ -41,7 +45,10 @@ def match_exact(messages: DataFrame, keys: DataFrame, key_col: str = "processed_
     hits = keys.select(F.col("key").alias("_hit_key"), F.col("first_entry_id").alias(matched_col))
     if hits.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return messages.join(F.broadcast(hits), messages[key_col] == hits["_hit_key"], "left").drop("_hit_key")
-    return _match_through_bloom(messages, keys, hits, key_col, matched_col)
+    if hits.limit(MAX_PREFILTER_KEYS + 1).count() <= MAX_PREFILTER_KEYS:
+        return _match_through_bloom(messages, keys, hits, key_col, matched_col)
+    # a filter for this many keys would be too large to ship to every task: plain shuffled join
+    return messages.join(hits, messages[key_col] == hits["_hit_key"], "left").drop("_hit_key")
 
 
 def _match_through_bloom(messages: DataFrame, keys: DataFrame, hits: DataFrame, key_col: str,

@@ -18,6 +18,26 @@ from textscreen.operators.similar import reaches, threshold_fraction
 from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
 
 
+def _band_starts(t: Fraction, limit: int = 1 << 40) -> list[int]:
+    """Exact integer starts of the length bands: ``ceil((1/t)^k)`` for k = 0, 1, ..."""
+    starts, k = [], 0
+    while True:
+        value = Fraction(t.denominator, t.numerator) ** k
+        start = -(-value.numerator // value.denominator)
+        if start > limit:
+            return starts
+        if not starts or start > starts[-1]:
+            starts.append(start)
+        k += 1
+
+
+def _length_band(n: F.Column, t: Fraction) -> F.Column:
+    """Band of a set size: how many band starts it reaches, minus one. Sizes ``a <= b`` with
+    ``a >= t * b`` are never more than one band apart, and the test is exact in integers."""
+    starts = F.array(*[F.lit(v).cast("long") for v in _band_starts(t)])
+    return (F.size(F.filter(starts, lambda v: v <= n)) - 1).cast("int")
+
+
 def similar_set_pairs(sets: DataFrame, id_col: str = "set_id", set_col: str = "tset",
                       threshold: str | float | Fraction = "0.65") -> DataFrame:
     """``a, b`` (``a < b``) for every pair of distinct non-empty sets with Jaccard >= t.
@@ -40,10 +60,17 @@ def similar_set_pairs(sets: DataFrame, id_col: str = "set_id", set_col: str = "t
     ranked = (tokens.join(rarity, "token")
               .withColumn("pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "token"))))
     prefix = ranked.filter(F.col("pos") <= F.col("keep")).select("token", "id", "n", "s")
-    left = prefix.select("token", F.col("id").alias("a"), F.col("n").alias("na"), F.col("s").alias("sa"))
-    right = prefix.select("token", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("s").alias("sb"))
+    # Length bands: sizes whose ratio reaches t lie in the same or adjacent bands, so each
+    # right row is offered to its own band and both neighbours and a left row meets only
+    # sets it could match; a common token shared by sets of very different sizes then never
+    # forms those pairs at all.
+    band = _length_band(F.col("n"), t)
+    left = prefix.select("token", band.alias("band"), F.col("id").alias("a"), F.col("n").alias("na"),
+                         F.col("s").alias("sa"))
+    right = prefix.select("token", F.explode(F.array(band - 1, band, band + 1)).alias("band"),
+                          F.col("id").alias("b"), F.col("n").alias("nb"), F.col("s").alias("sb"))
     small, large = F.least("na", "nb"), F.greatest("na", "nb")
-    cands = left.join(right, "token").filter((F.col("a") < F.col("b")) & reaches(small, large, t))
+    cands = left.join(right, ["token", "band"]).filter((F.col("a") < F.col("b")) & reaches(small, large, t))
     shared = F.size(F.array_intersect("sa", "sb"))
     union = F.size(F.array_union("sa", "sb"))
     return cands.filter(reaches(shared, union, t)).select("a", "b").distinct()
