@@ -61,3 +61,20 @@ def test_writers(spark, data_dir):
     publish_job(spark, f"{base}/in.jsonl", f"{base}/out")
     got = sorted((json.loads(r["value"]) for r in spark.read.parquet(f"{base}/out").collect()), key=len)
     assert got == [{"text": "only"}, {"user_id": "7", "username": "u", "text": "hi"}]
+
+
+def test_batch_append_is_idempotent(spark, data_dir):
+    from textscreen.sources.sinks import append_log_batch, with_file_ids
+
+    target = tempfile.mkdtemp(prefix="log-append-") + "/log"
+    log = read_table(spark, f"{data_dir}/sf0.001", "comment_log")
+    pivot = sorted(r["comment_id"] for r in log.select("comment_id").collect())[100]
+    first, second = log.filter(F.col("comment_id") < pivot), log.filter(F.col("comment_id") >= pivot)
+    append_log_batch(first, target, 0)
+    append_log_batch(second, target, 1)
+    append_log_batch(first, target, 0)  # a replayed batch replaces itself
+    stored = spark.read.parquet(target)
+    assert stored.count() == log.count()
+    assert stored.select("comment_id").distinct().count() == log.count()
+    ids = with_file_ids(spark.read.parquet(f"{data_dir}/sf0.001/chat_records.parquet"), "rid")
+    assert ids.select("rid").distinct().count() == ids.count()

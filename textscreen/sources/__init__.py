@@ -1,5 +1,6 @@
 """Readers and writers: stored tables, broker payloads and JSON Lines files."""
 
+from textscreen.sources.sinks import append_log_batch, with_file_ids
 from textscreen.sources.tables import read_table, read_table_stream
 from textscreen.sources.messages import (
     decode_messages,
@@ -11,6 +12,8 @@ from textscreen.sources.messages import (
 )
 
 __all__ = [
+    "append_log_batch",
+    "with_file_ids",
     "decode_messages",
     "decode_payloads",
     "encode_messages",

@@ -28,6 +28,7 @@ from textscreen.functions.text import message_key
 from textscreen.operators import minhash as minhash_ops
 from textscreen.operators.exact import blocklist_keys
 from textscreen.operators.similar import entry_token_sets, reaches, with_token_set
+from textscreen.operators.sizing import WIDE_ROWS, broadcast_if_bounded
 from textscreen.schemas import CHAT_RECORDS, COMMENT_LOG, MESSAGE_FIELDS
 from textscreen.sources.messages import decode_payloads
 
@@ -132,7 +133,8 @@ def _log_rows(df: DataFrame, status: F.Column, extra: tuple[str, ...] = ()) -> D
 
 def screened_exact(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Stream-static left join of message keys to the (unique) blocklist keys."""
-    keys = blocklist_keys(blocklist).select(F.col("key").alias("processed_text"), F.lit(True).alias("_hit"))
+    keys = broadcast_if_bounded(
+        blocklist_keys(blocklist).select(F.col("key").alias("processed_text"), F.lit(True).alias("_hit")), WIDE_ROWS)
     keyed = messages.withColumn("processed_text", message_key("text"))
     return keyed.join(keys, "processed_text", "left").withColumn("exact_hit", F.coalesce("_hit", F.lit(False)))
 
@@ -152,7 +154,7 @@ def screened_minhash(messages: DataFrame, blocklist: DataFrame, num_tables: int
     The index has one row per ``(table, value)``, so one left join per table adds exactly
     one candidate list to each message and the stream stays stateless.
     """
-    index = minhash_index(blocklist, num_tables)
+    index = broadcast_if_bounded(minhash_index(blocklist, num_tables), WIDE_ROWS)
     df = with_token_set(messages, "text").withColumn("_sig", minhash_ops.signature("tset", num_tables))
     lists = []
     for i in range(num_tables):
@@ -181,7 +183,8 @@ def screened_as_of_arrival(messages: DataFrame, blocklist: DataFrame) -> DataFra
     keyed = (blocklist.filter(F.col("text").isNotNull())
              .select("entry_id", "created_at", message_key("text").alias("processed_text"))
              .filter(F.length("processed_text") > 0))
-    versions = keyed.groupBy("processed_text").agg(F.collect_list(F.struct("created_at", "entry_id")).alias("_v"))
+    versions = broadcast_if_bounded(
+        keyed.groupBy("processed_text").agg(F.collect_list(F.struct("created_at", "entry_id")).alias("_v")), WIDE_ROWS)
     joined = messages.withColumn("processed_text", message_key("text")).join(versions, "processed_text", "left")
     present = F.filter(F.coalesce(F.col("_v"), F.array()),
                        lambda e: e["created_at"].isNull() | (e["created_at"] <= F.col("broker_ts")))
@@ -251,7 +254,8 @@ def minute_counts(records: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per UTC minute of broker time: records, decodable messages and exact-key blocks."""
     decoded = decode_payloads(records.select("record_id", "broker_ts", "value"))
     is_msg = F.col("payload_state") == "ok"
-    keys = blocklist_keys(blocklist).select(F.col("key").alias("_k"), F.lit(True).alias("_hit"))
+    keys = broadcast_if_bounded(blocklist_keys(blocklist).select(F.col("key").alias("_k"), F.lit(True).alias("_hit")),
+                                WIDE_ROWS)
     keyed = decoded.withColumn("_key", F.when(is_msg, message_key("text")))
     joined = keyed.join(keys, keyed["_key"] == keys["_k"], "left")
     return joined.groupBy(utc_minute("broker_ts").alias("minute_start")).agg(
