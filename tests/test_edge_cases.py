@@ -9,7 +9,6 @@ from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from textscreen.functions.metrics import half_up_percentage
 from textscreen.operators.exact import blocklist_keys
