@@ -37,7 +37,10 @@ def spark():
 def duck():
     import duckdb
 
-    return duckdb.connect()
+    con = duckdb.connect()
+    # a session zone far from UTC, so SQL that depends on it fails the comparisons
+    con.execute("SET TimeZone = 'America/Los_Angeles'")
+    return con
 
 
 def register(duck, folder: str) -> None:

@@ -6,5 +6,5 @@ m AS (SELECT t.comment_id, min(e.entry_id) AS mid FROM top t
 SELECT CAST(row_number() OVER (ORDER BY t.updated_at DESC NULLS LAST, t.comment_id DESC) AS INTEGER) AS rank,
        t.comment_id AS id, t.text, t.username AS user_name, t.status,
        CASE WHEN e.source = 'admin' THEN 'admin' ELSE 'system' END AS blocked_by,
-       coalesce(t.created_at, make_timestamp_ms(t."timestamp")::TIMESTAMPTZ) AS event_time
+       coalesce(t.created_at, (make_timestamp_ms(t."timestamp") AT TIME ZONE 'UTC')) AS event_time
 FROM top t LEFT JOIN m USING (comment_id) LEFT JOIN blocklist e ON e.entry_id = m.mid
