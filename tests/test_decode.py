@@ -73,3 +73,46 @@ def test_decode_edge_payloads(spark):
     assert ok == {0: ("7", "hi"), 10: (None, "ws")}
     assert bad == {1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 5: "empty", 6: "empty",
                    7: "no_fields", 8: "no_fields", 9: "malformed"}
+
+
+def published(value: bytes | None):
+    """The producer's payload for one raw line, by Python's standard library (None: no row)."""
+    if value is None or len(value) == 0:
+        return None
+    line = value.decode("utf-8", errors="replace")
+    if line.strip(" \t\n\r\x0b\x0c") == "":
+        return None
+    try:
+        obj = json.loads(line, parse_constant=_reject_constant)
+    except ValueError:
+        return {}
+    if not isinstance(obj, dict):
+        return {}
+    out = {}
+    for name in FIELDS:
+        v = obj.get(name)
+        if v is None:
+            continue
+        if isinstance(v, str):
+            out[name] = v
+        elif isinstance(v, bool):
+            out[name] = "true" if v else "false"
+        elif isinstance(v, int):
+            out[name] = str(v)
+        else:
+            out[name] = json.dumps(v, separators=(",", ":"))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_publish_matches_python(spark, data_dir, scale):
+    from textscreen.sources.messages import encode_lines
+
+    records = read_table(spark, f"{data_dir}/{scale}", "chat_records").select("record_id", "value")
+    want = {}
+    for r in records.collect():
+        payload = published(None if r["value"] is None else bytes(r["value"]))
+        if payload is not None:
+            want[r["record_id"]] = payload
+    got = {r["record_id"]: json.loads(r["value_json"]) for r in encode_lines(records).collect()}
+    assert got == want
