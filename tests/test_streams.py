@@ -84,3 +84,28 @@ def test_hybrid_stream_is_union_of_detectors(spark, data_dir):
         want = "Blocked" if "Blocked" in (exact[r["record_id"]], similar[r["record_id"]]) else "Allowed"
         assert r["status"] == want
         assert r["exact_hit"] == (exact[r["record_id"]] == "Blocked")
+
+
+def test_normalizer_matches_python(spark, data_dir):
+    import json
+    import re
+
+    from tests.test_decode import reference
+
+    root = f"{data_dir}/odd"
+    sep = re.compile(r"[\x09-\x0D\x20-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+")
+    raw = spark.read.parquet(f"{root}/chat_records.parquet").select("record_id", "value").collect()
+    want = {}
+    for r in raw:
+        value = None if r["value"] is None else bytes(r["value"])
+        state, fields = reference(value)
+        if state == "empty":
+            continue
+        user_id, username, text = fields if state == "ok" else (None, None, None)
+        key = None if text is None else sep.sub(" ", text.lower()).strip(" ")
+        payload = {k: v for k, v in (("user_id", user_id), ("username", username), ("text", text),
+                                     ("processed_text", key)) if v is not None}
+        want[r["record_id"]] = (user_id, username, text, key, payload)
+    got = {r["record_id"]: (r["user_id"], r["username"], r["text"], r["processed_text"], json.loads(r["processed_json"]))
+           for r in JOBS["normalize_stream"](spark, root).collect()}
+    assert got == want
