@@ -11,7 +11,7 @@ from textscreen.sources.tables import read_table
 def test_classifier_held_out(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     log = read_table(spark, root, "comment_log")
-    data = labelled(log, read_table(spark, root, "mod_actions")).cache()
+    data = labelled(log, read_table(spark, root, "mod_actions"), read_table(spark, root, "blocklist")).cache()
     model = train(data)
     assert holdout_auc(model, data) > 0.55
     scored = score(model, data)
