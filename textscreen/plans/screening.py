@@ -18,7 +18,8 @@ from textscreen.operators.similar import (
     with_token_set,
 )
 from textscreen.plans.common import accounts, blocklist, chat_records, messages, screen_texts, verdict
-from textscreen.sources.messages import encode_lines, quarantine_records
+from textscreen.operators.setsim import similar_set_pairs
+from textscreen.sources.messages import encode_lines, encode_messages, publish, quarantine_records, read_messages
 
 NUM_FEATURES = 1 << 18
 
@@ -48,8 +49,6 @@ def publish_job(spark: SparkSession, lines_path: str, target: str, fmt: str = "p
                 options: dict[str, str] | None = None) -> None:
     """Producer job: read JSON Lines with the explicit three-field schema and publish each
     message as one JSON payload to a broker topic (``fmt="kafka"``) or a folder."""
-    from textscreen.sources.messages import encode_messages, publish, read_messages
-
     encoded = encode_messages(read_messages(spark, lines_path), name="value").select("value")
     publish(encoded, target, fmt, options)
 
@@ -247,8 +246,6 @@ def admin_effectiveness(spark: SparkSession, root: str) -> DataFrame:
 def entry_overlap(spark: SparkSession, root: str, threshold: str = "0.65") -> DataFrame:
     """Pairs of blocklist entries whose token sets reach Jaccard ``threshold``: redundant
     entries that screen the same messages. ``entry_id_a < entry_id_b``, with the similarity."""
-    from textscreen.operators.setsim import similar_set_pairs
-
     ents = entry_token_sets(blocklist(spark, root))
     found = similar_set_pairs(ents, "entry_id", "e_tset", threshold)
     sets = ents.select("entry_id", "e_tset")

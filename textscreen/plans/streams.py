@@ -72,9 +72,8 @@ def live_dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_location(spark, "live_dashboard_stream")
     name = f"dashboard_{uuid.uuid4().hex[:8]}"
     jobs.live_dashboard_stream(spark, table_path(root, "comment_log"), name, f"{base}/checkpoint").awaitTermination()
-    totals = spark.table(name)
-    empty = spark.createDataFrame([(0, 0)], "total_count long, blocked_count long")
-    # Before any row has arrived the complete-mode table is empty: report zeros then.
-    filled = totals.unionByName(empty.join(totals.select(F.count(F.lit(1)).alias("_n")).filter("_n > 0"),
-                                           how="left_anti"))
-    return jobs.with_percentage(filled)
+    # Before any row has arrived the complete-mode table is empty; summing its zero or one
+    # row reports zeros then.
+    totals = spark.table(name).agg(F.coalesce(F.sum("total_count"), F.lit(0)).cast("long").alias("total_count"),
+                                   F.coalesce(F.sum("blocked_count"), F.lit(0)).cast("long").alias("blocked_count"))
+    return jobs.with_percentage(totals)
