@@ -5,6 +5,10 @@ An action is valid when its kind, trimmed and lowercased, is ``block``, ``unbloc
 ``action_id`` and count once. For each comment, any valid delete removes it; otherwise the
 latest valid block or unblock by ``(acted_at, action_id)`` sets the status and update time.
 Applying the same actions again to the result changes nothing.
+
+The log is far larger than the actions, so it is never shuffled here: the comment ids the
+actions name (and later the per-comment decisions) are broadcast when their row count is
+proven small, and the log streams past them in place.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
+
 ACTION_KINDS = ("block", "unblock", "delete")
 
 
@@ -24,8 +30,10 @@ def distinct_actions(actions: DataFrame) -> DataFrame:
 def classify_actions(actions: DataFrame, log: DataFrame) -> DataFrame:
     """Distinct actions with ``reason``: null when valid, else ``unknown_comment`` or
     ``unknown_action`` (checked in that order)."""
-    known = log.select("comment_id").withColumn("_known", F.lit(True))
-    acts = distinct_actions(actions).join(known, "comment_id", "left")
+    acts = distinct_actions(actions)
+    named = broadcast_if_bounded(acts.select("comment_id").distinct(), NARROW_ROWS)
+    known = log.select("comment_id").join(named, "comment_id", "left_semi").withColumn("_known", F.lit(True))
+    acts = acts.join(known, "comment_id", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_comment"))
               .when(F.col("kind").isNull() | ~F.col("kind").isin(*ACTION_KINDS), F.lit("unknown_action")))
     return acts.withColumn("reason", reason).drop("_known")
@@ -49,7 +57,7 @@ def decisions(valid: DataFrame) -> DataFrame:
 
 def apply_decisions(log: DataFrame, decided: DataFrame) -> DataFrame:
     """The next log version: deleted comments removed, decided comments updated."""
-    joined = log.join(decided, "comment_id", "left")
+    joined = log.join(broadcast_if_bounded(decided, NARROW_ROWS), "comment_id", "left")
     kept = joined.filter(~F.coalesce(F.col("deleted"), F.lit(False)))
     kind = F.col("last.kind")
     status = (F.when(kind == "block", F.lit("Blocked")).when(kind == "unblock", F.lit("Allowed"))

@@ -20,6 +20,7 @@ from textscreen.operators.actions import (
 from textscreen.operators.conform import classify_blocklist, conform_accounts as conform_accounts_of
 from textscreen.operators.conform import conformed_entry_text
 from textscreen.operators.ranking import global_rank
+from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
 from textscreen.plans.common import (
     accounts,
     blocklist,
@@ -54,7 +55,7 @@ def learned_blocklist(bl: DataFrame, log: DataFrame, actions: DataFrame) -> Data
     """
     blocks = valid_actions(actions, log).filter(F.col("kind") == "block")
     texts = log.select("comment_id", F.lower(F.col("text")).alias("taught"))
-    teaching = (blocks.join(texts, "comment_id")
+    teaching = (broadcast_if_bounded(blocks, NARROW_ROWS).join(texts, "comment_id")
                 .filter(F.col("taught").isNotNull() & (F.length(conformed_entry_text(F.col("taught"))) > 0)))
     taught = teaching.groupBy("taught").agg(
         F.max(F.struct("acted_at", "action_id", "admin_id")).alias("t"))
@@ -111,7 +112,7 @@ def delete_comments(spark: SparkSession, root: str) -> DataFrame:
     """The log without comments named by valid delete actions."""
     log = comment_log(spark, root)
     deleted = valid_actions(mod_actions(spark, root), log).filter(F.col("kind") == "delete").select("comment_id")
-    return log.join(deleted, "comment_id", "left_anti").select(*LOG_COLUMNS)
+    return log.join(broadcast_if_bounded(deleted.distinct(), NARROW_ROWS), "comment_id", "left_anti").select(*LOG_COLUMNS)
 
 
 def conform_blocklist(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +139,7 @@ def moderator_overrides(spark: SparkSession, root: str) -> DataFrame:
     decided = decisions(valid_actions(mod_actions(spark, root), log))
     kept_blocks = decided.filter(~F.col("deleted") & (F.col("last.kind") == "block")).select(
         "comment_id", F.col("last.admin_id").alias("admin_id"), F.col("last.acted_at").alias("acted_at"))
-    rows = log.select("comment_id", "text").join(kept_blocks, "comment_id")
+    rows = log.select("comment_id", "text").join(broadcast_if_bounded(kept_blocks, NARROW_ROWS), "comment_id")
     screened = screen_texts(rows, blocklist(spark, root), "comment_id")
     missed = screened.filter(~F.col("exact_hit") & ~F.col("similar_hit"))
     return missed.select("comment_id", "text", message_key("text").alias("processed_text"), "admin_id", "acted_at")
