@@ -16,6 +16,7 @@ from textscreen.functions.metrics import half_up_percentage, utc_day, utc_hour,
 from textscreen.functions.text import message_key
 from textscreen.operators.actions import ACTION_KINDS, distinct_actions, valid_actions
 from textscreen.operators.ranking import global_rank, top_k
+from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
 from textscreen.plans.common import accounts, blocklist, comment_log, mod_actions
 from textscreen.plans.reports import attribute, is_blocked
 
@@ -137,7 +138,7 @@ def moderation_latency(spark: SparkSession, root: str) -> DataFrame:
     log = comment_log(spark, root)
     valid = valid_actions(mod_actions(spark, root), log)
     created = log.filter(F.col("created_at").isNotNull()).select("comment_id", "created_at")
-    delays = valid.join(created, "comment_id").select(
+    delays = broadcast_if_bounded(valid, NARROW_ROWS).join(created, "comment_id").select(
         "admin_id", ((F.unix_micros("acted_at") - F.unix_micros("created_at")) / F.lit(1e6)).alias("delay"))
     ranked = global_rank(delays, [F.col("admin_id").asc_nulls_first(), F.col("delay").asc()], "_r")
     stats = ranked.groupBy("admin_id").agg(

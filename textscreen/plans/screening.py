@@ -19,6 +19,7 @@ from textscreen.operators.similar import (
 )
 from textscreen.plans.common import accounts, blocklist, chat_records, messages, screen_texts, verdict
 from textscreen.operators.setsim import similar_set_pairs
+from textscreen.operators.sizing import WIDE_ROWS, broadcast_if_bounded
 from textscreen.sources.messages import encode_lines, encode_messages, publish, quarantine_records, read_messages
 
 NUM_FEATURES = 1 << 18
@@ -121,7 +122,8 @@ def bloom_audit(spark: SparkSession, root: str) -> DataFrame:
     flagged, keys = _bloom_flagged(spark, root)
     distinct = (flagged.filter(F.length("processed_text") > 0)
                 .groupBy("processed_text").agg(F.max("bloom_hit").alias("bloom_hit")))
-    truth = keys.select(F.col("key").alias("processed_text"), F.lit(True).alias("true_key"))
+    truth = broadcast_if_bounded(keys.select(F.col("key").alias("processed_text"), F.lit(True).alias("true_key")),
+                                 WIDE_ROWS)
     joined = distinct.join(truth, "processed_text", "left")
     counts = joined.agg(
         F.count(F.lit(1)).alias("distinct_keys"),
@@ -202,7 +204,8 @@ def entry_hits(spark: SparkSession, root: str) -> DataFrame:
     keys = keys_of(blocklist(spark, root))
     msgs = with_key(messages(spark, root, keep=("record_id", "broker_ts")))
     # keep only messages on a key (a join to the blocklist-sized key table) before grouping
-    on_key = msgs.join(keys.select(F.col("key").alias("processed_text")), "processed_text", "left_semi")
+    key_set = broadcast_if_bounded(keys.select(F.col("key").alias("processed_text")), WIDE_ROWS)
+    on_key = msgs.join(key_set, "processed_text", "left_semi")
     hits = (on_key.groupBy(F.col("processed_text").alias("key"))
             .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("distinct_users"),
                  F.min("broker_ts").alias("first_hit"), F.max("broker_ts").alias("last_hit")))
@@ -228,7 +231,7 @@ def admin_effectiveness(spark: SparkSession, root: str) -> DataFrame:
              .select("entry_id", "admin_id", message_key("text").alias("key")))
     admin_key_set = admin.filter(F.length("key") > 0).select("key").distinct()
     msg_keys = with_key(messages(spark, root)).select(F.col("processed_text").alias("key"))
-    key_counts = (msg_keys.join(admin_key_set, "key", "left_semi")
+    key_counts = (msg_keys.join(broadcast_if_bounded(admin_key_set, WIDE_ROWS), "key", "left_semi")
                   .groupBy("key").agg(F.count(F.lit(1)).alias("n")))
     fired = admin.join(key_counts, "key", "left")
     per_admin_entries = fired.groupBy("admin_id").agg(
