@@ -7,8 +7,8 @@ latest valid block or unblock by ``(acted_at, action_id)`` sets the status and u
 Applying the same actions again to the result changes nothing.
 
 The log is far larger than the actions, so it is never shuffled here: the comment ids the
-actions name (and later the per-comment decisions) are broadcast when their row count is
-proven small, and the log streams past them in place.
+actions name and the per-comment decisions are broadcast when the stored action table's row
+count (which bounds both) is proven small, and the log streams past them in place.
 """
 
 from __future__ import annotations
@@ -16,22 +16,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
+from textscreen.operators.sizing import NARROW_ROWS, broadcast_when, is_bounded
 
 ACTION_KINDS = ("block", "unblock", "delete")
 
 
+def actions_are_small(actions: DataFrame) -> bool:
+    """Whether tables derived from ``actions`` may be broadcast (one cheap count)."""
+    return is_bounded(actions, NARROW_ROWS)
+
+
 def distinct_actions(actions: DataFrame) -> DataFrame:
     """One row per ``action_id`` with the normalized kind in ``kind``."""
     return (actions.dropDuplicates(["action_id"])
             .withColumn("kind", F.lower(F.trim(F.col("action")))))
 
 
-def classify_actions(actions: DataFrame, log: DataFrame) -> DataFrame:
+def classify_actions(actions: DataFrame, log: DataFrame, small: bool | None = None) -> DataFrame:
     """Distinct actions with ``reason``: null when valid, else ``unknown_comment`` or
     ``unknown_action`` (checked in that order)."""
+    small = actions_are_small(actions) if small is None else small
     acts = distinct_actions(actions)
-    named = broadcast_if_bounded(acts.select("comment_id").distinct(), NARROW_ROWS)
+    named = broadcast_when(acts.select("comment_id").distinct(), small)
     known = log.select("comment_id").join(named, "comment_id", "left_semi").withColumn("_known", F.lit(True))
     acts = acts.join(known, "comment_id", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_comment"))
@@ -39,9 +45,9 @@ def classify_actions(actions: DataFrame, log: DataFrame) -> DataFrame:
     return acts.withColumn("reason", reason).drop("_known")
 
 
-def valid_actions(actions: DataFrame, log: DataFrame) -> DataFrame:
+def valid_actions(actions: DataFrame, log: DataFrame, small: bool | None = None) -> DataFrame:
     """The applicable actions: ``action_id, comment_id, admin_id, kind, acted_at``."""
-    classified = classify_actions(actions, log)
+    classified = classify_actions(actions, log, small)
     return (classified.filter(F.col("reason").isNull())
             .select("action_id", "comment_id", "admin_id", "kind", "acted_at"))
 
@@ -55,9 +61,11 @@ def decisions(valid: DataFrame) -> DataFrame:
         latest.alias("last"))
 
 
-def apply_decisions(log: DataFrame, decided: DataFrame) -> DataFrame:
-    """The next log version: deleted comments removed, decided comments updated."""
-    joined = log.join(broadcast_if_bounded(decided, NARROW_ROWS), "comment_id", "left")
+def apply_decisions(log: DataFrame, decided: DataFrame, small: bool = False) -> DataFrame:
+    """The next log version: deleted comments removed, decided comments updated.
+
+    ``small`` says the decisions are proven small enough to broadcast."""
+    joined = log.join(broadcast_when(decided, small), "comment_id", "left")
     kept = joined.filter(~F.coalesce(F.col("deleted"), F.lit(False)))
     kind = F.col("last.kind")
     status = (F.when(kind == "block", F.lit("Blocked")).when(kind == "unblock", F.lit("Allowed"))

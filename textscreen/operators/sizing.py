@@ -21,3 +21,17 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = NARROW_ROWS) -> DataFram
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def is_bounded(df: DataFrame, max_rows: int = NARROW_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (the count stops at the bound).
+
+    Count a stored table rather than a derived one where possible: a table derived from it
+    row by row, by filters, joins to unique keys or aggregations, inherits the bound.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """``broadcast(df)`` when its size has been proven small, else ``df`` unchanged."""
+    return F.broadcast(df) if small else df

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from textscreen.functions.metrics import half_up_percentage, utc_day, utc_hour, utc_instant
 from textscreen.functions.text import message_key
-from textscreen.operators.actions import ACTION_KINDS, distinct_actions, valid_actions
+from textscreen.operators.actions import ACTION_KINDS, actions_are_small, distinct_actions, valid_actions
 from textscreen.operators.ranking import global_rank, top_k
-from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
+from textscreen.operators.sizing import broadcast_when
 from textscreen.plans.common import accounts, blocklist, comment_log, mod_actions
 from textscreen.plans.reports import attribute, is_blocked
 
@@ -135,10 +135,11 @@ def moderation_latency(spark: SparkSession, root: str) -> DataFrame:
     range partitions, and each account's median is the row ``ceil(n / 2) - 1`` places after
     its first.
     """
-    log = comment_log(spark, root)
-    valid = valid_actions(mod_actions(spark, root), log)
+    log, actions = comment_log(spark, root), mod_actions(spark, root)
+    small = actions_are_small(actions)
+    valid = valid_actions(actions, log, small)
     created = log.filter(F.col("created_at").isNotNull()).select("comment_id", "created_at")
-    delays = broadcast_if_bounded(valid, NARROW_ROWS).join(created, "comment_id").select(
+    delays = broadcast_when(valid, small).join(created, "comment_id").select(
         "admin_id", ((F.unix_micros("acted_at") - F.unix_micros("created_at")) / F.lit(1e6)).alias("delay"))
     ranked = global_rank(delays, [F.col("admin_id").asc_nulls_first(), F.col("delay").asc()], "_r")
     stats = ranked.groupBy("admin_id").agg(

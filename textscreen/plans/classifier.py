@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscreen.functions.text import message_key, token_array
-from textscreen.operators.actions import decisions, valid_actions
-from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
+from textscreen.operators.actions import actions_are_small, decisions, valid_actions
+from textscreen.operators.sizing import broadcast_when
 from textscreen.plans.common import blocklist as read_blocklist
 from textscreen.plans.common import comment_log, mod_actions, screen_texts
 
@@ -37,11 +37,12 @@ def labelled(log: DataFrame, actions: DataFrame, blocklist: DataFrame | None = N
     With a ``blocklist``, each row also gets feature tokens for the detectors' current
     verdict on its text (exact key hit, similarity in tenths).
     """
-    decided = decisions(valid_actions(actions, log)).filter(~F.col("deleted")).select(
+    small = actions_are_small(actions)
+    decided = decisions(valid_actions(actions, log, small)).filter(~F.col("deleted")).select(
         "comment_id", F.when(F.col("last.kind") == "block", 1.0).when(F.col("last.kind") == "unblock", 0.0)
         .alias("moderated"))
     rows = log.select("comment_id", "user_id", "text", "status").join(
-        broadcast_if_bounded(decided, NARROW_ROWS), "comment_id", "left")
+        broadcast_when(decided, small), "comment_id", "left")
     author = F.when(F.col("user_id").isNotNull(), F.array(F.concat(F.lit("author="), F.col("user_id"))))
     extra = [F.coalesce(author, F.array().cast("array<string>"))]
     if blocklist is not None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from textscreen.functions.text import message_key
 from textscreen.operators.actions import (
+    actions_are_small,
     apply_decisions,
     classify_actions,
     decisions,
@@ -20,7 +21,7 @@ from textscreen.operators.actions import (
 from textscreen.operators.conform import classify_blocklist, conform_accounts as conform_accounts_of
 from textscreen.operators.conform import conformed_entry_text
 from textscreen.operators.ranking import global_rank
-from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
+from textscreen.operators.sizing import broadcast_when
 from textscreen.plans.common import (
     accounts,
     blocklist,
@@ -35,7 +36,8 @@ BLOCKLIST_COLUMNS = ["entry_id", "text", "source", "admin_id", "created_at", "up
 
 def next_log(log: DataFrame, actions: DataFrame) -> DataFrame:
     """The log after applying ``actions``: deletes removed, latest block/unblock applied."""
-    return apply_decisions(log, decisions(valid_actions(actions, log)))
+    small = actions_are_small(actions)
+    return apply_decisions(log, decisions(valid_actions(actions, log, small)), small)
 
 
 def rejected(log: DataFrame, actions: DataFrame) -> DataFrame:
@@ -53,9 +55,10 @@ def learned_blocklist(bl: DataFrame, log: DataFrame, actions: DataFrame) -> Data
     exactly that text becomes an admin entry of that moderator; other texts are appended with
     new ids above every existing id.
     """
-    blocks = valid_actions(actions, log).filter(F.col("kind") == "block")
+    small = actions_are_small(actions)
+    blocks = valid_actions(actions, log, small).filter(F.col("kind") == "block")
     texts = log.select("comment_id", F.lower(F.col("text")).alias("taught"))
-    teaching = (broadcast_if_bounded(blocks, NARROW_ROWS).join(texts, "comment_id")
+    teaching = (broadcast_when(blocks, small).join(texts, "comment_id")
                 .filter(F.col("taught").isNotNull() & (F.length(conformed_entry_text(F.col("taught"))) > 0)))
     taught = teaching.groupBy("taught").agg(
         F.max(F.struct("acted_at", "action_id", "admin_id")).alias("t"))
@@ -110,9 +113,10 @@ def unblock_comments(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_comments(spark: SparkSession, root: str) -> DataFrame:
     """The log without comments named by valid delete actions."""
-    log = comment_log(spark, root)
-    deleted = valid_actions(mod_actions(spark, root), log).filter(F.col("kind") == "delete").select("comment_id")
-    return log.join(broadcast_if_bounded(deleted.distinct(), NARROW_ROWS), "comment_id", "left_anti").select(*LOG_COLUMNS)
+    log, actions = comment_log(spark, root), mod_actions(spark, root)
+    small = actions_are_small(actions)
+    deleted = valid_actions(actions, log, small).filter(F.col("kind") == "delete").select("comment_id")
+    return log.join(broadcast_when(deleted.distinct(), small), "comment_id", "left_anti").select(*LOG_COLUMNS)
 
 
 def conform_blocklist(spark: SparkSession, root: str) -> DataFrame:
@@ -135,11 +139,12 @@ def conform_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def moderator_overrides(spark: SparkSession, root: str) -> DataFrame:
     """Comments moderators block (and keep blocked) that neither detector would block."""
-    log = comment_log(spark, root)
-    decided = decisions(valid_actions(mod_actions(spark, root), log))
+    log, actions = comment_log(spark, root), mod_actions(spark, root)
+    small = actions_are_small(actions)
+    decided = decisions(valid_actions(actions, log, small))
     kept_blocks = decided.filter(~F.col("deleted") & (F.col("last.kind") == "block")).select(
         "comment_id", F.col("last.admin_id").alias("admin_id"), F.col("last.acted_at").alias("acted_at"))
-    rows = log.select("comment_id", "text").join(broadcast_if_bounded(kept_blocks, NARROW_ROWS), "comment_id")
+    rows = log.select("comment_id", "text").join(broadcast_when(kept_blocks, small), "comment_id")
     screened = screen_texts(rows, blocklist(spark, root), "comment_id")
     missed = screened.filter(~F.col("exact_hit") & ~F.col("similar_hit"))
     return missed.select("comment_id", "text", message_key("text").alias("processed_text"), "admin_id", "acted_at")
