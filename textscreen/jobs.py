@@ -63,6 +63,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "blocklist_as_of": analytics.blocklist_as_of,
     "author_repeat_offenders": analytics.author_repeat_offenders,
     "blocklist_entry_overlap": screening.entry_overlap,
+    "stale_blocklist_entries": screening.stale_entries,
     # table maintenance and backfills
     "apply_moderator_actions": maintenance.apply_moderator_actions,
     "rejected_actions": maintenance.rejected_actions,

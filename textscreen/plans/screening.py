@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscreen.functions.metrics import utc_instant
 from textscreen.functions.text import message_key, token_array
 from textscreen.operators import bloom as bloom_ops
 from textscreen.operators import minhash as minhash_ops
@@ -257,3 +258,35 @@ def entry_overlap(spark: SparkSession, root: str, threshold: str = "0.65") -> Da
     sim = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
     return scored.select(F.col("a").alias("entry_id_a"), F.col("b").alias("entry_id_b"),
                          sim.cast("double").alias("similarity"))
+
+
+DEFAULT_STALE_SINCE = "2025-03-24 00:00:00"
+
+
+def stale_entries(spark: SparkSession, root: str, since: str = DEFAULT_STALE_SINCE) -> DataFrame:
+    """Blocklist entries that have blocked no incoming message since ``since``: candidates
+    for removal.
+
+    An entry blocks a message exactly when its key equals the message key, and by similarity
+    when it is the message's best entry at Jaccard >= 0.65. One row per entry with a non-empty
+    key or token set whose last hit (greatest broker time of either kind) is before ``since``
+    or absent: ``entry_id, text, source, exact_hits, similar_hits, last_hit`` (hit counts
+    over all time).
+    """
+    bl = blocklist(spark, root)
+    scored = screen_texts(messages(spark, root, keep=("record_id", "broker_ts")), bl, "record_id")
+    exact_hits = (scored.filter("exact_hit").groupBy(F.col("processed_text").alias("key"))
+                  .agg(F.count(F.lit(1)).alias("exact_hits"), F.max("broker_ts").alias("exact_last")))
+    similar_hits = (scored.filter("similar_hit").groupBy(F.col("best_entry_id").alias("entry_id"))
+                    .agg(F.count(F.lit(1)).alias("similar_hits"), F.max("broker_ts").alias("similar_last")))
+    entries = bl.select("entry_id", "text", "source", message_key("text").alias("key"))
+    with_sets = entries.join(entry_token_sets(bl).select("entry_id", F.lit(True).alias("has_tokens")),
+                             "entry_id", "left")
+    screened = with_sets.filter((F.length("key") > 0) | F.col("has_tokens").isNotNull())
+    joined = (screened.join(broadcast_if_bounded(exact_hits, WIDE_ROWS), "key", "left")
+              .join(similar_hits, "entry_id", "left"))
+    last = F.greatest("exact_last", "similar_last")
+    out = joined.select("entry_id", "text", "source",
+                        F.coalesce("exact_hits", F.lit(0)).alias("exact_hits"),
+                        F.coalesce("similar_hits", F.lit(0)).alias("similar_hits"), last.alias("last_hit"))
+    return out.filter(F.col("last_hit").isNull() | (F.col("last_hit") < F.lit(utc_instant(since))))
