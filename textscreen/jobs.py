@@ -77,6 +77,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "moderator_overrides": maintenance.moderator_overrides,
     "rescreen_log": maintenance.rescreen_log,
     "verdict_confusion": maintenance.verdict_confusion,
+    "moderator_agreement": maintenance.moderator_agreement,
     "near_duplicate_clusters": clusters.near_duplicate_clusters,
     "toxicity_classifier": classifier.toxicity_classifier,
     # streaming jobs, run once over everything available

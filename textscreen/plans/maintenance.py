@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscreen.functions.metrics import half_up_percentage
 from textscreen.functions.text import message_key
 from textscreen.operators.actions import (
     actions_are_small,
@@ -200,3 +201,27 @@ def write_conformed_blocklist(spark: SparkSession, root: str, target: str) -> di
     conform_blocklist(spark, root).write.mode("errorifexists").parquet(out["blocklist"])
     rejected_blocklist_entries(spark, root).write.mode("errorifexists").parquet(out["rejected_blocklist_entries"])
     return out
+
+
+def moderator_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per acting account: how often its valid blocks and unblocks agree with both detectors'
+    verdict on the comment's text against the current blocklist.
+
+    A block agrees when the text is blocked (exact key or Jaccard >= 0.65), an unblock when
+    it is allowed. ``admin_id, user_name, actions, agree, disagree, agreement_percentage``
+    (whole number, rounded half up); null ``admin_id`` is its own row.
+    """
+    log, actions = comment_log(spark, root), mod_actions(spark, root)
+    small = actions_are_small(actions)
+    acts = valid_actions(actions, log, small).filter(F.col("kind").isin("block", "unblock"))
+    named = broadcast_when(acts.select("comment_id").distinct(), small)
+    rows = log.select("comment_id", "text").join(named, "comment_id", "left_semi")
+    screened = screen_texts(rows, blocklist(spark, root), "comment_id").select(
+        "comment_id", (F.col("exact_hit") | F.col("similar_hit")).alias("blocked_now"))
+    judged = acts.join(broadcast_when(screened, small), "comment_id")
+    agrees = (F.col("kind") == "block") == F.col("blocked_now")
+    per_admin = judged.groupBy("admin_id").agg(F.count(F.lit(1)).alias("actions"), F.count_if(agrees).alias("agree"))
+    names = accounts(spark, root).select("admin_id", "user_name")
+    return per_admin.join(names, "admin_id", "left").select(
+        "admin_id", "user_name", "actions", "agree", (F.col("actions") - F.col("agree")).alias("disagree"),
+        half_up_percentage("agree", "actions").alias("agreement_percentage"))
