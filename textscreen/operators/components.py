@@ -4,8 +4,8 @@ Every node starts labelled with its own id. Each round gives a node the least la
 itself and its neighbours, then jumps every label to its label's label (pointer jumping),
 which roughly halves the remaining distance each round. The loop ends when a round changes
 nothing, so the result is exact whatever the graph's diameter. Each round's labels are
-checkpointed to the shared checkpoint folder, which keeps the plan from growing with the
-number of rounds and lets a lost executor recompute only the last round.
+written as a table in the shared checkpoint folder, which keeps the plan from growing with
+the number of rounds and lets a lost executor recompute only the last round.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.session import checkpoint_root
+from textscreen.session import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -21,13 +21,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     ``edges`` is undirected (either direction suffices); only nodes on an edge appear.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    both = materialize(both, "components-edges")
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
+    labels = materialize(labels, "components-labels")
     while True:
         neighbour = (both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nb"), "b")
                      .groupBy("a").agg(F.min("nb").alias("nb")))
@@ -36,7 +34,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
                            F.least("label", F.coalesce("nb", "label")).alias("label")))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
-            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
+            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
+        jumped = materialize(jumped, "components-labels")
         # labels only ever decrease, so a round changed something iff some label dropped
         changed = jumped.filter(F.col("label") < F.col("old")).limit(1).count()
         labels = jumped.drop("old")

@@ -50,3 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a parquet table in a new folder under the checkpoint root and
+    return a DataFrame reading it: lineage is cut and later reads are columnar."""
+    spark = df.sparkSession
+    location = fresh_location(spark, name)
+    df.write.parquet(location)
+    return spark.read.parquet(location)
