@@ -62,6 +62,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "moderation_latency": analytics.moderation_latency,
     "blocklist_as_of": analytics.blocklist_as_of,
     "author_repeat_offenders": analytics.author_repeat_offenders,
+    "name_switching_authors": analytics.name_switching_authors,
     "blocklist_entry_overlap": screening.entry_overlap,
     "stale_blocklist_entries": screening.stale_entries,
     # table maintenance and backfills

@@ -185,3 +185,15 @@ def author_repeat_offenders(spark: SparkSession, root: str, min_messages: int =
         F.count(F.lit(1)).alias("offending_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
         F.sum("b").cast("long").alias("blocked_count"), F.sum("n").cast("long").alias("total_count"))
     return per_user.filter(F.col("offending_days") >= min_days)
+
+
+def name_switching_authors(spark: SparkSession, root: str, min_names: int = 2) -> DataFrame:
+    """Authors posting under at least ``min_names`` display names within one UTC hour, a sign
+    of evasion after blocks: ``user_id, hour_start, names`` (sorted, distinct),
+    ``name_count, messages``. The name list of one author-hour is small by nature."""
+    log = comment_log(spark, root).filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    per_hour = log.groupBy("user_id", utc_hour("created_at").alias("hour_start")).agg(
+        F.array_sort(F.collect_set("username")).alias("names"), F.count(F.lit(1)).alias("messages"))
+    return (per_hour.withColumn("name_count", F.size("names").cast("long"))
+            .filter(F.col("name_count") >= min_names)
+            .select("user_id", "hour_start", "names", "name_count", "messages"))
