@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,30 +34,51 @@ def build_session(app_name: str = "textscreen", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the session's ``spark.checkpoint.dir`` (or the context's checkpoint dir). When
-    neither is set, the session's warehouse folder is used, which is shared by every node of
-    a cluster by construction, and it is registered as the checkpoint dir for later calls.
+    This is the context's checkpoint folder or the session's ``spark.checkpoint.dir``. On a
+    cluster one of them must be set, because executors and the driver share no local disk. A
+    session in local mode, where everything runs on one machine, falls back to a new
+    temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_textscreen_checkpoints"
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="textscreen-checkpoints-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return str(root).rstrip("/")
 
 
+# Folders made by fresh_location in this process; discard() removes no others.
+_MADE: set[str] = set()
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    location = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(location)
+    return location
 
 
 def materialize(df, name: str):
     """Write ``df`` once as a parquet table in a new folder under the checkpoint root and
     return a DataFrame reading it: lineage is cut and later reads are columnar."""
+    return stored(df, name)[0]
+
+
+def stored(df, name: str):
+    """Like ``materialize``, but returns the table and its folder, for ``discard``."""
     spark = df.sparkSession
     location = fresh_location(spark, name)
     df.write.parquet(location)
-    return spark.read.parquet(location)
+    return spark.read.schema(df.schema).parquet(location), location
+
+
+def discard(spark: SparkSession, location: str) -> None:
+    """Remove an intermediate table that this process wrote and no later plan reads."""
+    if location not in _MADE:
+        raise ValueError(f"{location} is not an intermediate table of this process")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _MADE.discard(location)
