@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscreen.llm import bpe, language_id, near_duplicates, token_counts
+from textscreen.llm import bpe, language_id, near_duplicates, neighbours, personal_data, quality_rules, token_counts, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -49,3 +49,36 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 80% of their 4-word shingles."""
     return near_duplicates.near_duplicates(documents(spark, root), width=4, percent=80)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of them are held out from learning."""
+    docs = documents(spark, root)
+    held_out = _fold(5) == 0
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    model = toxicity.learn(docs, labels.filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours, by inner product, of every twentieth embedding."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the exact formats' spans,
+    and all spans."""
+    found = personal_data.find_personal_data(documents(spark, root), personal_data.train(spark))
+    counts = [personal_data.count_kind(F.col("fixed"), k).alias(f"n_{k}") for k in personal_data.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.describe(F.col("fixed")), 256).alias("base_sha256"),
+                        personal_data.describe(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    docs = documents(spark, root)
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    return quality_rules.judge(docs, quality_rules.learn(docs, labels)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
