@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscreen.llm import bpe, language_id, near_duplicates, neighbours, personal_data, quality_rules, token_counts, toxicity
+from textscreen.llm import bpe, language_id, mixing, near_duplicates, neighbours, personal_data, quality_rules, token_counts, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +82,19 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
     return quality_rules.judge(docs, quality_rules.learn(docs, labels)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+#: Target weights of the mixture, relative among siblings; others weigh 1.
+MIXTURE = {("long",): 3.0, ("short",): 2.0, **{(d, "en"): 2.0 for d in ("long", "short")}}
+
+
+def mixture_levels() -> dict[str, Column]:
+    """The tree that weights apply to: long or short form, language, source."""
+    long = F.length("text") >= 2000
+    return {"domain": F.when(long, "long").otherwise("short"), "lang": F.col("lang"), "source": F.col("source")}
+
+
+def training_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus mixed anew to target weights: which documents to read, in which epochs."""
+    mixed = mixing.mix(documents(spark, root), mixture_levels(), MIXTURE, budget_share=1.0, epochs=4, seed=1)
+    return mixed.select("doc_id", "lang", "source", "epoch", mixing.estimated_tokens(F.col("text")).alias("tokens"))
