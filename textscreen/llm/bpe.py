@@ -25,14 +25,18 @@ from collections.abc import Iterable
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from textscreen.llm.arrow import over_texts
 
 WORD_END = "</w>"
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Encoded chunks of text that a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+#: Ids decoded at once.
+AT_ONCE = 200_000
 
 
 def default_vocabulary() -> str:
@@ -207,30 +211,41 @@ def encode_texts(texts: Iterable[str | None], content: str) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
-def decode_ids(ids: pa.ListArray, content: str) -> pa.Array:
-    """Texts of lists of ids: token texts joined by one blank, as the library joins them for
-    a vocabulary without a decoder. Null lists count as empty."""
-    tables = vocabulary(content)
-    flat = ids.flatten().to_numpy(zero_copy_only=False)
-    counts = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(ids), 0))
+def _decode_flat(flat: np.ndarray, counts: np.ndarray, tables: Vocabulary) -> list[str]:
     starts, sizes = tables.offsets[flat], tables.offsets[flat + 1] - tables.offsets[flat]
     ends = np.cumsum(sizes)
     picked = np.repeat(starts - (ends - sizes), sizes)
     picked += np.arange(len(picked))
     text = tables.texts[picked].tobytes()
     bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-    return pa.array([text[a:max(a, b - 1)].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.string())
+    # each text ends before the blank that follows its last token
+    return [text[a : max(a, b - 1)].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def decode_ids(ids: pa.ListArray, content: str) -> pa.Array:
+    """Texts of lists of ids: token texts joined by one blank, as the library joins them for
+    a vocabulary without a decoder. Null lists count as empty."""
+    tables = vocabulary(content)
+    flat = ids.flatten().to_numpy(zero_copy_only=False)
+    counts = np.asarray(pc.fill_null(pc.list_value_length(ids), 0))
+    upto = np.concatenate([[0], np.cumsum(counts)])
+    texts, at = [], 0
+    while at < len(counts):  # some lists at a time, to bound the memory for byte positions
+        end = max(at + 1, int(np.searchsorted(upto, upto[at] + AT_ONCE, "right")) - 1)
+        texts += _decode_flat(flat[upto[at] : upto[end]], counts[at:end], tables)
+        at = end
+    return pa.array(texts, pa.string())
 
 
 def encode(text: Column, content: str) -> Column:
     """``array<int>``: the ids of each text under the vocabulary with this file content."""
     def run(texts: pa.Array) -> pa.Array:
         return encode_texts((t.as_py() for t in texts), content)
-    return F.arrow_udf(run, "array<int>")(text)
+    return over_texts(run, "array<int>")(text)
 
 
 def decode(ids: Column, content: str) -> Column:
     """The text that each list of ids stands for."""
     def run(lists: pa.Array) -> pa.Array:
         return decode_ids(lists, content)
-    return F.arrow_udf(run, "string")(ids)
+    return over_texts(run, "string")(ids)

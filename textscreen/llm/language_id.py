@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscreen.llm.arrow import over_texts
+
 UNDETERMINED = "und"
 #: Symbols per strip, and symbols parsed at once by a task.
 STRIP, BATCH = 256, 8_000_000
@@ -185,4 +187,4 @@ def predict_language(text: Column, samples: dict[str, str]) -> Column:
         rows = ["" if t is None else t for t in texts.to_pylist()]
         names, scores = _parser(fixed).predict(rows) if fixed else ([UNDETERMINED] * len(rows), [0.0] * len(rows))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
-    return F.arrow_udf(run, "lang string, score double")(text)
+    return over_texts(run, "lang string, score double")(text)

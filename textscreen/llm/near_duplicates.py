@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textscreen.llm.arrow import over_texts
 from textscreen.operators.components import connected_components
 from textscreen.session import materialize
 
@@ -98,14 +99,14 @@ def sketch(text: Column, width: int) -> Column:
         kinds = (pa.int64(), pa.binary(), pa.list_(pa.int32()))
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
                                           if rows else [pa.array([], k) for k in kinds], ["n", "key", "signature"])
-    return F.arrow_udf(run, "n bigint, key binary, signature array<int>")(text)
+    return over_texts(run, "n bigint, key binary, signature array<int>")(text)
 
 
 def shingle_set(text: Column, width: int) -> Column:
     """The full set as packed 64-bit hashes."""
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(t.as_py(), width).tobytes() for t in texts], pa.binary())
-    return F.arrow_udf(run, "binary")(text)
+    return over_texts(run, "binary")(text)
 
 
 def neighbour_pairs(nodes: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscreen.llm.arrow import over_texts
 from textscreen.llm.bpe import REMEMBERED, Vocabulary, vocabulary
 
 
@@ -61,7 +62,7 @@ def token_count(text: Column, content: str) -> Column:
     """``bigint``: tokens of each text under the vocabulary with this file content."""
     def run(texts: pa.Array) -> pa.Array:
         return pa.array(count_texts((t.as_py() for t in texts), content), pa.int64())
-    return F.arrow_udf(run, "bigint")(text)
+    return over_texts(run, "bigint")(text)
 
 
 def count_tokens(docs: DataFrame, content: str, limit: int = 2048) -> DataFrame:
