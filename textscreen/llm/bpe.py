@@ -35,8 +35,6 @@ WORD_END = "</w>"
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Encoded chunks of text that a Python worker remembers before it starts afresh.
 REMEMBERED = 300_000
-#: Ids decoded at once.
-AT_ONCE = 200_000
 
 
 def default_vocabulary() -> str:
@@ -88,11 +86,8 @@ class Vocabulary:
             self._merged[entries[a], entries[b]] = made
             self._left[made], self._right[made] = entries[a], entries[b]
         self._compatible: dict[tuple[int, int], bool] = {}
-        # decoding: all token texts in one buffer, each followed by the blank that joins them
         names = {i: k for k, i in {**entries, **self.special}.items()}
-        texts = [(names.get(i, "") + " ").encode() for i in range(size)]
-        self.texts = np.frombuffer(b"".join(texts), np.uint8)
-        self.offsets = np.cumsum([0, *map(len, texts)])
+        self.texts = pa.array([names.get(i, "") for i in range(size)], pa.string())
 
     def sections(self, text: str) -> Iterable[str]:
         """The text cut at special tokens, which stay as sections of their own."""
@@ -211,30 +206,14 @@ def encode_texts(texts: Iterable[str | None], content: str) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
-def _decode_flat(flat: np.ndarray, counts: np.ndarray, tables: Vocabulary) -> list[str]:
-    starts, sizes = tables.offsets[flat], tables.offsets[flat + 1] - tables.offsets[flat]
-    ends = np.cumsum(sizes)
-    picked = np.repeat(starts - (ends - sizes), sizes)
-    picked += np.arange(len(picked))
-    text = tables.texts[picked].tobytes()
-    bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-    # each text ends before the blank that follows its last token
-    return [text[a : max(a, b - 1)].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-
-
 def decode_ids(ids: pa.ListArray, content: str) -> pa.Array:
     """Texts of lists of ids: token texts joined by one blank, as the library joins them for
     a vocabulary without a decoder. Null lists count as empty."""
-    tables = vocabulary(content)
-    flat = ids.flatten().to_numpy(zero_copy_only=False)
-    counts = np.asarray(pc.fill_null(pc.list_value_length(ids), 0))
-    upto = np.concatenate([[0], np.cumsum(counts)])
-    texts, at = [], 0
-    while at < len(counts):  # some lists at a time, to bound the memory for byte positions
-        end = max(at + 1, int(np.searchsorted(upto, upto[at] + AT_ONCE, "right")) - 1)
-        texts += _decode_flat(flat[upto[at] : upto[end]], counts[at:end], tables)
-        at = end
-    return pa.array(texts, pa.string())
+    # a string array is an offset table: each id's text is the bytes between two offsets
+    texts = vocabulary(content).texts.take(ids.flatten())
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, texts), " ")
 
 
 def encode(text: Column, content: str) -> Column:
