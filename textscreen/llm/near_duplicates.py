@@ -155,7 +155,8 @@ def links_within(groups: DataFrame, docs: DataFrame, width: int, percent: int) -
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(groups, "node")
+    # groups grow with the corpus, so they are never broadcast, whatever their size today
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(groups.hint("merge"), "node")
     members = texts.select("node", "label", shingle_set(F.col("text"), width).alias("shingles")).join(sizes, "label")
     dealt = members.select("node", "shingles", "label", F.inline(tasks))
 
