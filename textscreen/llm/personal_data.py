@@ -34,7 +34,7 @@ _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 PROPOSALS = {
     "email": r"(?i)[a-z0-9._-]{1,64} ?(?:\(at\)|\[at\]| at ) ?[a-z0-9-]{1,63}(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[a-z0-9-]{2,63}){1,4}",
-    "number": r"(?<![0-9.,+-])\(?[0-9]{2,5}\)?(?:[ ./-]{0,2}[0-9]{2,5}){2,6}(?![0-9])",
+    "number": r"(?<![0-9A-Za-z.,+-])\(?[0-9]{2,5}\)?(?:[ ./-]{0,2}[0-9]{2,5}){2,6}(?![0-9A-Za-z])",
     "secret": r"(?i)(?:token|secret|password|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[a-z0-9+/_-]{12,200}",
 }
 #: Characters before a proposal that count as its context.

@@ -136,12 +136,12 @@ def learn_rules(values: dict[str, np.ndarray], low: np.ndarray, precision: float
     cuts = {f: np.unique(np.quantile(v, np.linspace(0, 1, thresholds + 1)[1:-1])) for f, v in values.items()} if n else {}
     options = [Condition(f, up, float(t)) for f, ts in cuts.items() for t in ts for up in (True, False)]
     met = {c: c.holds(values) for c in options}
-    left, rules = np.ones(n, bool), []
+    left, rules, tried = np.ones(n, bool), [], np.zeros(n, bool)
 
     def share(covered: np.ndarray) -> float:
         return (low & covered).sum() / max(covered.sum(), 1)
-    while len(rules) < 12:
-        rule, covered = [], left & growing
+    for _ in range(24):
+        rule, covered = [], left & growing & ~tried
         while len(rule) < longest and share(covered) < 1:
             before, best, gain = share(covered), None, 0.0
             for c in options:
@@ -161,8 +161,11 @@ def learn_rules(values: dict[str, np.ndarray], low: np.ndarray, precision: float
         while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
             rule.pop()
         covered = left & _covers(rule, values, n)
-        if not rule or (low & covered).sum() < least or min(share(covered & growing), share(covered & pruning)) < precision:
+        if not rule:
             break
+        if (low & covered).sum() < least or min(share(covered & growing), share(covered & pruning)) < precision:
+            tried |= low & covered  # no good rule starts here: grow the next one elsewhere
+            continue
         rules.append(tuple(rule))
         left &= ~covered
     return DecisionList(tuple(rules))

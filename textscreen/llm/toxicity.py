@@ -85,10 +85,12 @@ def fit(present: np.ndarray, toxic: np.ndarray, terms: list[str], kinds: tuple[t
     return ToxicityModel(float(w[-1]), {t: float(v) for t, v in zip(terms, w, strict=False) if v})
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, max_terms: int = 600) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, max_terms: int = 600,
+          least_evidence: float = 2.5) -> ToxicityModel:
     """Learn from labelled documents: ``docs`` (doc_id, text), ``labels`` (doc_id, toxic).
 
-    At most ``max_labelled`` labels are used, in pseudo-random order.
+    At most ``max_labelled`` labels are used, in pseudo-random order. A word needs a log-odds
+    ratio of ``least_evidence`` standard errors to be considered.
     """
     sample = (labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(max_labelled))
@@ -104,7 +106,9 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, max_te
     telling = (F.log(hit / (toxic + 1 - hit)) - F.log(miss / (clean + 1 - miss))) / F.sqrt(1 / hit + 1 / miss)
     named = [t for kind in IDENTITY_TERMS for t in kind]
     terms = (rows.select("toxic", F.explode("words").alias("word")).filter("word != ''").groupBy("word")
-             .agg(F.abs(telling).alias("z")).orderBy(F.col("word").isin(named).desc(), F.desc("z"), "word").limit(max_terms))
+             .agg(F.abs(telling).alias("z"))
+             .filter((F.col("z") >= least_evidence) | F.col("word").isin(named))
+             .orderBy(F.col("word").isin(named).desc(), F.desc("z"), "word").limit(max_terms))
     terms = [r["word"] for r in terms.collect()]
     found = rows.select("toxic", F.array_intersect("words", F.array(*map(F.lit, terms))).alias("words")).collect()
     rows.unpersist()
