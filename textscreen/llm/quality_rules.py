@@ -128,8 +128,8 @@ def learn_rules(values: dict[str, np.ndarray], low: np.ndarray, precision: float
                 longest: int = 3, thresholds: int = 48) -> DecisionList:
     """Sequential covering over measured texts; ``low`` marks those of low quality.
 
-    A rule needs ``precision`` on the texts it covers, both where it grew and where it was
-    pruned, and must cover at least ``least`` texts of low quality.
+    A rule needs ``precision`` on the texts it covers, at most 0.05 less on those set aside
+    for pruning, and must cover at least ``least`` texts of low quality.
     """
     n = len(low)
     growing = np.arange(n) % 3 != 0
@@ -163,7 +163,7 @@ def learn_rules(values: dict[str, np.ndarray], low: np.ndarray, precision: float
         covered = left & _covers(rule, values, n)
         if not rule:
             break
-        if (low & covered).sum() < least or min(share(covered & growing), share(covered & pruning)) < precision:
+        if (low & covered).sum() < least or share(covered) < precision or share(covered & pruning) < precision - 0.05:
             tried |= low & covered  # no good rule starts here: grow the next one elsewhere
             continue
         rules.append(tuple(rule))
