@@ -158,7 +158,7 @@ def learn_rules(values: dict[str, np.ndarray], low: np.ndarray, precision: float
         def worth(r: list[Condition], rows: np.ndarray = pruning) -> float:
             inside = rows & _covers(r, values, n)
             return ((low & inside).sum() - (~low & inside).sum()) / max(inside.sum(), 1)
-        while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
+        while len(rule) > 1 and worth(rule[:-1]) >= worth(rule) and share(left & _covers(rule[:-1], values, n)) >= precision:
             rule.pop()
         covered = left & _covers(rule, values, n)
         if not rule:
