@@ -127,14 +127,42 @@ def test_plans_stay_on_the_jvm(spark, data_dir, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_bloom_prefiltered_join_equals_broadcast_join(spark, sf001):
+def test_shuffled_exact_match_equals_broadcast_match(spark, sf001):
     from textscreen.operators.exact import blocklist_keys, match_exact, with_key
     from textscreen.plans.common import blocklist, messages
 
     keys = blocklist_keys(blocklist(spark, sf001))
     msgs = with_key(messages(spark, sf001))
     direct = match_exact(msgs, keys).select("record_id", "matched_entry_id")
-    filtered = match_exact(msgs, keys, max_broadcast_rows=10).select("record_id", "matched_entry_id")
-    assert sorted(direct.collect()) == sorted(filtered.collect())
-    plan = match_exact(msgs, keys, max_broadcast_rows=10)._jdf.queryExecution().optimizedPlan().toString()
-    assert "Union" in plan
+    shuffled = match_exact(msgs, keys, max_broadcast_rows=10).select("record_id", "matched_entry_id")
+    assert sorted(direct.collect()) == sorted(shuffled.collect())
+    hints = ["strategy=broadcast" in df._jdf.queryExecution().optimizedPlan().toString() for df in (direct, shuffled)]
+    assert hints == [True, False]
+
+
+def test_few_large_rows_are_not_broadcast(spark):
+    from textscreen.operators.sizing import broadcast_if_bounded
+
+    gathered = spark.range(1000).groupBy((F.col("id") % 2).alias("k")).agg(F.collect_list("id").alias("ids"))
+    hints = ["strategy=broadcast" in broadcast_if_bounded(gathered, 10, size)._jdf.queryExecution().analyzed().toString()
+             for size in (10_000, 1_000)]
+    assert hints == [True, False]
+
+
+def test_bloom_filter_holds_every_key(spark):
+    from textscreen.operators.bloom import bloom_filter, might_contain, with_filter
+
+    keys = spark.range(3000).select(F.concat(F.lit("key "), F.col("id")).alias("key"))
+    built = bloom_filter(keys)
+    row = built.first()
+    assert len(row["bitmap"]) == -(-row["num_bits"] // 64)
+    others = spark.range(3000, 13000).select(F.concat(F.lit("key "), F.col("id")).alias("key"))
+    assert with_filter(keys, built).filter(~might_contain(F.col("key"))).count() == 0
+    assert with_filter(others, built).filter(might_contain(F.col("key"))).count() < 300
+
+
+@pytest.mark.parametrize("given_limit, limit", [("3.7", 3), (2.0, 2), ("0", 5), (None, 5), ("x", 5), ("inf", 5), (-1, 5)])
+def test_latest_limit(given_limit, limit):
+    from textscreen.plans.reports import parse_limit
+
+    assert parse_limit(given_limit) == limit

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textscreen.operators.conform import trim_white_space
 from textscreen.operators.sizing import NARROW_ROWS, broadcast_when, is_bounded
 
 ACTION_KINDS = ("block", "unblock", "delete")
@@ -29,7 +30,7 @@ def actions_are_small(actions: DataFrame) -> bool:
 def distinct_actions(actions: DataFrame) -> DataFrame:
     """One row per ``action_id`` with the normalized kind in ``kind``."""
     return (actions.dropDuplicates(["action_id"])
-            .withColumn("kind", F.lower(F.trim(F.col("action")))))
+            .withColumn("kind", F.lower(trim_white_space(F.col("action")))))
 
 
 def classify_actions(actions: DataFrame, log: DataFrame, small: bool | None = None) -> DataFrame:

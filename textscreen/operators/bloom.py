@@ -49,14 +49,14 @@ def bloom_filter(keys: DataFrame, key_col: str = "key", expected_items: int = DE
     words = (staged.select(F.explode(_positions(F.col("_key"), m, k)).alias("pos"))
              .select(F.floor(F.col("pos") / 64).cast("int").alias("word"),
                      F.call_function("shiftleft", F.lit(1).cast("long"),
-                                     F.pmod("pos", F.lit(64)).cast("int")).alias("mask"))
-             .groupBy("word").agg(F.bit_or("mask").alias("bits")))
-    sparse = words.select(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
-    sparse = sparse.select("words", params.alias("_p"))
-    n_words = F.floor((m + 63) / 64).cast("int")
-    dense = F.transform(F.sequence(F.lit(0), n_words - 1),
-                        lambda w: F.coalesce(F.element_at(F.col("words"), w), F.lit(0).cast("long")))
-    return sparse.select(F.col("_p.num_keys").alias("num_keys"), m.alias("num_bits"),
+                                     F.pmod("pos", F.lit(64)).cast("int")).alias("mask")))
+    # every word of the bitmap appears once without a bit, so that none is missing
+    n_words = F.floor((F.col("num_bits") + 63) / 64).cast("int")
+    blank = sized.select(F.explode(F.sequence(F.lit(0), n_words - 1)).alias("word"), F.lit(0).cast("long").alias("mask"))
+    filled = words.unionByName(blank).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    gathered = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words")).select("words", params.alias("_p"))
+    dense = F.transform("words", lambda w: w["bits"])
+    return gathered.select(F.col("_p.num_keys").alias("num_keys"), m.alias("num_bits"),
                          k.alias("num_hashes"), dense.alias("bitmap"))
 
 

@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscreen.functions.text import message_key
-from textscreen.operators.sizing import WIDE_ROWS
-
-# Largest key table pre-filtered by a Bloom filter: at 1 % false positives this is a
-# 96-million-bit (12 MB) filter, the most that is shipped to every task.
-MAX_PREFILTER_KEYS = 10_000_000
+from textscreen.operators.sizing import WIDE_ROWS, broadcast_if_bounded
 
 
 def blocklist_keys(blocklist: DataFrame) -> DataFrame:
@@ -37,31 +33,13 @@ def match_exact(messages: DataFrame, keys: DataFrame, key_col: str = "processed_
     ``keys`` has one row per key, so every message keeps exactly one row; ``matched_col``
     is the least entry id with that key, null on a miss. Null and empty keys never match.
 
-    The key table is a blocklist-sized dimension. When counting it proves it small, it is
-    broadcast and no message moves. Otherwise the messages are first probed against a Bloom
-    filter of the keys: only probable hits take part in the shuffled join, and the certain
-    misses skip the shuffle entirely (the filter has no false negatives).
+    The key table is a blocklist-sized dimension. It is broadcast when its measured size
+    permits, so that no message moves; otherwise the same join runs shuffled.
     """
-    hits = keys.select(F.col("key").alias("_hit_key"), F.col("first_entry_id").alias(matched_col))
-    if hits.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return messages.join(F.broadcast(hits), messages[key_col] == hits["_hit_key"], "left").drop("_hit_key")
-    if hits.limit(MAX_PREFILTER_KEYS + 1).count() <= MAX_PREFILTER_KEYS:
-        return _match_through_bloom(messages, keys, hits, key_col, matched_col)
-    # a filter for this many keys would be too large to ship to every task: plain shuffled join
+    hits = broadcast_if_bounded(keys.select(F.col("key").alias("_hit_key"), F.col("first_entry_id").alias(matched_col)),
+                                max_broadcast_rows)
     return messages.join(hits, messages[key_col] == hits["_hit_key"], "left").drop("_hit_key")
 
 
-def _match_through_bloom(messages: DataFrame, keys: DataFrame, hits: DataFrame, key_col: str,
-                         matched_col: str) -> DataFrame:
-    from textscreen.operators import bloom
-
-    probed = bloom.with_filter(messages, bloom.bloom_filter(keys))
-    probed = probed.withColumn("_maybe", F.coalesce(bloom.might_contain(F.col(key_col)), F.lit(False))).drop("_bloom")
-    maybe = probed.filter(F.col("_maybe")).drop("_maybe")
-    confirmed = maybe.join(hits, maybe[key_col] == hits["_hit_key"], "left").drop("_hit_key")
-    misses = probed.filter(~F.col("_maybe")).drop("_maybe").withColumn(matched_col, F.lit(None).cast("long"))
-    return confirmed.unionByName(misses)
-
-
 def exact_status(matched_col: str = "matched_entry_id") -> F.Column:
     return F.when(F.col(matched_col).isNotNull(), F.lit("Blocked")).otherwise(F.lit("Allowed"))

@@ -1,7 +1,7 @@
 """Broadcasts behind a size check.
 
-A join side is broadcast only when counting it (stopping at the bound) proves it holds at
-most ``max_rows`` rows; otherwise the side is left to a shuffled join. The count runs on
+A join side is broadcast only when measuring it (stopping at the bound) proves that its rows
+and bytes are few; otherwise the side is left to a shuffled join. The check runs on
 dimension-sized inputs (blocklist keys, token and gram indexes), so it is cheap, and the
 explicit hint keeps the planner from broadcasting the other, data-sized side when its
 estimate happens to be small.
@@ -15,12 +15,20 @@ from pyspark.sql import functions as F
 # Bounds for a side's row count; rows of these indexes are tens to hundreds of bytes.
 NARROW_ROWS = 2_000_000
 WIDE_ROWS = 200_000
+# Bound for a side's size, whatever its row count.
+MAX_BYTES = 64 << 20
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = NARROW_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+def broadcast_if_bounded(df: DataFrame, max_rows: int = NARROW_ROWS, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows that together take at most
+    ``max_bytes`` as text, else ``df`` unchanged.
+
+    Bytes are measured on the rows as they would be sent, so a few rows that each gather many
+    entries do not pass for a small table.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, taken = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return F.broadcast(df) if rows <= max_rows and (taken or 0) <= max_bytes else df
 
 
 def is_bounded(df: DataFrame, max_rows: int = NARROW_ROWS) -> bool:

@@ -1,14 +1,11 @@
 """Toxicity scores from a model trained on moderator decisions.
 
-Labels come from moderators: a comment whose latest valid block or unblock is a block is
-toxic (1), one whose latest is an unblock is not (0). Stored ``Allowed`` rows no moderator
-touched are added as negatives, weighted so that both classes carry equal total weight.
-Features are the comment's tokens, one token naming its author (moderators act mostly on a
-few accounts, so an author's history is a strong signal) and tokens for both detectors'
-current verdict on the text, hashed into 2^18 term counts;
-the model is Spark ML's
-logistic regression, trained and applied on the cluster. One row in five of the labelled
-comments (by a hash of the id, so the split is stable) is held out for evaluation.
+Labels come from moderators alone: a comment whose latest valid block or unblock is a block
+is toxic (1), one whose latest is an unblock is not (0). Rows that no moderator decided carry
+no label, since their status is only what a detector said. Features are the comment's tokens
+and one token naming its author (moderators act mostly on a few accounts), hashed into 2^18
+term counts; both classes carry equal weight. One in five of the labelled comments (by a hash
+of the id, so the split is stable) is held out for evaluation.
 """
 
 from __future__ import annotations
@@ -24,38 +21,24 @@ from pyspark.sql import functions as F
 from textscreen.functions.text import message_key, token_array
 from textscreen.operators.actions import actions_are_small, decisions, valid_actions
 from textscreen.operators.sizing import broadcast_when
-from textscreen.plans.common import blocklist as read_blocklist
-from textscreen.plans.common import comment_log, mod_actions, screen_texts
+from textscreen.plans.common import comment_log, mod_actions
+from textscreen.session import materialize
 
 NUM_FEATURES = 1 << 18
 HOLDOUT_BUCKETS = 5
 
 
-def labelled(log: DataFrame, actions: DataFrame, blocklist: DataFrame | None = None) -> DataFrame:
-    """Log rows with ``tokens``, ``label`` (null when unlabelled) and ``split``.
-
-    With a ``blocklist``, each row also gets feature tokens for the detectors' current
-    verdict on its text (exact key hit, similarity in tenths).
-    """
+def labelled(log: DataFrame, actions: DataFrame) -> DataFrame:
+    """Log rows with ``tokens``, ``label`` (null when no moderator decided) and ``split``."""
     small = actions_are_small(actions)
-    decided = decisions(valid_actions(actions, log, small)).filter(~F.col("deleted")).select(
-        "comment_id", F.when(F.col("last.kind") == "block", 1.0).when(F.col("last.kind") == "unblock", 0.0)
-        .alias("moderated"))
-    rows = log.select("comment_id", "user_id", "text", "status").join(
-        broadcast_when(decided, small), "comment_id", "left")
+    label = F.when(F.col("last.kind") == "block", 1.0).when(F.col("last.kind") == "unblock", 0.0)
+    decided = decisions(valid_actions(actions, log, small)).filter(~F.col("deleted")).select("comment_id", label.alias("label"))
+    rows = log.select("comment_id", "user_id", "text").join(broadcast_when(decided, small), "comment_id", "left")
     author = F.when(F.col("user_id").isNotNull(), F.array(F.concat(F.lit("author="), F.col("user_id"))))
-    extra = [F.coalesce(author, F.array().cast("array<string>"))]
-    if blocklist is not None:
-        rows = screen_texts(rows, blocklist, "comment_id")
-        extra.append(F.array(
-            F.concat(F.lit("exact="), F.col("exact_hit").cast("string")),
-            F.concat(F.lit("similar="), F.floor(F.col("best_similarity") * 10).cast("string"))))
-    features = F.concat(token_array(message_key("text")), *extra)
-    label = F.coalesce(F.col("moderated"), F.when(F.col("status") == "Allowed", F.lit(0.0)))
+    features = F.concat(token_array(message_key("text")), F.coalesce(author, F.array().cast("array<string>")))
     holdout = F.pmod(F.xxhash64("comment_id"), F.lit(HOLDOUT_BUCKETS)) == 0
-    split = F.when(label.isNull(), F.lit("unlabeled")).when(holdout, F.lit("holdout")).otherwise(F.lit("train"))
-    return rows.select("comment_id", features.alias("tokens"),
-                       label.alias("label"), split.alias("split"))
+    split = F.when(F.col("label").isNull(), "unlabeled").when(holdout, "holdout").otherwise("train")
+    return rows.select("comment_id", features.alias("tokens"), "label", split.alias("split"))
 
 
 def train(data: DataFrame):
@@ -89,5 +72,5 @@ def score(model, data: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def toxicity_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every logged comment from a model trained on moderator decisions."""
-    data = labelled(comment_log(spark, root), mod_actions(spark, root), read_blocklist(spark, root)).checkpoint()
+    data = materialize(labelled(comment_log(spark, root), mod_actions(spark, root)), "toxicity-rows")
     return score(train(data), data)

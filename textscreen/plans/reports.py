@@ -43,10 +43,11 @@ def since(as_of: str | datetime, span: timedelta = LAST_HOUR) -> Column:
 
 
 def parse_limit(limit: object, default: int = DEFAULT_LATEST_LIMIT) -> int:
-    """A positive whole limit; missing, zero or non-numeric values give ``default``."""
+    """A positive whole limit, fractions dropped; missing, zero or non-numeric values give
+    ``default``."""
     try:
-        value = int(str(limit).strip())
-    except (TypeError, ValueError):
+        value = int(float(str(limit).strip()))
+    except (ValueError, OverflowError):
         return default
     return value if value > 0 else default
 

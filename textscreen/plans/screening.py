@@ -283,7 +283,7 @@ def stale_entries(spark: SparkSession, root: str, since: str = DEFAULT_STALE_SIN
     with_sets = entries.join(entry_token_sets(bl).select("entry_id", F.lit(True).alias("has_tokens")),
                              "entry_id", "left")
     screened = with_sets.filter((F.length("key") > 0) | F.col("has_tokens").isNotNull())
-    joined = (screened.join(broadcast_if_bounded(exact_hits, WIDE_ROWS), "key", "left")
+    joined = (screened.join(exact_hits, "key", "left")
               .join(similar_hits, "entry_id", "left"))
     last = F.greatest("exact_last", "similar_last")
     out = joined.select("entry_id", "text", "source",
