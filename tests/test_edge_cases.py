@@ -51,7 +51,7 @@ def blocklist(spark):
 @pytest.fixture(scope="module")
 def screened(spark, blocklist):
     msgs = spark.createDataFrame([(m[0], m[1]) for m in MESSAGES], "comment_id string, text string")
-    return {r["comment_id"]: r for r in screen_texts(msgs, blocklist, "comment_id").collect()}
+    return {r["comment_id"]: r for r in screen_texts(msgs, blocklist).collect()}
 
 
 @pytest.mark.parametrize("case", MESSAGES, ids=[m[0] for m in MESSAGES])
@@ -75,7 +75,7 @@ def test_threshold_boundary(spark):
     message = " ".join(f"w{i:02d}" for i in range(13)) + " " + " ".join(f"m{i}" for i in range(3))
     bl = spark.createDataFrame([(1, entry, "system", None)], "entry_id long, text string, source string, admin_id string")
     msgs = spark.createDataFrame([("x", message)], "comment_id string, text string")
-    row = screen_texts(msgs, bl, "comment_id").first()
+    row = screen_texts(msgs, bl).first()
     assert row["similar_hit"] and row["best_similarity"] == pytest.approx(13 / 20)
 
 

@@ -10,8 +10,9 @@ message against every entry, it runs as an equi-join on character q-grams:
 * a longer entry is indexed by its rarest q-gram (rarest among entries), and every message
   holding that gram is a candidate that is then verified with ``contains``.
 
-Messages are hash-partitioned by id once; the candidate join (to a blocklist-sized index),
-the per-message minimum and the join back for verification all keep that partitioning.
+Each distinct lowercased text is attributed once, however many messages repeat it. Texts are
+hash-partitioned by a digest; the candidate join (to a blocklist-sized index), the minimum per
+text and the verification keep that partitioning.
 The first match is the minimum of ``2 * entry_id + is_admin``, a single long, so the
 aggregate stays a hash aggregate and still yields both the entry and its source.
 """
@@ -57,29 +58,30 @@ def entry_index(blocklist: DataFrame, q: int = DEFAULT_Q) -> DataFrame:
     return short.unionByName(indexed)
 
 
-def first_contained_entry(rows: DataFrame, blocklist: DataFrame, id_col: str, text_col: str = "text",
-                          q: int = DEFAULT_Q) -> DataFrame:
+def first_contained_entry(rows: DataFrame, blocklist: DataFrame, text_col: str = "text", q: int = DEFAULT_Q) -> DataFrame:
     """``rows`` plus ``matched_entry_id`` and ``matched_source`` of the first entry whose text
     is a substring of ``lower(text)``; both null when none matches."""
-    parted = rows.withColumn("_t", F.lower(F.coalesce(F.col(text_col), F.lit("")))).repartition(id_col)
+    lowered = F.lower(F.coalesce(F.col(text_col), F.lit("")))
+    texts = (rows.select(lowered.alias("_t")).distinct()
+             .select(F.unhex(F.md5("_t")).alias("_text_key"), "_t").repartition("_text_key"))
     index = broadcast_if_bounded(entry_index(blocklist, q), WIDE_ROWS)
     lengths = _short_lengths(blocklist, q) + [q]
-    grams = parted.select(id_col, F.explode(F.array_distinct(F.flatten(F.array(
+    grams = texts.select("_text_key", F.explode(F.array_distinct(F.flatten(F.array(
         *[_grams(F.col("_t"), n) for n in lengths])))).alias("gram"))
-    cand = grams.join(index, "gram").select(id_col, "text", "exact", _packed().alias("_k"))
+    cand = grams.join(index, "gram").select("_text_key", "text", "exact", _packed().alias("_k"))
     # Exact (short) hits need no check; long candidates are verified against the whole text.
-    verified = (cand.join(parted.select(id_col, "_t"), id_col)
+    verified = (cand.join(texts, "_text_key")
                 .filter(F.col("exact") | F.col("_t").contains(F.col("text")))
-                .groupBy(id_col)
+                .groupBy("_text_key")
                 .agg(F.min("_k").alias("_k")))
     empty_entries = blocklist.filter(F.col("text") == "")
     catch_all = empty_entries.select(F.min(_packed()).alias("k")).scalar()
-    joined = parted.join(verified, id_col, "left")
+    joined = rows.withColumn("_text_key", F.unhex(F.md5(lowered))).join(verified, "_text_key", "left")
     first = F.least(F.col("_k"), catch_all)
     return (joined.withColumn("matched_entry_id", F.shiftright(first, 1))
             .withColumn("matched_source", F.when(first.isNull(), F.lit(None).cast("string"))
                         .when(F.pmod(first, F.lit(2)) == 1, F.lit("admin")).otherwise(F.lit("system")))
-            .drop("_t", "_k"))
+            .drop("_text_key", "_k"))
 
 
 def _short_lengths(blocklist: DataFrame, q: int) -> list[int]:

@@ -1,11 +1,17 @@
 """Token-set similarity between messages and blocklist entries.
 
-Similarity is the Jaccard index |M ∩ E| / |M ∪ E| of the two token sets. Every pair that
-shares at least one token is found with an inverted index: message tokens are exploded and
-equi-joined to the tokens of the (blocklist-sized) entry table, and the matches are counted
-per pair. Messages are hash-partitioned by their id once, before the join; the join and both
-aggregations keep that partitioning, so the only shuffle is of the message rows themselves,
-never of the far more numerous pairs.
+Similarity is the Jaccard index |M ∩ E| / |M ∪ E| of the two token sets. Chat repeats
+itself, so each distinct token set is scored once, however many messages carry it, and
+entries with equal sets stand as one. Scores return to the messages by a join on the set's
+key, where adaptive execution can split a popular text over many tasks.
+
+Two ways lead to the entries of a set:
+
+* :func:`overlaps` finds every entry that shares a token, for jobs that report scores below
+  the threshold as well;
+* :func:`hits` finds only the entries that reach the threshold. Such an entry shares one of
+  its rarest tokens with the set, so tokens that many entries have in common never pair sets
+  with all those entries.
 
 The threshold test is done in integers (``shared * den >= union * num`` for a threshold
 ``num/den``), so 13 shared tokens in a union of 20 reach 0.65 exactly.
@@ -15,7 +21,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscreen.functions.text import message_key, token_array, token_set
@@ -50,72 +56,97 @@ def entry_token_sets(blocklist: DataFrame, stop_words: list[str] | None = None)
             .filter(F.col("e_size") > 0))
 
 
-def overlap_pairs(messages: DataFrame, entries: DataFrame, id_col: str) -> DataFrame:
-    """Every (message, entry) pair sharing a token: ``id, entry_id, shared, union, similarity``.
+def with_set_key(df: DataFrame) -> DataFrame:
+    """Add ``set_key``, a 128-bit digest of ``tset``; null for an empty set."""
+    return df.withColumn("set_key", F.when(F.size("tset") > 0, F.unhex(F.md5(F.array_join("tset", " ")))))
 
-    ``messages`` holds ``id_col`` and ``tset``; ``entries`` comes from :func:`entry_token_sets`.
-    """
-    m = (messages.filter(F.size("tset") > 0)
-         .select(id_col, F.size("tset").alias("m_size"), F.explode("tset").alias("token")))
-    e = broadcast_if_bounded(entries.select("entry_id", "e_size", F.explode("e_tset").alias("token")), NARROW_ROWS)
-    counted = (m.join(e, "token")
-               .groupBy(id_col, "entry_id")
+
+def distinct_sets(messages: DataFrame) -> DataFrame:
+    """``set_key, tset`` of every distinct non-empty token set, partitioned by ``set_key``."""
+    return with_set_key(messages.select("tset").distinct()).filter("set_key IS NOT NULL").repartition("set_key")
+
+
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    """Entries with equal token sets as one, under the least of their ids."""
+    return entries.groupBy("e_tset", "e_size").agg(F.min("entry_id").alias("entry_id"))
+
+
+def _exploded(sets: DataFrame) -> DataFrame:
+    return sets.select("set_key", F.size("tset").alias("m_size"), F.explode("tset").alias("token"))
+
+
+def overlaps(sets: DataFrame, entries: DataFrame) -> DataFrame:
+    """``set_key, entry_id, shared, union`` of every set and entry that share a token."""
+    index = broadcast_if_bounded(entries.select("entry_id", "e_size", F.explode("e_tset").alias("token")), NARROW_ROWS)
+    counted = (_exploded(sets).join(index, "token").groupBy("set_key", "entry_id")
                .agg(F.count(F.lit(1)).alias("shared"), F.first("m_size").alias("m_size"),
                     F.first("e_size").alias("e_size")))
-    union = F.col("m_size") + F.col("e_size") - F.col("shared")
-    return counted.select(id_col, "entry_id", "shared", union.alias("union"),
-                          (F.col("shared") / union).cast("double").alias("similarity"))
+    return counted.select("set_key", "entry_id", "shared",
+                          (F.col("m_size") + F.col("e_size") - F.col("shared")).alias("union"))
 
 
-def best_per_message(pairs: DataFrame, id_col: str) -> DataFrame:
-    """``id, best_similarity, best_entry_id, best_shared, best_union`` (ties: least entry id)."""
-    best = F.max(F.struct(F.col("similarity"), (-F.col("entry_id")).alias("neg_id"),
-                          F.col("shared"), F.col("union")))
-    agg = pairs.groupBy(id_col).agg(best.alias("b"))
-    return agg.select(id_col, F.col("b.similarity").alias("best_similarity"),
-                      (-F.col("b.neg_id")).alias("best_entry_id"),
-                      F.col("b.shared").alias("best_shared"), F.col("b.union").alias("best_union"))
+def rarest_tokens(entries: DataFrame, threshold: str | float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
+    """``token, entry_id, e_size, e_tset`` for the tokens by which an entry can be found.
 
-
-def score_messages(messages: DataFrame, entries: DataFrame, id_col: str,
-                   threshold: str | float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
+    A set that reaches the threshold ``t`` shares at least ``ceil(t * n)`` of an entry's ``n``
+    tokens, hence one of any ``n - ceil(t * n) + 1``; those that fewest entries have are taken.
+    """
+    t = threshold_fraction(threshold)
+    tokens = entries.select("entry_id", "e_size", F.explode("e_tset").alias("token"))
+    held = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held"))
+    needed = F.expr(f"(e_size * {t.numerator} + {t.denominator - 1}) div {t.denominator}")
+    place = F.row_number().over(Window.partitionBy("entry_id").orderBy("held", "token"))
+    rare = (tokens.join(held, "token").withColumn("place", place)
+            .filter(F.col("place") <= F.col("e_size") - needed + 1).select("token", "entry_id"))
+    return rare.join(entries.select("entry_id", "e_size", "e_tset"), "entry_id")
+
+
+def candidates(sets: DataFrame, entries: DataFrame, threshold: str | float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
+    """``set_key, entry_id, e_tset``: pairs that can reach the threshold by a shared rare token
+    and by their sizes. A pair appears once for each rare token that it shares."""
+    index = broadcast_if_bounded(rarest_tokens(entries, threshold), NARROW_ROWS)
+    return (_exploded(sets).join(index, "token")
+            .filter(reaches(F.least("m_size", "e_size"), F.greatest("m_size", "e_size"), threshold))
+            .select("set_key", "entry_id", "e_tset"))
+
+
+def hits(sets: DataFrame, entries: DataFrame, threshold: str | float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
+    """``set_key, entry_id, shared, union`` of every set and entry that reach the threshold."""
+    sized = candidates(sets, entries, threshold).join(sets, "set_key").select(
+        "set_key", "entry_id", F.size(F.array_intersect("tset", "e_tset")).cast("long").alias("shared"),
+        (F.size("tset") + F.size("e_tset")).alias("both"))
+    union = F.col("both") - F.col("shared")
+    return (sized.select("set_key", "entry_id", "shared", union.alias("union"))
+            .filter(reaches(F.col("shared"), F.col("union"), threshold)).distinct())
+
+
+def score_messages(messages: DataFrame, entries: DataFrame, threshold: str | float | Fraction = DEFAULT_THRESHOLD,
+                   hits_only: bool = False) -> DataFrame:
     """Attach the best entry to every message (0.0 and no entry when nothing overlaps).
 
-    Adds ``best_similarity``, ``best_entry_id`` and ``similar_hit``. ``messages`` must hold
-    ``id_col`` (unique) and ``tset``; it is hash-partitioned by ``id_col`` here.
-
-    One pass, no join back: every message explodes into one row per token (one row with a
-    null token when it has none), left-joins the token index and is aggregated twice on its
-    id partitioning. The message's other columns travel on its first row only, so long texts
-    are never copied per token and the input is computed once.
+    Replaces ``tset`` by ``best_similarity``, ``best_entry_id`` (ties: the least id) and
+    ``similar_hit``. With ``hits_only``, entries below the threshold count as no overlap,
+    which spares looking at them.
     """
-    parted = messages.repartition(id_col)
-    payload = [c for c in parted.columns if c not in (id_col, "tset")]
-    rows = parted.select(id_col, F.size("tset").alias("m_size"),
-                         F.posexplode_outer("tset").alias("pos", "token"),
-                         F.struct(*payload).alias("_row"))
-    rows = rows.withColumn("_row", F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.col("_row")))
-    e = broadcast_if_bounded(entries.select("entry_id", "e_size", F.explode("e_tset").alias("token")), NARROW_ROWS)
-    per_pair = (rows.join(e, "token", "left")
-                .groupBy(id_col, "entry_id")
-                .agg(F.count(F.lit(1)).alias("shared"), F.first("m_size").alias("m_size"),
-                     F.first("e_size").alias("e_size"), F.first("_row", ignorenulls=True).alias("_row")))
-    union = F.col("m_size") + F.col("e_size") - F.col("shared")
-    candidate = F.when(F.col("entry_id").isNotNull(), F.struct(
-        (F.col("shared") / union).cast("double").alias("similarity"), (-F.col("entry_id")).alias("neg_id"),
-        F.col("shared").alias("shared"), union.alias("union")))
-    per_msg = per_pair.groupBy(id_col).agg(F.max(candidate).alias("b"),
-                                           F.first("_row", ignorenulls=True).alias("_row"))
-    hit = F.coalesce(reaches(F.col("b.shared"), F.col("b.union"), threshold), F.lit(False))
-    best = F.coalesce(F.col("b.similarity"), F.lit(0.0))
-    return per_msg.select(id_col, *[F.col("_row")[c].alias(c) for c in payload],
-                          best.alias("best_similarity"),
-                          F.when(best > 0, -F.col("b.neg_id")).alias("best_entry_id"),
-                          hit.alias("similar_hit"))
+    sets, single = distinct_sets(messages), distinct_entries(entries)
+    found = hits(sets, single, threshold) if hits_only else overlaps(sets, single)
+    ranked = F.struct((F.col("shared") / F.col("union")).cast("double").alias("similarity"),
+                      (-F.col("entry_id")).alias("neg_id"), "shared", "union")
+    best = found.groupBy("set_key").agg(F.max(ranked).alias("b")).select(
+        "set_key", F.col("b.similarity").alias("best_similarity"), (-F.col("b.neg_id")).alias("best_entry_id"),
+        reaches(F.col("b.shared"), F.col("b.union"), threshold).alias("similar_hit"))
+    return (with_set_key(messages).join(best, "set_key", "left").drop("set_key", "tset")
+            .fillna({"best_similarity": 0.0, "similar_hit": False}))
 
 
 def similar_pairs(messages: DataFrame, entries: DataFrame, id_col: str,
                   threshold: str | float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
-    """All (message, entry) pairs whose Jaccard similarity reaches ``threshold``."""
-    pairs = overlap_pairs(messages.repartition(id_col), entries, id_col)
-    return pairs.filter(reaches(F.col("shared"), F.col("union"), threshold))
+    """``id, entry_id, similarity`` of all message-entry pairs that reach ``threshold``.
+
+    Pairs are found between distinct sets; only the result names each message and entry.
+    """
+    found = hits(distinct_sets(messages), distinct_entries(entries), threshold)
+    alike = entries.select("entry_id", F.min("entry_id").over(Window.partitionBy("e_tset")).alias("first_id"))
+    named = found.withColumnRenamed("entry_id", "first_id").join(alike, "first_id")
+    return with_set_key(messages).select(id_col, "set_key").join(named, "set_key").select(
+        id_col, "entry_id", (F.col("shared") / F.col("union")).cast("double").alias("similarity"))

@@ -38,19 +38,21 @@ def messages(spark: SparkSession, root: str, keep: tuple[str, ...] = ("record_id
     return decode_messages(chat_records(spark, root), keep=keep)
 
 
-def screen_texts(df: DataFrame, entries_source: DataFrame, id_col: str, text_col: str = "text",
-                 threshold: str | float | Fraction = DEFAULT_THRESHOLD, similar: bool = True) -> DataFrame:
+def screen_texts(df: DataFrame, entries_source: DataFrame, text_col: str = "text",
+                 threshold: str | float | Fraction = DEFAULT_THRESHOLD, similar: bool = True,
+                 hits_only: bool = False) -> DataFrame:
     """Screen every row's text with both detectors against a blocklist.
 
     Adds ``processed_text`` (the key), ``matched_entry_id`` and ``exact_hit`` (key equals a
-    blocklist key) and, with ``similar``, ``tset``, ``best_similarity``, ``best_entry_id``
-    and ``similar_hit`` (Jaccard at least ``threshold``). One output row per input row.
+    blocklist key) and, with ``similar``, ``best_similarity``, ``best_entry_id`` and
+    ``similar_hit`` (Jaccard at least ``threshold``). One output row per input row. Jobs that
+    use no score below the threshold set ``hits_only``; such scores are then 0.0.
     """
     keyed = with_key(df, text_col)
     out = match_exact(keyed, blocklist_keys(entries_source))
     out = out.withColumn("exact_hit", F.col("matched_entry_id").isNotNull())
     if similar:
-        out = score_messages(with_token_set(out, text_col), entry_token_sets(entries_source), id_col, threshold)
+        out = score_messages(with_token_set(out, text_col), entry_token_sets(entries_source), threshold, hits_only)
     return out
 
 

@@ -146,14 +146,14 @@ def moderator_overrides(spark: SparkSession, root: str) -> DataFrame:
     kept_blocks = decided.filter(~F.col("deleted") & (F.col("last.kind") == "block")).select(
         "comment_id", F.col("last.admin_id").alias("admin_id"), F.col("last.acted_at").alias("acted_at"))
     rows = log.select("comment_id", "text").join(broadcast_when(kept_blocks, small), "comment_id")
-    screened = screen_texts(rows, blocklist(spark, root), "comment_id")
+    screened = screen_texts(rows, blocklist(spark, root), hits_only=True)
     missed = screened.filter(~F.col("exact_hit") & ~F.col("similar_hit"))
     return missed.select("comment_id", "text", message_key("text").alias("processed_text"), "admin_id", "acted_at")
 
 
 def rescreen(log: DataFrame, bl: DataFrame) -> DataFrame:
     """Every log row screened with both detectors against ``bl``."""
-    screened = screen_texts(log.select("comment_id", "text", "status"), bl, "comment_id")
+    screened = screen_texts(log.select("comment_id", "text", "status"), bl)
     new_status = F.when(F.col("exact_hit") | F.col("similar_hit"), F.lit("Blocked")).otherwise(F.lit("Allowed"))
     return screened.select("comment_id", F.col("status").alias("stored_status"), "exact_hit", "best_similarity",
                            "similar_hit", new_status.alias("new_status"))
@@ -216,7 +216,7 @@ def moderator_agreement(spark: SparkSession, root: str) -> DataFrame:
     acts = valid_actions(actions, log, small).filter(F.col("kind").isin("block", "unblock"))
     named = broadcast_when(acts.select("comment_id").distinct(), small)
     rows = log.select("comment_id", "text").join(named, "comment_id", "left_semi")
-    screened = screen_texts(rows, blocklist(spark, root), "comment_id").select(
+    screened = screen_texts(rows, blocklist(spark, root), hits_only=True).select(
         "comment_id", (F.col("exact_hit") | F.col("similar_hit")).alias("blocked_now"))
     judged = acts.join(broadcast_when(screened, small), "comment_id")
     agrees = (F.col("kind") == "block") == F.col("blocked_now")

@@ -52,9 +52,9 @@ def parse_limit(limit: object, default: int = DEFAULT_LATEST_LIMIT) -> int:
     return value if value > 0 else default
 
 
-def attribute(rows: DataFrame, bl: DataFrame, id_col: str = "comment_id") -> DataFrame:
+def attribute(rows: DataFrame, bl: DataFrame) -> DataFrame:
     """Add ``matched_entry_id`` and ``blocked_by`` to blocked rows."""
-    found = first_contained_entry(rows, bl, id_col)
+    found = first_contained_entry(rows, bl)
     return found.withColumn("blocked_by", blocked_by()).drop("matched_source")
 
 

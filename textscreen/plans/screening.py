@@ -135,8 +135,8 @@ def bloom_audit(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("distinct_keys", "true_hits", "false_positives", rate.cast("double").alias("fp_rate"))
 
 
-def _scored(spark: SparkSession, root: str, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
-    return screen_texts(messages(spark, root, keep=keep), blocklist(spark, root), "record_id")
+def _scored(spark: SparkSession, root: str, hits_only: bool = False) -> DataFrame:
+    return screen_texts(messages(spark, root), blocklist(spark, root), hits_only=hits_only)
 
 
 def similar(spark: SparkSession, root: str) -> DataFrame:
@@ -159,8 +159,7 @@ def hybrid(spark: SparkSession, root: str) -> DataFrame:
 def pairs(spark: SparkSession, root: str) -> DataFrame:
     """Message-entry pairs with Jaccard at least 0.65: ``record_id, entry_id, similarity``."""
     msgs = with_token_set(messages(spark, root), "text")
-    found = similar_pairs_of(msgs, entry_token_sets(blocklist(spark, root)), "record_id")
-    return found.select("record_id", "entry_id", "similarity")
+    return similar_pairs_of(msgs, entry_token_sets(blocklist(spark, root)), "record_id")
 
 
 def _minhash_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +187,7 @@ def minhash(spark: SparkSession, root: str) -> DataFrame:
 
 def minhash_recall(spark: SparkSession, root: str) -> DataFrame:
     """How many exactly similar messages the MinHash detector misses."""
-    exact_side = _scored(spark, root).select("record_id", "similar_hit")
+    exact_side = _scored(spark, root, hits_only=True).select("record_id", "similar_hit")
     approx = _minhash_scored(spark, root).select("record_id", "minhash_hit")
     counts = exact_side.join(approx, "record_id").agg(
         F.count_if("similar_hit").alias("exact_blocked"),
@@ -218,7 +217,7 @@ def entry_hits(spark: SparkSession, root: str) -> DataFrame:
 
 def entry_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Per entry: messages it blocks by similarity (as best entry), users and mean score."""
-    scored = _scored(spark, root, keep=("record_id",))
+    scored = _scored(spark, root, hits_only=True)
     blocked = scored.filter("similar_hit")
     return blocked.groupBy(F.col("best_entry_id").alias("entry_id")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("user_id").alias("distinct_users"),
@@ -274,7 +273,7 @@ def stale_entries(spark: SparkSession, root: str, since: str = DEFAULT_STALE_SIN
     over all time).
     """
     bl = blocklist(spark, root)
-    scored = screen_texts(messages(spark, root, keep=("record_id", "broker_ts")), bl, "record_id")
+    scored = screen_texts(messages(spark, root, keep=("record_id", "broker_ts")), bl, hits_only=True)
     exact_hits = (scored.filter("exact_hit").groupBy(F.col("processed_text").alias("key"))
                   .agg(F.count(F.lit(1)).alias("exact_hits"), F.max("broker_ts").alias("exact_last")))
     similar_hits = (scored.filter("similar_hit").groupBy(F.col("best_entry_id").alias("entry_id"))
