@@ -42,7 +42,7 @@ def test_restart_and_blocklist_edit(spark):
     source = jobs.Source(path=f"{src}/*")
 
     def run():
-        jobs.run_detector(lambda bl: jobs.screen_exact_stream(spark, source, bl, out, chk),
+        jobs.run_detector(lambda bl, trigger: jobs.screen_exact_stream(spark, source, bl, out, chk, trigger),
                           lambda: spark.read.schema(BLOCKLIST).parquet(f"{bl_dir}/*"))
 
     run()
@@ -58,6 +58,25 @@ def test_restart_and_blocklist_edit(spark):
     assert final == {1: "Allowed", 2: "Allowed", 3: "Blocked"}
 
 
+def test_blocklist_edit_between_queued_batches(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    # made-up chat payloads: three files wait, and each micro-batch takes one
+    for i in range(3):
+        _records(spark, [(i, '{"text": "Buy cheap followers!"}')]).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    reads = []
+
+    def current():
+        reads.append(1)
+        entries = [(1, "buy cheap followers", "admin", None, None, None)] if len(reads) > 1 else []
+        return spark.createDataFrame(entries, BLOCKLIST)
+
+    source = jobs.Source(path=f"{base}/in", max_per_trigger=1)
+    jobs.run_detector(lambda bl, trigger: jobs.screen_exact_stream(spark, source, bl, f"{base}/out", f"{base}/chk", trigger),
+                      current)
+    found = sorted(r["status"] for r in spark.read.parquet(f"{base}/out").collect())
+    assert found == ["Allowed", "Blocked", "Blocked"]
+
+
 def test_monitor_restart_neither_loses_nor_double_counts(spark, data_dir):
     base = tempfile.mkdtemp(prefix="monitor-test-")
     log = spark.read.parquet(f"{data_dir}/sf0.001/comment_log.parquet")

@@ -1,7 +1,7 @@
 """The streaming jobs run once over a folder of stored tables, returning their final output.
 
 Each call uses new checkpoint and output folders under the session's checkpoint root,
-processes every available record (``availableNow``) and reads the finished result back.
+processes every available record and reads the finished result back.
 """
 
 from __future__ import annotations
@@ -32,9 +32,8 @@ def normalize_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def _detector(spark: SparkSession, root: str, name: str, start) -> DataFrame:
     base = fresh_location(spark, name)
-    # one availableNow run drains every record that is there
-    jobs.run_detector(lambda bl: start(spark, _source(spark, root), bl, f"{base}/out", f"{base}/checkpoint"),
-                      lambda: blocklist(spark, root), until_idle=False)
+    jobs.run_detector(lambda bl, trigger: start(spark, _source(spark, root), bl, f"{base}/out", f"{base}/checkpoint", trigger),
+                      lambda: blocklist(spark, root))
     return spark.read.parquet(f"{base}/out")
 
 

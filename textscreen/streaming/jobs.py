@@ -6,17 +6,16 @@ restart after a stop resumes after the last committed micro-batch.
 
 * Stateless jobs (normalizer, detectors) append to a file sink, whose commit log makes each
   micro-batch's output exactly-once: a replayed batch never adds rows twice.
-* The blocklist is joined as a static side. A static file table keeps the file list it had
-  when the query started, so detectors run as repeated bounded runs (``availableNow``), each
-  building a fresh blocklist read before resuming from the checkpoint; edits take effect
-  from the next run on, without restarting anything by hand. Runs with no new records do
-  no work.
+* The blocklist is joined as a static side, which keeps the file list it had when the query
+  started. Detectors are therefore stopped after each micro-batch and resumed from the
+  checkpoint with a fresh read, so edits apply to all records that are read after them.
 * Monitors keep running totals as streaming aggregates with their state in the checkpoint
   and publish the complete (small) result table on every trigger.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -230,21 +229,26 @@ def screen_as_of_arrival_stream(spark: SparkSession, source: Source, blocklist:
     return _append(out, target, checkpoint, trigger)
 
 
-def run_detector(start, blocklist_loader, until_idle: bool = True) -> None:
-    """Run a detector as repeated bounded runs, re-reading the blocklist before each run.
+#: A trigger that fires once and then not again before the query is stopped.
+SINGLE_BATCH = {"processingTime": "365 days"}
 
-    ``start(blocklist) -> StreamingQuery`` starts one ``availableNow`` run from the
-    checkpoint; ``blocklist_loader()`` returns a fresh read of the current blocklist.
-    With ``until_idle`` the loop ends after the first run that processed no records.
+
+def run_detector(start, blocklist_loader) -> None:
+    """Run a detector until no record is left, with a fresh blocklist for each micro-batch.
+
+    ``start(blocklist, trigger) -> StreamingQuery`` starts the detector from its checkpoint;
+    ``blocklist_loader()`` returns a fresh read of the current blocklist. Every query is
+    stopped after one micro-batch, so edits reach all records that are read after them.
     """
     while True:
-        query = start(blocklist_loader())
-        query.awaitTermination()
-        progress = query.recentProgress
-        processed = sum(p.get("numInputRows", 0) for p in progress) if progress else 0
-        if until_idle and processed == 0:
-            return
-        if not until_idle:
+        query = start(blocklist_loader(), SINGLE_BATCH)
+        while query.isActive and query.status["message"] != "Waiting for next trigger":
+            time.sleep(0.02)
+        if failure := query.exception():
+            raise failure
+        batches = query.recentProgress
+        query.stop()
+        if not any(source.startOffset != source.endOffset for batch in batches for source in batch.sources):
             return
 
 
