@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
+from textscreen.llm import near_duplicates as forest
 from textscreen.llm.near_duplicates import near_duplicates
 
 
@@ -38,5 +41,18 @@ def test_groups_equal_all_pairs(spark):
     assert all(r["kept"] == (i == wanted[i][1]) for i, r in found.items())
 
 
+def test_links_are_found_among_texts_of_shared_passages(spark):
+    # each value is one of three, as if all texts were dealt from a few passages
+    drawn = np.random.default_rng(5)
+    first = drawn.integers(0, 3, (3000, 96))
+    second = np.where(drawn.random((300, 96)) < 0.18, 3, first[:300])
+    signatures = np.concatenate([first, second])
+    nodes = spark.createDataFrame(list(enumerate(signatures.tolist())), "node long, signature array<int>")
+    label = {r["node"]: r["label"] for r in forest.rough_groups(nodes).collect()}
+    agree = (first[:300] == second).sum(1) >= forest.LEAST_AGREEMENT * 96
+    assert agree.sum() > 290
+    assert all(label.get(i, -1) == label.get(3000 + i, -2) for i in np.flatnonzero(agree).tolist())
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

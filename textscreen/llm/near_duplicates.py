@@ -5,11 +5,13 @@ are linked when the Jaccard similarity of their sets reaches the threshold, and
 the connected components of the links.
 
 1. Documents with equal sets become one node, so copies never form pairs.
-2. Every node has a MinHash signature, cut into one path per tree. In each tree the nodes
-   stand in the order of their paths, and those next to a node, which share the longest
-   prefixes with it, are its neighbours. How long a prefix that takes differs by region: a
-   crowded region is told apart by later values of the path, without a depth being set.
-3. Neighbours whose signatures agree well enough are chained into rough groups.
+2. Every node has a MinHash signature, and one path per tree that starts at the tree's own
+   place in it. In each tree the nodes stand in the order of their paths, and those next to a
+   node, which share the longest prefixes with it, are its neighbours.
+3. Neighbours whose signatures agree well enough are chained into rough groups. Where texts
+   are made of widely shared passages, more nodes share the start of a path than a node has
+   neighbours. In such crowded regions every two nodes of different rough groups are compared,
+   so what is found does not depend on how many texts lie between them.
 4. Within rough groups all links are confirmed on the full sets. A large group is dealt out
    as pairs of blocks, so no task holds more than two blocks; a task returns only links that
    connect something new, never all pairs.
@@ -34,13 +36,17 @@ from textscreen.llm.arrow import over_texts
 from textscreen.operators.components import connected_components
 from textscreen.session import materialize
 
-TREES, PATH = 16, 6
+VALUES = 96
+#: Leading values of a path that make a region. At a similarity of 0.8 two nodes share no
+#: region in any tree about three times in a million pairs.
+REGION = 4
+TREES, PATH = VALUES // REGION, 8
 #: Nodes on either side in a tree's order that count as neighbours.
 REACH = 3
 #: Agreement of signatures that makes neighbours candidates. At a similarity of 0.8 the
 #: agreement of 96 values lies below it once in about a million pairs.
 LEAST_AGREEMENT = 0.6
-#: Nodes in a block when links of a large group are confirmed.
+#: Nodes in a block when a large region or group is compared.
 BLOCK = 1000
 #: Word hashes that a Python worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
@@ -77,7 +83,7 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
 @functools.lru_cache(maxsize=1)
 def _factors() -> np.ndarray:
-    drawn = np.random.default_rng(17).integers(1, 2**63, TREES * PATH, dtype=np.uint64)
+    drawn = np.random.default_rng(17).integers(1, 2**63, VALUES, dtype=np.uint64)
     return (drawn * np.uint64(2) + np.uint64(1))[:, None]
 
 
@@ -109,10 +115,14 @@ def shingle_set(text: Column, width: int) -> Column:
     return over_texts(run, "binary")(text)
 
 
+def _each_tree(value) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), value)
+
+
 def neighbour_pairs(nodes: DataFrame) -> DataFrame:
     """``a, b``: neighbours in at least one tree whose signatures agree well enough."""
-    trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)),
-                        lambda t: F.struct(t.alias("tree"), F.slice("signature", t * PATH + 1, PATH).alias("path")))
+    around = F.concat("signature", F.slice("signature", 1, PATH))
+    trees = _each_tree(lambda t: F.struct(t.alias("tree"), F.slice(around, t * REGION + 1, PATH).alias("path")))
     paths = nodes.select("node", F.inline(trees))
     order = Window.partitionBy("tree", F.col("path")[0], F.col("path")[1]).orderBy("path", "node")
     before = F.array(*[F.lag("node", k).over(order) for k in range(1, REACH + 1)])
@@ -123,7 +133,52 @@ def neighbour_pairs(nodes: DataFrame) -> DataFrame:
     right = nodes.select(F.col("node").alias("b"), F.col("signature").alias("sb"))
     agreeing = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same))
     return (pairs.join(left, "a").join(right, "b")
-            .filter(agreeing >= F.lit(LEAST_AGREEMENT * TREES * PATH)).select("a", "b"))
+            .filter(agreeing >= F.lit(LEAST_AGREEMENT * VALUES)).select("a", "b"))
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Rows dealt to tasks ``i, j`` of their group, cut into ``blocks``, so that every two meet."""
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                        lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
+    return rows.select("*", F.inline(tasks)).drop("blocks")
+
+
+def agreeing_links(region: pd.DataFrame) -> pd.DataFrame:
+    """Links between nodes of different groups (``label``) whose signatures agree well enough,
+    as many as it takes to join the groups."""
+    signatures, nodes = np.stack(region["signature"]), region["node"].to_numpy()
+    root, links = np.unique(region["label"], return_inverse=True)[1], []
+    for i in range(len(nodes) - 1):
+        # eight comparisons are added at a time, as the bytes of one number
+        same = (signatures[i + 1 :] == signatures[i]).view(np.uint64).sum(1) * np.uint64(0x0101010101010101) >> np.uint64(56)
+        near = i + 1 + np.flatnonzero((same >= LEAST_AGREEMENT * VALUES) & (root[i + 1 :] != root[i]))
+        for r in np.unique(root[near]):
+            links.append((nodes[i], nodes[near[root[near] == r][0]]))
+            root[root == r] = root[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def crowded_pairs(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``a, b``: agreeing nodes of different ``groups`` (``node, label``) in regions that hold
+    more nodes than a node has neighbours."""
+    regions = _each_tree(lambda t: F.xxhash64(t, F.slice("signature", t * REGION + 1, REGION)))
+    places = (nodes.select("node", F.explode(regions).alias("region")).join(groups.hint("merge"), "node", "left")
+              .select("node", "region", F.coalesce("label", "node").alias("label")))
+    crowded = (places.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("least"), F.max("label").alias("most"))
+               .filter((F.col("n") > REACH + 1) & (F.col("least") < F.col("most")))
+               .select("region", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    members = places.join(crowded, "region").join(nodes.select("node", "signature"), "node")
+    return in_blocks(members).groupBy("region", "i", "j").applyInPandas(agreeing_links, "a bigint, b bigint")
+
+
+def rough_groups(nodes: DataFrame) -> DataFrame:
+    """``node, label``: groups within which all links are looked for."""
+    near = connected_components(neighbour_pairs(nodes), "a", "b")
+    more = materialize(crowded_pairs(nodes, near), "crowded-pairs")
+    if more.isEmpty():
+        return near
+    return connected_components(near.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more), "a", "b")
 
 
 def confirmed_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -152,17 +207,13 @@ def confirmed_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
 def links_within(groups: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``a, b``: confirmed links within rough groups (``node, label``)."""
     sizes = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
     # groups grow with the corpus, so they are never broadcast, whatever their size today
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(groups.hint("merge"), "node")
     members = texts.select("node", "label", shingle_set(F.col("text"), width).alias("shingles")).join(sizes, "label")
-    dealt = members.select("node", "shingles", "label", F.inline(tasks))
 
     def confirm(group: pd.DataFrame) -> pd.DataFrame:
         return confirmed_links(group, percent)
-    return dealt.groupBy("label", "i", "j").applyInPandas(confirm, "a bigint, b bigint")
+    return in_blocks(members).groupBy("label", "i", "j").applyInPandas(confirm, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -175,8 +226,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = materialize(docs.select("doc_id", sketch(F.col("text"), width).alias("s")).select("doc_id", "s.*"), "sketches")
     nodes = materialize(sketches.filter("n > 0").groupBy("key")
                         .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "sketch-nodes")
-    rough = connected_components(neighbour_pairs(nodes), "a", "b")
-    labels = connected_components(links_within(rough, docs, width, percent), "a", "b")
+    labels = connected_components(links_within(rough_groups(nodes), docs, width, percent), "a", "b")
     named = (nodes.select("key", "node").join(labels, "node", "left")
              .select("key", F.coalesce("label", "node").alias("label")))
     return (sketches.join(named, "key", "left")
