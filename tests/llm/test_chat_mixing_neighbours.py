@@ -59,3 +59,16 @@ def test_neighbours_reach_the_true_ones(spark):
         assert all(abs(r["score"] - usable[q] @ usable[r["vec_id"]]) < 1e-9 for r in own)
     assert hits >= 0.9 * 150
     assert {r["query_id"] for r in found} == set(range(0, 600, 20))
+
+
+def test_few_vectors_and_copies_still_fill_the_list(spark):
+    drawn = np.random.default_rng(4).standard_normal((310, 16))
+    drawn /= np.linalg.norm(drawn, axis=1)[:, None]
+    drawn[1:15] = drawn[0]
+    # ten vectors have a length of their own
+    rows = [(i, [float(x) for x in (v if i < 300 else v[:8])]) for i, v in enumerate(drawn)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, F.col("vec_id").isin(0, 300), k=20).collect()
+    copied, rare = ({r["vec_id"] for r in found if r["query_id"] == q} for q in (0, 300))
+    assert len(copied) == 20 and copied > set(range(1, 15))
+    assert rare == set(range(301, 310))

@@ -4,7 +4,7 @@ Vectors are dealt into blocks. In each block every tree hashes the vectors to lo
 strings (the signs of random projections) and keeps them as one sorted array. A query goes
 down to the longest prefix that it shares with entries of each tree, and then comes up in
 all trees at once, one bit at a time, until the ranges of equal prefixes together hold enough
-candidates. Candidates are scored exactly, and the best of all blocks are merged.
+candidates and one of them alone holds as many others as are asked for. Candidates are scored exactly, and the best of all blocks are merged.
 
 Inner products favour long vectors, so hashing adds one component that brings all vectors of
 a block to equal length; for queries it is zero, which leaves the order of products as it is.
@@ -35,8 +35,10 @@ def _hashes(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return (bits @ (1 << np.arange(BITS - 1, -1, -1))).T
 
 
-def candidates(index: np.ndarray, queries: np.ndarray, reach: float = REACH) -> np.ndarray:
-    """Which index rows each query considers (queries x rows)."""
+def candidates(index: np.ndarray, queries: np.ndarray, least: np.ndarray, reach: float = REACH) -> np.ndarray:
+    """Which index rows each query considers (queries x rows): at least ``least`` of them for
+    each query, or all if there are fewer."""
+    least = np.minimum(least, len(index))
     lengths = np.linalg.norm(index, axis=1)
     rest = np.sqrt(np.maximum(lengths.max() ** 2 - lengths**2, 0))
     planes = np.random.default_rng(11).standard_normal((index.shape[1] + 1, TREES * BITS))
@@ -51,7 +53,9 @@ def candidates(index: np.ndarray, queries: np.ndarray, reach: float = REACH) ->
         for t in range(TREES):
             low[t, climbing] = np.searchsorted(held[t], first[t], "left")
             high[t, climbing] = np.searchsorted(held[t], first[t] + (1 << up), "left")
-        climbing &= (high - low).sum(0) < reach * len(index)
+        # trees hold the same rows, so only the rows within one tree are sure to be distinct
+        ranges = high - low
+        climbing &= (ranges.sum(0) < reach * len(index)) | (ranges.max(0) < least)
         if not climbing.any():
             break
     chosen = np.zeros((len(queries), len(index)), bool)
@@ -66,8 +70,8 @@ def best_in_block(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.Data
     index = index.sort_values("id")
     rows, asked = np.stack(index["v"]).astype(float), np.stack(queries["v"]).astype(float)
     ids, out = index["id"].to_numpy(), []
-    rough = np.where(candidates(rows, asked), asked @ rows.T, -np.inf)
-    rough[queries["id"].to_numpy()[:, None] == ids] = -np.inf
+    itself = queries["id"].to_numpy()[:, None] == ids
+    rough = np.where(candidates(rows, asked, k + itself.sum(1)) & ~itself, asked @ rows.T, -np.inf)
     least = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
     for q, (own, vector) in enumerate(zip(queries["id"], asked, strict=True)):
         # rounding may part equal products, so all within a hair of the last are scored again
