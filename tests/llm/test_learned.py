@@ -40,6 +40,23 @@ def test_language_of_odd_texts(spark):
     assert [r[0] for r in df.orderBy("doc_id").select(guess["lang"]).collect()] == ["und", "und", "und", "en"]
 
 
+def test_large_alphabets_are_told_apart():
+    # made-up languages of 400 letters each from one script, besides one with few letters
+    drawn = np.random.default_rng(6)
+    words = {k: ["".join(chr(at + c) for c in drawn.integers(0, 400, 3)) for _ in range(300)] for k, at in (("b", 0x4E00), ("c", 0x5200))}
+    parser = language_id.CrossParser({"a": "plain words", **{k: " ".join(w) for k, w in words.items()}})
+    texts = [" ".join(drawn.choice(words[k], 20)) for k in "bcbc"]
+    assert parser.predict([*texts, "\u03b1\u03b2\u03b3"])[0] == ["b", "c", "b", "c", "und"]
+    text, sample = "".join(words["b"][:9]) + "".join(words["b"][3:7]), "".join(words["b"])
+    phrases, at = 0, 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at : end + 1] in sample:
+            end += 1
+        phrases, at = phrases + 1, end
+    assert language_id.CrossParser({"b": sample}).phrases([text])[0][0, 0] == phrases
+
+
 def test_toxicity_on_held_out_documents(spark, root):
     labels = spark.read.parquet(f"{root}/labels.parquet")
     rows = queries.document_toxicity(spark, root).filter("held_out").join(labels, "doc_id").collect()

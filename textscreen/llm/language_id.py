@@ -10,13 +10,16 @@ of texts is parsed in step: all texts advance by one symbol at a time through th
 transition tables, so the work per symbol is a table lookup. Long texts are cut into strips
 of equal length, which adds at most one phrase per strip, the same for every language.
 
-Null texts, empty texts and texts without a letter get ``und`` and a score of 0.
+Each automaton has all letters of its sample. Those of large scripts would make the tables
+wide, so transitions by a language's rarer letters are looked up in a sorted list instead.
+
+Null texts, empty texts and texts without a letter that some sample holds get ``und`` and a
+score of 0.
 """
 
 from __future__ import annotations
 
 import functools
-from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
@@ -29,6 +32,8 @@ from textscreen.llm.arrow import over_texts
 UNDETERMINED = "und"
 #: Symbols per strip, and symbols parsed at once by a task.
 STRIP, BATCH = 256, 8_000_000
+#: Columns of a transition table; a language's further letters are kept in a sorted list.
+COLUMNS = 128
 _RESTART = 1 << 30  # set in a transition that ends a phrase
 
 
@@ -51,12 +56,8 @@ def reduce_text(text: str) -> np.ndarray:
     return points[keep]
 
 
-def suffix_transitions(symbols: list[int], width: int) -> np.ndarray:
-    """Transition table of the suffix automaton of a sequence of symbols below ``width``.
-
-    A transition that does not exist leads where the symbol leads from the start, with the
-    restart bit set: the phrase ends and the symbol opens the next one.
-    """
+def suffix_edges(symbols: list[int]) -> list[dict[int, int]]:
+    """Transitions of the suffix automaton of a sequence of symbols, by state."""
     edges: list[dict[int, int]] = [{}]
     link, longest, last = [-1], [0], 0
     for symbol in symbols:
@@ -81,43 +82,75 @@ def suffix_transitions(symbols: list[int], width: int) -> np.ndarray:
                     at = link[at]
                 link[onward] = link[new] = copy
         last = new
-    first = np.zeros(width, np.int32)
-    for symbol, state in edges[0].items():
-        first[symbol] = state
-    table = np.tile(first | _RESTART, (len(edges), 1))
-    for state, out in enumerate(edges):
-        for symbol, onward in out.items():
-            table[state, symbol] = onward
-    return table * np.int32(1)
+    return edges
+
+
+class Automaton:
+    """Transitions of a language's suffix automaton over symbols below ``alphabet``.
+
+    States are row offsets into the table, so that a step is one addition and one lookup. A
+    transition that does not exist leads where the symbol leads from the start, with the
+    restart bit set: the phrase ends and the symbol opens the next one.
+    """
+
+    def __init__(self, sample: np.ndarray, alphabet: int):
+        counts = np.bincount(sample, minlength=alphabet)
+        counts[:2] = 0
+        letters = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        # as for all languages, 0 stands between words and 1 for a letter that the sample lacks
+        self.column = np.ones(alphabet, np.int32)
+        self.column[0] = 0
+        self.column[letters] = np.arange(len(letters)) + 2
+        self.letters = len(letters) + 2
+        self.width = width = min(self.letters, COLUMNS)
+        edges = suffix_edges(self.column[sample].tolist())
+        self.first = np.full(self.letters, _RESTART, np.int32)
+        for symbol, onward in edges[0].items():
+            self.first[symbol] += onward * width
+        table = np.tile(self.first[:width], (len(edges), 1))
+        further = []
+        for state, out in enumerate(edges):
+            for symbol, onward in out.items():
+                if symbol < width:
+                    table[state, symbol] = onward * width
+                else:
+                    further.append((state * width * self.letters + symbol, onward * width))
+        self.table = table.ravel()
+        self.keys, self.onward = np.array(sorted(further), np.int64).reshape(-1, 2).T.copy()
+
+    def step(self, state: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """The next states, with the restart bit where a phrase ends."""
+        if not len(self.keys):
+            return self.table[state + column]
+        onward = self.table[state + np.minimum(column, self.width - 1)]
+        rare = np.flatnonzero(column >= self.width)
+        keys = state[rare].astype(np.int64) * self.letters + column[rare]
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        onward[rare] = np.where(self.keys[at] == keys, self.onward[at], self.first[column[rare]])
+        return onward
 
 
 class CrossParser:
-    """Suffix automata of all languages over one alphabet."""
+    """Suffix automata of all languages, each over the letters of its own sample."""
 
-    def __init__(self, samples: dict[str, str], alphabet: int = 96):
+    def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        reduced = {k: reduce_text(samples[k]) for k in self.languages}
-        common = Counter(p for r in reduced.values() for p in r.tolist() if p).most_common(alphabet - 2)
-        self.width = len(common) + 2
-        # 0: between words; 1: a letter outside the alphabet, which no sample holds
-        self.symbol = np.where(_letters(), 1, 0).astype(np.uint8)
-        for i, (point, _) in enumerate(common):
-            self.symbol[point] = i + 2
-        self.tables = []
-        for k in self.languages:
-            symbols = self.symbol[reduced[k]]
-            table = suffix_transitions(symbols[symbols != 1].tolist(), self.width)
-            # states as row offsets, so that a step is one addition and one lookup
-            self.tables.append(np.where(table >= _RESTART, (table - _RESTART) * self.width + _RESTART,
-                                        table * self.width).astype(np.int32).ravel())
-
-    def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases of each text by language (texts x languages), and each text's symbols."""
+        reduced = [reduce_text(samples[k]) for k in self.languages]
+        known = np.unique(np.concatenate(reduced))
+        known = known[known != 0]
+        # 0: between words; 1: a letter that no sample holds
+        self.symbol = _letters().astype(np.min_scalar_type(len(known) + 2))
+        self.symbol[known] = np.arange(len(known)) + 2
+        self.automata = [Automaton(self.symbol[r], len(known) + 2) for r in reduced]
+
+    def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Phrases of each text by language (texts x languages), each text's symbols, and
+        whether some sample holds a letter of it."""
         coded = [self.symbol[reduce_text(t)] for t in texts]
         sizes = np.array([len(c) for c in coded], np.int64)
         strips = -(-sizes // STRIP)
         owner = np.repeat(np.arange(len(texts)), strips)
-        grid = np.zeros((len(owner), STRIP), np.uint8)
+        grid = np.zeros((len(owner), STRIP), self.symbol.dtype)
         flat, at = grid.ravel(), 0
         for c, n in zip(coded, strips, strict=True):
             flat[at : at + len(c)] = c
@@ -129,16 +162,16 @@ class CrossParser:
         steps = np.ascontiguousarray(grid[order].T)
         live = np.searchsorted(-length[order], -np.arange(STRIP), side="left")
         found = np.zeros((len(texts), len(self.languages)))
-        for i, table in enumerate(self.tables):
+        for i, automaton in enumerate(self.automata):
             state, count = np.zeros(len(owner), np.int32), np.ones(len(owner), np.int32)
             for step in range(STRIP):
                 if not (n := live[step]):
                     break
-                onward = table[state[:n] + steps[step, :n]]
+                onward = automaton.step(state[:n], automaton.column[steps[step, :n]])
                 count[:n] += onward >> 30
                 state[:n] = onward & (_RESTART - 1)
             found[:, i] = np.bincount(owner[order], count, len(texts))
-        return found, sizes
+        return found, sizes, np.array([(c > 1).any() for c in coded], bool)
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Language and score (how far the runner-up is behind, from 0 to 1) of each text."""
@@ -148,14 +181,13 @@ class CrossParser:
             size += len(text)
             if size < BATCH and i + 1 < len(texts):
                 continue
-            phrases, symbols = self.phrases(batch)
+            phrases, symbols, known = self.phrases(batch)
             best = phrases.argmin(1)
             least = phrases[np.arange(len(batch)), best]
             phrases[np.arange(len(batch)), best] = np.inf
             second = phrases.min(1) if phrases.shape[1] > 1 else least + symbols
-            lettered = np.array([any(map(str.isalpha, t)) for t in batch])
-            names += [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered, strict=True)]
-            scores += np.where(lettered, 1 - least / np.maximum(second, 1), 0).tolist()
+            names += [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, known, strict=True)]
+            scores += np.where(known, 1 - least / np.maximum(second, 1), 0).tolist()
             batch, size = [], 0
         return names, scores
 
