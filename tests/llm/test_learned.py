@@ -57,6 +57,15 @@ def test_large_alphabets_are_told_apart():
     assert language_id.CrossParser({"b": sample}).phrases([text])[0][0, 0] == phrases
 
 
+def test_samples_reach_their_length_with_distinct_texts(spark):
+    # made-up texts: many short ones, and as many copies of one
+    rows = [(i, "x", f"short text number {i} of many") for i in range(900)] + [(i, "x", "the same again") for i in range(900, 1800)]
+    rows += [(1800, "y", "all there is"), (1801, None, "no language"), (1802, "y", None)]
+    samples = language_id.learn_samples(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert len(samples["x"]) == 12_000 and samples["x"].count("the same again") <= 1
+    assert samples["y"] == "all there is" and set(samples) == {"x", "y"}
+
+
 def test_toxicity_on_held_out_documents(spark, root):
     labels = spark.read.parquet(f"{root}/labels.parquet")
     rows = queries.document_toxicity(spark, root).filter("held_out").join(labels, "doc_id").collect()

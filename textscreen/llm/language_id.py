@@ -34,6 +34,8 @@ UNDETERMINED = "und"
 STRIP, BATCH = 256, 8_000_000
 #: Columns of a transition table; a language's further letters are kept in a sorted list.
 COLUMNS = 128
+#: Parts that texts are dealt into by their hash when samples are drawn.
+PARTS = 1 << 30
 _RESTART = 1 << 30  # set in a transition that ends a phrase
 
 
@@ -193,16 +195,26 @@ class CrossParser:
 
 
 def learn_samples(docs: DataFrame, sample_chars: int = 12_000, text_chars: int = 2_000) -> dict[str, str]:
-    """Labelled text per language: pieces of up to ``text_chars`` characters from texts in
-    pseudo-random order, until each language has ``sample_chars``. Rows without a text or a
-    language are passed over."""
-    rows = docs.filter(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select("lang", "doc_id", "text")
-    languages = [r[0] for r in rows.select("lang").distinct().collect()]
+    """Labelled text per language: distinct pieces of up to ``text_chars`` characters from
+    texts in pseudo-random order, until each language has ``sample_chars`` or no more text.
+    Rows without a text or a language are passed over."""
+    piece = F.substring("text", 1, text_chars)
+    rows = (docs.filter(piece.rlike(r"\p{L}") & F.col("lang").isNotNull())
+            .select("lang", piece.alias("piece"), F.xxhash64(piece).alias("hash")).withColumn("part", F.pmod("hash", F.lit(PARTS))))
+    lengths = rows.groupBy("lang", "hash").agg(F.max(F.length("piece")).alias("n")).groupBy("lang").agg(F.sum("n")).collect()
+    # parts that should hold three times the text needed; where they hold too little, more are read
+    parts = {lang: min(PARTS, 3 * sample_chars * PARTS // n + 1) for lang, n in lengths}
     samples = {}
-    for lang in languages:
-        picked = (rows.filter(F.col("lang") == lang).orderBy(F.xxhash64("doc_id"), "text")
-                  .limit(4 * sample_chars // text_chars).select(F.substring("text", 1, text_chars)).collect())
-        samples[lang] = "\n".join(r[0] for r in picked)[:sample_chars]
+    while parts:
+        bound = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])[F.col("lang")]
+        picked = rows.filter(F.col("part") < bound).groupBy("lang", "part", "hash").agg(F.min("piece").alias("piece")).collect()
+        for lang, read in list(parts.items()):
+            sample = "\n".join(r["piece"] for r in sorted(picked, key=lambda r: (r["part"], r["hash"])) if r["lang"] == lang)
+            if len(sample) >= sample_chars or read == PARTS:
+                samples[lang] = sample[:sample_chars]
+                del parts[lang]
+            else:
+                parts[lang] = min(PARTS, 4 * read)
     return samples
 
 
