@@ -35,7 +35,7 @@ _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 PROPOSALS = {
     "email": r"(?i)[a-z0-9._-]{1,64} ?(?:\(at\)|\[at\]| at ) ?[a-z0-9-]{1,63}(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[a-z0-9-]{2,63}){1,4}",
     "number": r"(?<![0-9A-Za-z.,+-])\(?[0-9]{2,5}\)?(?:[ ./-]{0,2}[0-9]{2,5}){2,6}(?![0-9A-Za-z])",
-    "secret": r"(?i)(?:token|secret|password|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[a-z0-9+/_-]{12,200}",
+    "secret": r"(?i)(?:token|secret|password|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[a-z0-9+/_-]{12,}+(?:\.[a-z0-9+/_-]++)*+={0,2}",
 }
 #: Characters before a proposal that count as its context.
 CONTEXT = 24
@@ -133,7 +133,8 @@ def examples(spark: SparkSession, n: int = 6000) -> DataFrame:
                 "the 000-000-0000 line", "my ssn is 000-00-0000", "card 0000 0000 0000 0000", "visa 0000-0000-0000-0000",
                 "paid with 0000000000000000 today", "and 0000000000000000 then", "write to anna.b00 (at) mail0 (dot) example", "mail joe[at]host00.example",
                 "reach me: lee00 at host0 dot example", 'token = "########################################"', "password: ##############",
-                "api_key=########################", "secret = ################"]
+                "api_key=########################", "secret = ################",
+                "token: ####################.########################.################"]
     other = ["on 2000-00-00 we met", "since 00/00/2000 it holds", "version 00.00.00 is out", "build 0000.00.00", "order 00000000 shipped",
              "isbn 978-00-0000-000-0", "total 00 000 000 units", "page 00-00-00", "the 00 00 00 series", "look at host0.example now", "we met at noon.then left",
              "at 00.00.0000 it was", "id 0000000 and 000000000", "from 000000 to 000000", "stamp 0000000000000 ms", "in 00 000 000 cases", "sold 000 000 000 of them",
