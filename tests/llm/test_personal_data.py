@@ -12,7 +12,8 @@ from textscreen.llm import personal_data as pii
 TEXTS = [None, "", "é a.b@c.example_d@e.test x@y", "at 1.2.3.4 or 300.1.1.1 or 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 and 4111-1111-1111-1112",
          "+1 (555) 555-0100, +12, + 1", "9" * 5000, "a" * 50_000, "a@b.c " * 500, "call me on (555) 555-0100 today", "on 2024-05-06 we met",
          'token = "0123456789abcdef0123456789abcdef01234567"', "🙂 write@me.example 🙂",
-         "api_key=" + "0a1b2c3d4e5f" * 30 + " end", "token = " + ".".join(["eyJhbGciOiJub25lIn0", "eyJzdWIiOiJhbm4ifQ" * 20, "c2lnbmF0dXJl"]) + ". Then"]
+         "api_key=" + "0a1b2c3d4e5f" * 30 + " end", "token = " + ".".join(["eyJhbGciOiJub25lIn0", "eyJzdWIiOiJhbm4ifQ" * 20, "c2lnbmF0dXJl"]) + ". Then",
+         "192.168.10.25 555 123 4567", "2024-05-06 555 123 4567", "token=ab4111111111111111cdefgh"]
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
@@ -52,6 +53,12 @@ def test_secrets_are_covered_to_their_end(found):
         assert ("secret", 0, len(TEXTS[i]) - len(rest)) in [tuple(s) for s in found[i]["spans"]]
 
 
+def test_numbers_beside_other_matches_are_found(found):
+    assert ("number", 14, 26) in [tuple(s) for s in found[15]["spans"]]
+    assert ("number", 11, 23) in [tuple(s) for s in found[16]["spans"]]
+    assert ("secret", 0, 30) in [tuple(s) for s in found[17]["spans"]]
+
+
 def test_redaction(spark):
     df = spark.createDataFrame([("mail a@b.example now", [("email", 5, 16)]), ("none", []), ("abcdef", [("x", 1, 4), ("y", 2, 5)])],
                                "text string, spans array<struct<kind:string,start:int,end:int>>")

@@ -4,7 +4,8 @@ Four kinds have exact rules: ``email``, ``ip`` (parts up to 255), ``card`` (13 t
 that pass the Luhn check) and ``phone`` (international form). Their matches always count.
 
 Much personal data does not keep to those forms. Generous patterns propose further spans,
-which may overlap: disguised addresses, numbers in groups, assigned secrets. Gradient-boosted
+which may overlap: disguised addresses, numbers in groups, single numbers among others, assigned
+secrets. Addresses and numbers are looked for between the matches of the fixed formats. Gradient-boosted
 trees judge each proposal by its format and by the words before it, and a threshold set on
 examples that the trees have not seen keeps those that are right often enough. The trees are
 trained on examples that ``examples`` writes out: personal data and its look-alikes (dates,
@@ -37,6 +38,11 @@ PROPOSALS = {
     "number": r"(?<![0-9A-Za-z.,+-])\(?[0-9]{2,5}\)?(?:[ ./-]{0,2}[0-9]{2,5}){2,6}(?![0-9A-Za-z])",
     "secret": r"(?i)(?:token|secret|password|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[a-z0-9+/_-]{12,}+(?:\.[a-z0-9+/_-]++)*+={0,2}",
 }
+#: Phone, identity and card numbers that a wider number span may hold together with others.
+SINGLE = (r"(?<![0-9A-Za-z+]|[0-9][,./-])(?:\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?:[ -]?[0-9]{4}){3})"
+          r"(?![0-9A-Za-z]|[,./-][0-9])")
+#: Stands for text that is already found; no proposal holds it.
+FOUND = "\x00"
 #: Characters before a proposal that count as its context.
 CONTEXT = 24
 FEATURES = ["is_email", "is_number", "is_secret", "digits", "letters", "length", "groups", "brackets", "spelled_at",
@@ -95,14 +101,32 @@ def fixed_spans(text: Column) -> Column:
     return F.concat(*[_valid_spans(text, kind) for kind in PATTERNS])
 
 
-def _proposed(text: Column, kind: str) -> Column:
-    return F.transform(located(text, PROPOSALS[kind]), lambda s: F.struct(
+def without(text: Column, spans: Column) -> Column:
+    """The text with ``FOUND`` for each character of the spans."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(done: Column, s: Column) -> Column:
+        start, end = F.greatest(done["at"], s["start"]), F.greatest(done["at"], s["end"])
+        added = F.array(F.substring(text, done["at"] + 1, start - done["at"]), F.repeat(F.lit(FOUND), end - start))
+        return F.struct(end.alias("at"), F.concat(done["parts"], added).alias("parts"))
+    return F.when(F.size(spans) > 0, F.aggregate(
+        ordered, begin, step, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))).otherwise(text)
+
+
+def _proposed(text: Column, kind: str, pattern: str) -> Column:
+    return F.transform(located(text, pattern), lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["hit"].alias("hit"), s["before"].alias("before")))
 
 
-def proposals(text: Column) -> Column:
-    """``array<struct<kind, start, end, hit, before>>``: spans that might be personal data."""
-    return F.concat(*[_proposed(text, kind) for kind in PROPOSALS])
+def proposals(text: Column, rest: Column) -> Column:
+    """``array<struct<kind, start, end, hit, before>>``: spans that might be personal data.
+
+    ``rest`` is the text without what the fixed formats found. Secrets are looked for in the
+    whole text, since part of one may have a fixed format.
+    """
+    return F.concat(_proposed(rest, "email", PROPOSALS["email"]), _proposed(rest, "number", PROPOSALS["number"]),
+                    _proposed(rest, "number", SINGLE), _proposed(text, "secret", PROPOSALS["secret"]))
 
 
 def with_features(spans: DataFrame) -> DataFrame:
@@ -165,7 +189,7 @@ class SpanModel:
 
 def train(spark: SparkSession, precision: float = 0.98) -> SpanModel:
     """Fit the trees, then set the lowest threshold that reaches the precision on unseen examples."""
-    spans = (examples(spark).select("id", "label", F.explode(proposals(F.col("text"))).alias("s"))
+    spans = (examples(spark).select("id", "label", F.explode(proposals(F.col("text"), F.col("text"))).alias("s"))
              .select("id", "label", "s.*").coalesce(1).persist())
     unseen = F.pmod(F.xxhash64("id"), F.lit(4)) == 0
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(spans.filter(~unseen)))
@@ -184,20 +208,19 @@ def train(spark: SparkSession, precision: float = 0.98) -> SpanModel:
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``doc_id, fixed, spans`` for every row: spans of the fixed formats, and all spans.
 
-    Both are arrays of ``kind, start, end``. Accepted proposals that touch a fixed span add
-    nothing to it and are left out.
+    Both are arrays of ``kind, start, end``. Accepted spans may overlap: a number can stand
+    alone and within a wider span, and a secret can hold a match of a fixed format.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", fixed_spans(text).alias("fixed"),
-                       proposals(text).alias("proposed"))
-    free = F.filter("proposed", lambda p: ~F.exists("fixed", lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"])))
-    rows = rows.select("row", "doc_id", "fixed", free.alias("proposed"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"), fixed_spans(text).alias("fixed"))
+    rows = rows.select("*", without(F.col("text"), F.col("fixed")).alias("rest"))
+    rows = rows.select("row", "doc_id", "fixed", proposals(F.col("text"), F.col("rest")).alias("proposed"))
     # a row without proposals gets one of no kind, so that it stays
     single = rows.select("row", "doc_id", "fixed", F.explode_outer("proposed").alias("p")).select("row", "doc_id", "fixed", "p.*")
     judged = model.scored(single.fillna("", ["kind", "hit", "before"]).fillna(0, ["start", "end"]))
     taken = F.when((F.col("kind") != "") & (F.col("p") >= model.threshold), F.struct("kind", "start", "end"))
     return (judged.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("fixed").alias("fixed"),
-                                      F.sort_array(F.collect_list(taken)).alias("more"))
+                                      F.sort_array(F.collect_set(taken)).alias("more"))
             .select("doc_id", "fixed", F.concat("fixed", "more").alias("spans")))
 
 
