@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscreen.llm import bpe, language_id, mixing, near_duplicates, neighbours, personal_data, quality_rules, token_counts, toxicity
+from textscreen.llm import bpe, decontamination, language_id, mixing, near_duplicates, neighbours, personal_data, quality_rules, token_counts, toxicity, whitening
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -84,6 +84,25 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
 
 
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages in every document: words inside them and the items that they come from."""
+    items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+    found = decontamination.find_passages(documents(spark, root), items, "doc_id")
+    names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("hits").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four components of most variance, scaled to unit variance."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    found = whitening.whiten(vectors, "vec_id", "embedding", k=4)
+    each = found.select("*", F.posexplode("whitened").alias("place", "value"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                       F.get("explained", F.col("place")).alias("explained"), "identity_error")
+
+
 #: Target weights of the mixture, relative among siblings; others weigh 1.
 MIXTURE = {("long",): 3.0, ("short",): 2.0, **{(d, "en"): 2.0 for d in ("long", "short")}}
 
