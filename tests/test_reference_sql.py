@@ -11,7 +11,8 @@ from textscreen.plans.reference_sql import reference_sql
 
 REFERENCE = reference_sql()
 # Jobs whose reference states only part of the result: compare these columns.
-PARTIAL = {"bloom_false_positive_audit_exact": ("bloom_false_positive_audit", ["distinct_keys", "true_hits"])}
+PARTIAL = {"bloom_false_positive_audit_exact": ("bloom_false_positive_audit", ["distinct_keys", "true_hits"]),
+           "moderate_live_chat_verdicts": ("moderate_live_chat", ["record_id", "user_id", "username", "text", "status", "learned"])}
 # Jobs whose result is approximate by design are checked separately.
 APPROXIMATE = {"approx_hourly_users"}
 SCALES = ["sf0.01", "sf0.001", "odd"]

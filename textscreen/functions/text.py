@@ -7,7 +7,10 @@ least two characters that are not English stop words.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +41,33 @@ def message_key(c: Column | str) -> Column:
     return F.trim(replaced)
 
 
+#: Digits written for letters, and these letters.
+LOOK_ALIKE = ("013457", "oieast")
+
+
+@cache
+def _unseen() -> str:
+    """The characters of categories Mn and Cf as ranges for a pattern."""
+    points = [p for p in range(sys.maxunicode + 1) if unicodedata.category(chr(p)) in ("Mn", "Cf")]
+    starts = [p for p, before in zip(points, [-1, *points]) if p != before + 1]
+    ends = [p for p, after in zip(points, [*points[1:], -1]) if p != after - 1]
+    return "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in zip(starts, ends))
+
+
+def undisguised(c: Column | str) -> Column:
+    """The plain text behind look-alikes: compatibility forms decomposed (NFKD), accents and
+    invisible characters (categories Mn and Cf) removed, digits read as letters, lowercased.
+
+    ICU, which Spark brings along, decomposes; no Python runs.
+    """
+    text = _col(c)
+    # the class is spelled out, because Java versions differ in the characters that they know
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.coalesce(text, F.lit("")), F.lit(True))
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    visible = F.when(ascii_only, text).when(text.isNotNull(), F.regexp_replace(decomposed, f"[{_unseen()}]+", ""))
+    return unicode_lower(F.translate(visible, *LOOK_ALIKE))
+
+
 def english_stop_words(extra: Iterable[str] = DEFAULT_EXTRA_STOP_WORDS) -> list[str]:
     """Default English stop words plus ``extra``, lowercased and de-duplicated in order."""
     seen: dict[str, None] = {}

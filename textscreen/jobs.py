@@ -35,6 +35,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "entry_hit_counts": screening.entry_hits,
     "entry_similarity_hits": screening.entry_similarity,
     "admin_entry_effectiveness": screening.admin_effectiveness,
+    "disguised_messages": screening.disguised_messages,
+    "channel_block_rates": screening.channel_block_rates,
     # dashboard and feed
     "comment_view": reports.comment_view,
     "validate_log": reports.validate_log,
@@ -63,6 +65,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "blocklist_as_of": analytics.blocklist_as_of,
     "author_repeat_offenders": analytics.author_repeat_offenders,
     "name_switching_authors": analytics.name_switching_authors,
+    "author_sessions": analytics.author_sessions,
     "blocklist_entry_overlap": screening.entry_overlap,
     "stale_blocklist_entries": screening.stale_entries,
     # table maintenance and backfills
@@ -79,7 +82,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rescreen_log": maintenance.rescreen_log,
     "verdict_confusion": maintenance.verdict_confusion,
     "moderator_agreement": maintenance.moderator_agreement,
+    "conform_log": maintenance.conform_log,
+    "backfill_verdicts": maintenance.backfill_verdicts,
     "near_duplicate_clusters": clusters.near_duplicate_clusters,
+    "spam_wave_timeline": clusters.spam_wave_timeline,
     "toxicity_classifier": classifier.toxicity_classifier,
     # streaming jobs, run once over everything available
     "normalize_stream": streams.normalize_stream,
@@ -87,7 +93,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "screen_similar_stream": streams.screen_similar_stream,
     "screen_as_of_arrival_stream": streams.screen_as_of_arrival_stream,
     "screen_hybrid_stream": streams.screen_hybrid_stream,
+    "moderate_live_chat": streams.moderate_live_chat,
     "stream_minute_counts": streams.stream_minute_counts,
+    "apply_actions_stream": streams.apply_actions_stream,
+    "trailing_hour_stream": streams.trailing_hour_stream,
     "live_dashboard_stream": streams.live_dashboard_stream,
 }
 

@@ -1,4 +1,4 @@
-"""Enforcing declared models on stored dimension tables (blocklist, accounts)."""
+"""Enforcing declared models on stored tables (blocklist, accounts, moderation log)."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ _TRIM = rf"^{_WS}+|{_WS}+$"
 
 SOURCES = ("system", "admin")
 ROLES = ("user", "admin")
+STATUSES = ("Blocked", "Allowed")
+YEARS_1_TO_9999 = (-62_135_596_800_000, 253_402_300_799_999)  # in epoch milliseconds
 
 
 def trim_white_space(c: Column) -> Column:
@@ -53,3 +55,22 @@ def conform_accounts(accounts: DataFrame) -> DataFrame:
     return (staged.join(first, "email")
             .filter(F.col("admin_id") == F.col("_w.admin_id"))
             .select("admin_id", "user_name", "email", "role"))
+
+
+def conform_log(log: DataFrame) -> DataFrame:
+    """Log rows with what can be repaired repaired, and ``problem``: the first column that still
+    breaks the model, null if none does.
+
+    Statuses get one spelling, and creation time, update time and epoch milliseconds fill each
+    other in. Conforming the result again changes nothing.
+    """
+    word = F.lower(trim_white_space(F.col("status")))
+    status = F.coalesce(*[F.when(word == s.lower(), s) for s in STATUSES], F.col("status"))
+    from_epoch = F.when(F.col("timestamp").between(*YEARS_1_TO_9999), F.timestamp_millis("timestamp"))
+    dated = log.withColumns({"status": status, "created_at": F.coalesce("created_at", from_epoch)})
+    filled = dated.withColumns({"updated_at": F.coalesce("updated_at", "created_at"),
+                                "timestamp": F.coalesce("timestamp", F.unix_millis("created_at"))})
+    broken = [F.when(F.coalesce(F.length(c), F.lit(0)) == 0, c) for c in ("user_id", "username", "text")]
+    broken += [F.when(~F.coalesce(F.col("status").isin(*STATUSES), F.lit(False)), "status"),
+               F.when(F.col("created_at").isNull(), "created_at")]
+    return filled.withColumn("problem", F.coalesce(*broken))

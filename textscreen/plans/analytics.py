@@ -7,7 +7,7 @@ partial aggregation before every shuffle.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from textscreen.functions.metrics import half_up_percentage, utc_day, utc_hour,
 from textscreen.functions.text import message_key
 from textscreen.operators.actions import ACTION_KINDS, actions_are_small, distinct_actions, valid_actions
 from textscreen.operators.ranking import global_rank, top_k
+from textscreen.operators.sessions import sessions
 from textscreen.operators.sizing import broadcast_when
 from textscreen.plans.common import accounts, blocklist, comment_log, mod_actions
 from textscreen.plans.reports import attribute, is_blocked
@@ -24,6 +25,7 @@ DEFAULT_BLOCKLIST_AS_OF = "2025-03-15 00:00:00"
 APPROX_RELATIVE_ERROR = 0.01
 MIN_REPEAT_AUTHORS = 5
 TOP_BLOCKED_USERS = 20
+SESSION_GAP = timedelta(minutes=30)
 
 
 def hourly_block_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -197,3 +199,10 @@ def name_switching_authors(spark: SparkSession, root: str, min_names: int = 2) -
     return (per_hour.withColumn("name_count", F.size("names").cast("long"))
             .filter(F.col("name_count") >= min_names)
             .select("user_id", "hour_start", "names", "name_count", "messages"))
+
+
+def author_sessions(spark: SparkSession, root: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each author's chat in sessions separated by silence, with what was blocked and how much
+    they went on to write after the first block."""
+    found = sessions(comment_log(spark, root), "user_id", "created_at", is_blocked(), gap)
+    return found.withColumnsRenamed({"marked": "blocked_count", "after_mark": "after_block"})

@@ -20,6 +20,7 @@ from textscreen.operators.actions import (
     valid_actions,
 )
 from textscreen.operators.conform import classify_blocklist, conform_accounts as conform_accounts_of
+from textscreen.operators.conform import conform_log as conform_log_of
 from textscreen.operators.conform import conformed_entry_text
 from textscreen.operators.ranking import global_rank
 from textscreen.operators.sizing import broadcast_when
@@ -30,6 +31,7 @@ from textscreen.plans.common import (
     mod_actions,
     screen_texts,
 )
+from textscreen.session import materialize
 
 LOG_COLUMNS = ["comment_id", "user_id", "username", "text", "status", "created_at", "updated_at", "timestamp"]
 BLOCKLIST_COLUMNS = ["entry_id", "text", "source", "admin_id", "created_at", "updated_at"]
@@ -225,3 +227,53 @@ def moderator_agreement(spark: SparkSession, root: str) -> DataFrame:
     return per_admin.join(names, "admin_id", "left").select(
         "admin_id", "user_name", "actions", "agree", (F.col("actions") - F.col("agree")).alias("disagree"),
         half_up_percentage("agree", "actions").alias("agreement_percentage"))
+
+
+def conform_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every log row repaired as far as its model allows, with the first ``problem`` that is left."""
+    return conform_log_of(comment_log(spark, root)).select(*LOG_COLUMNS, "problem")
+
+
+def write_conformed_log(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Write rows without a problem as the next log version, the others to a quarantine table."""
+    out = {"comment_log": f"{target}/comment_log.parquet", "quarantine": f"{target}/comment_log_quarantine.parquet"}
+    rows = conform_log(spark, root)
+    rows.filter("problem IS NULL").drop("problem").write.mode("errorifexists").parquet(out["comment_log"])
+    rows.filter("problem IS NOT NULL").write.mode("errorifexists").parquet(out["quarantine"])
+    return out
+
+
+def backfilled(log: DataFrame, actions: DataFrame, learned: DataFrame) -> DataFrame:
+    """The log in line with moderation: their latest decision on a comment stands, all other
+    rows are screened by the ``learned`` blocklist. ``decided_by`` says which it was."""
+    small = actions_are_small(actions)
+    decided = decisions(valid_actions(actions, log, small))
+    rows = log.join(broadcast_when(decided, small), "comment_id", "left").filter(~F.coalesce("deleted", F.lit(False)))
+    judged = rows.filter(F.col("last").isNotNull()).select(
+        *[c for c in LOG_COLUMNS if c not in ("status", "updated_at")],
+        F.when(F.col("last.kind") == "block", "Blocked").otherwise("Allowed").alias("status"),
+        F.col("last.acted_at").alias("updated_at"), F.lit("moderator").alias("decided_by"))
+    screened = screen_texts(rows.filter(F.col("last").isNull()).select(*LOG_COLUMNS), learned, hits_only=True)
+    found = F.when(F.col("exact_hit"), "exact").when(F.col("similar_hit"), "similar")
+    others = screened.withColumn("decided_by", found).withColumn("status", F.when(found.isNull(), "Allowed").otherwise("Blocked"))
+    columns = [*LOG_COLUMNS[:5], "decided_by", *LOG_COLUMNS[5:]]
+    return judged.select(columns).unionByName(others.select(columns))
+
+
+def backfill_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The whole log by moderators' decisions and the blocklist that they extended."""
+    log, actions = comment_log(spark, root), mod_actions(spark, root)
+    return backfilled(log, actions, materialize(learned_blocklist(blocklist(spark, root), log, actions), "learned-blocklist"))
+
+
+def write_backfill(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Write the learned blocklist and the log screened by it as new tables under ``target``.
+
+    All three tables are read as they are when the job starts.
+    """
+    log, actions, bl = comment_log(spark, root), mod_actions(spark, root), blocklist(spark, root)
+    out = {"comment_log": f"{target}/comment_log.parquet", "blocklist": f"{target}/blocklist.parquet"}
+    learned_blocklist(bl, log, actions).write.mode("errorifexists").parquet(out["blocklist"])
+    learned = spark.read.schema(bl.schema).parquet(out["blocklist"])
+    backfilled(log, actions, learned).write.mode("errorifexists").parquet(out["comment_log"])
+    return out

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscreen.functions.metrics import utc_instant
-from textscreen.functions.text import message_key, token_array
+from textscreen.functions.metrics import half_up_percentage, utc_instant
+from textscreen.functions.text import message_key, token_array, undisguised
 from textscreen.operators import bloom as bloom_ops
 from textscreen.operators import minhash as minhash_ops
 from textscreen.operators.exact import blocklist_keys as keys_of
@@ -21,7 +21,7 @@ from textscreen.operators.similar import (
 from textscreen.plans.common import accounts, blocklist, chat_records, messages, screen_texts, verdict
 from textscreen.operators.setsim import similar_set_pairs
 from textscreen.operators.sizing import WIDE_ROWS, broadcast_if_bounded
-from textscreen.sources.messages import encode_lines, encode_messages, publish, quarantine_records, read_messages
+from textscreen.sources.messages import decode_messages, encode_lines, encode_messages, publish, quarantine_records, read_messages
 
 NUM_FEATURES = 1 << 18
 
@@ -289,3 +289,29 @@ def stale_entries(spark: SparkSession, root: str, since: str = DEFAULT_STALE_SIN
                         F.coalesce("exact_hits", F.lit(0)).alias("exact_hits"),
                         F.coalesce("similar_hits", F.lit(0)).alias("similar_hits"), last.alias("last_hit"))
     return out.filter(F.col("last_hit").isNull() | (F.col("last_hit") < F.lit(utc_instant(since))))
+
+
+def disguised_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that both detectors allow, but would block if neither they nor the entries were
+    disguised by look-alike digits, accents, full-width letters or invisible characters."""
+    entries = blocklist(spark, root)
+    as_written = screen_texts(messages(spark, root, keep=("record_id",)), entries, hits_only=True)
+    allowed = as_written.filter(~F.col("exact_hit") & ~F.col("similar_hit") & F.col("text").isNotNull())
+    plain = allowed.select("record_id", "user_id", "text", undisguised("text").alias("plain"))
+    # scores below the threshold can't make a row, so only hits are looked for
+    found = screen_texts(plain, entries.withColumn("text", undisguised("text")), text_col="plain", hits_only=True)
+    return found.filter(F.col("exact_hit") | F.col("similar_hit")).select(
+        "record_id", "user_id", "text", F.col("processed_text").alias("plain_text"), "exact_hit", "best_similarity")
+
+
+def channel_block_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and block rates of both detectors for each chat channel; messages without a
+    channel are their own row."""
+    named = decode_messages(chat_records(spark, root), extra=("channel",))
+    screened = screen_texts(named, blocklist(spark, root), hits_only=True)
+    counts = screened.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("exact_hit").alias("exact_blocked"),
+        F.count_if("similar_hit").alias("similar_blocked"),
+        F.count_if(F.col("exact_hit") | F.col("similar_hit")).alias("blocked_count"))
+    rates = {"exact": "exact_blocked", "similar": "similar_blocked", "blocked": "blocked_count"}
+    return counts.select("*", *[half_up_percentage(c, "messages").alias(f"{name}_percentage") for name, c in rates.items()])

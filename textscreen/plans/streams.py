@@ -11,10 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscreen.plans.common import blocklist
+from textscreen.plans.common import accounts, blocklist, comment_log
 from textscreen.session import fresh_location
-from textscreen.sources.tables import table_path
-from textscreen.streaming import jobs
+from textscreen.sources.tables import read_table, table_path
+from textscreen.streaming import jobs, live_log, moderation, trailing_hour
 
 
 def _source(spark: SparkSession, root: str, cap: int | None = None) -> jobs.Source:
@@ -57,6 +57,14 @@ def screen_as_of_arrival_stream(spark: SparkSession, root: str) -> DataFrame:
     return _detector(spark, root, "screen_as_of_arrival_stream", jobs.screen_as_of_arrival_stream)
 
 
+def moderate_live_chat(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows of live moderation by the blocklist and what moderators had taught, as of each record's arrival."""
+    base = fresh_location(spark, "moderate_live_chat")
+    moderation.moderate_live_chat(spark, _source(spark, root), lambda name: read_table(spark, root, name),
+                                  moderation.Sink(f"{base}/out"), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
 def stream_minute_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute throughput of the record stream."""
     base = fresh_location(spark, "stream_minute_counts")
@@ -76,3 +84,19 @@ def live_dashboard_stream(spark: SparkSession, root: str) -> DataFrame:
     totals = spark.table(name).agg(F.coalesce(F.sum("total_count"), F.lit(0)).cast("long").alias("total_count"),
                                    F.coalesce(F.sum("blocked_count"), F.lit(0)).cast("long").alias("blocked_count"))
     return jobs.with_percentage(totals)
+
+
+def apply_actions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The log after all moderator actions have streamed in, with who blocked what and when."""
+    base = fresh_location(spark, "apply_actions_stream")
+    live_log.keep_log_current(spark, jobs.Source(path=table_path(root, "mod_actions")), comment_log(spark, root),
+                              lambda: accounts(spark, root), f"{base}/log", f"{base}/checkpoint")
+    return live_log.current_log(spark, f"{base}/log")
+
+
+def trailing_hour_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The last-hour numbers at every minute after the whole log has streamed in."""
+    base = fresh_location(spark, "trailing_hour_stream")
+    log = jobs.read_log_stream(spark, table_path(root, "comment_log"))
+    trailing_hour.count_minutes(log, f"{base}/minutes", f"{base}/checkpoint").awaitTermination()
+    return trailing_hour.trailing_hours(spark, f"{base}/minutes")

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from textscreen.schemas import MESSAGE_FIELDS, RAW_MESSAGE
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(list(RAW_MESSAGE.fields) + [T.StructField(_CORRUPT, T.StringType())])
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -39,11 +38,13 @@ def _one_json_object(text: Column, parsed: Column) -> Column:
     return F.coalesce(single & closed & is_object & parsed[_CORRUPT].isNull(), F.lit(False))
 
 
-def decode_payloads(df: DataFrame, value_col: str = "value", replace_invalid: bool = False) -> DataFrame:
+def decode_payloads(df: DataFrame, value_col: str = "value", replace_invalid: bool = False,
+                    extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``payload_state`` and the three message fields for each record.
 
     ``payload_state`` is ``empty`` (null or zero bytes), ``malformed`` (not UTF-8 or not one
     JSON object), ``no_fields`` (an object without any of the three fields) or ``ok``.
+    ``extra`` names further payload fields to read in the same way.
     With ``replace_invalid`` invalid UTF-8 bytes become U+FFFD instead of failing the record.
 
     The parse happens once per record: its outputs leave through a generator, which later
@@ -51,26 +52,28 @@ def decode_payloads(df: DataFrame, value_col: str = "value", replace_invalid: bo
     """
     raw = F.col(value_col).cast("string")
     text = F.make_valid_utf8(raw) if replace_invalid else raw
-    parsed = F.from_json(text, _PARSE_SCHEMA, _STRICT_JSON)
+    read = [*RAW_MESSAGE.fields, *(T.StructField(c, T.StringType()) for c in (*extra, _CORRUPT))]
+    parsed = F.from_json(text, T.StructType(read), _STRICT_JSON)
     empty = F.col(value_col).isNull() | (F.length(F.col(value_col)) == 0)
     valid_utf8 = F.lit(True) if replace_invalid else F.coalesce(F.is_valid_utf8(raw), F.lit(False))
     staged = df.withColumn("_parsed", parsed)
     wellformed = valid_utf8 & _one_json_object(text, F.col("_parsed"))
-    fields = [F.when(wellformed, F.col("_parsed")[c]) for c in MESSAGE_FIELDS]
-    any_field = F.coalesce(*fields).isNotNull()
+    fields = [F.when(wellformed, F.col("_parsed")[c]).alias(c) for c in (*MESSAGE_FIELDS, *extra)]
+    any_field = F.coalesce(*fields[:len(MESSAGE_FIELDS)]).isNotNull()
     state = (F.when(empty, "empty").when(~wellformed, "malformed")
              .when(~any_field, "no_fields").otherwise("ok"))
-    row = F.struct(*[f.alias(c) for f, c in zip(fields, MESSAGE_FIELDS)], state.alias("payload_state"))
+    row = F.struct(*fields, state.alias("payload_state"))
     return staged.select(*df.columns, F.inline(F.array(row)))
 
 
-def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
+def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("record_id",), extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed messages from broker records; records with none of the three fields are dropped.
+    ``extra`` names further payload fields to keep.
 
     Repeated payloads under different records stay separate rows.
     """
-    decoded = decode_payloads(records.select(*keep, "value"))
-    return decoded.filter(F.col("payload_state") == "ok").select(*keep, *MESSAGE_FIELDS)
+    decoded = decode_payloads(records.select(*keep, "value"), extra=extra)
+    return decoded.filter(F.col("payload_state") == "ok").select(*keep, *MESSAGE_FIELDS, *extra)
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:

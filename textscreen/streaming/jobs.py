@@ -67,10 +67,10 @@ def _read_records(spark: SparkSession, source: Source, default_cap: int) -> Data
                           F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("broker_ts"), "value")
     reader = (spark.readStream.format(source.fmt).schema(CHAT_RECORDS)
               .options(**(source.options or {})).option("maxFilesPerTrigger", cap))
-    return reader.load(_stream_path(source.path))
+    return reader.load(stream_path(source.path))
 
 
-def _stream_path(path: str) -> str:
+def stream_path(path: str) -> str:
     """A file stream lists a folder; a single stored file is streamed through a glob that
     matches exactly that file."""
     path = path.rstrip("/")
@@ -83,16 +83,17 @@ def read_log_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_fi
     reader = spark.readStream.format(fmt).schema(COMMENT_LOG)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(_stream_path(path))
+    return reader.load(stream_path(path))
 
 
-def _append(df: DataFrame, target: str, checkpoint: str, trigger: dict | None,
-            fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
+def append_stream(df: DataFrame, target: str | None, checkpoint: str, trigger: dict | None,
+                  fmt: str = "parquet", options: dict[str, str] | None = None,
+                  partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     writer = (df.writeStream.format(fmt).outputMode("append").options(**(options or {}))
               .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
     if fmt == "kafka":
         return writer.start()
-    return writer.start(target)
+    return (writer.partitionBy(*partition_by) if partition_by else writer).start(target)
 
 
 # ---------------------------------------------------------------- normalizer
@@ -114,7 +115,7 @@ def normalize_stream(spark: SparkSession, source: Source, target: str, checkpoin
     out = normalized(read_records(spark, source, NORMALIZER_CAP))
     if sink_fmt == "kafka":
         out = out.select(F.col("record_id").cast("string").alias("key"), F.col("processed_json").alias("value"))
-    return _append(out, target, checkpoint, trigger, sink_fmt, sink_options)
+    return append_stream(out, target, checkpoint, trigger, sink_fmt, sink_options)
 
 
 # ---------------------------------------------------------------- detectors
@@ -197,7 +198,7 @@ def screen_exact_stream(spark: SparkSession, source: Source, blocklist: DataFram
     msgs = _decoded(read_records(spark, source, DETECTOR_CAP))
     screened = screened_exact(msgs, blocklist)
     status = F.when(F.col("exact_hit"), F.lit("Blocked")).otherwise(F.lit("Allowed"))
-    return _append(_log_rows(screened, status), target, checkpoint, trigger)
+    return append_stream(_log_rows(screened, status), target, checkpoint, trigger)
 
 
 def screen_similar_stream(spark: SparkSession, source: Source, blocklist: DataFrame, target: str,
@@ -206,7 +207,7 @@ def screen_similar_stream(spark: SparkSession, source: Source, blocklist: DataFr
     msgs = _decoded(read_records(spark, source, DETECTOR_CAP))
     screened = screened_minhash(msgs, blocklist)
     status = F.when(F.col("similar_hit"), F.lit("Blocked")).otherwise(F.lit("Allowed"))
-    return _append(_log_rows(screened, status, ("similarity",)), target, checkpoint, trigger)
+    return append_stream(_log_rows(screened, status, ("similarity",)), target, checkpoint, trigger)
 
 
 def screen_hybrid_stream(spark: SparkSession, source: Source, blocklist: DataFrame, target: str,
@@ -216,7 +217,7 @@ def screen_hybrid_stream(spark: SparkSession, source: Source, blocklist: DataFra
     msgs = _decoded(read_records(spark, source, DETECTOR_CAP))
     screened = screened_minhash(screened_exact(msgs, blocklist), blocklist)
     status = F.when(F.col("exact_hit") | F.col("similar_hit"), F.lit("Blocked")).otherwise(F.lit("Allowed"))
-    return _append(_log_rows(screened, status, ("exact_hit", "similarity")), target, checkpoint, trigger)
+    return append_stream(_log_rows(screened, status, ("exact_hit", "similarity")), target, checkpoint, trigger)
 
 
 def screen_as_of_arrival_stream(spark: SparkSession, source: Source, blocklist: DataFrame, target: str,
@@ -226,13 +227,24 @@ def screen_as_of_arrival_stream(spark: SparkSession, source: Source, blocklist:
     screened = screened_as_of_arrival(msgs, blocklist)
     status = F.when(F.col("matched_entry_id").isNotNull(), F.lit("Blocked")).otherwise(F.lit("Allowed"))
     out = screened.select("record_id", "broker_ts", "processed_text", status.alias("status"), "matched_entry_id")
-    return _append(out, target, checkpoint, trigger)
+    return append_stream(out, target, checkpoint, trigger)
 
 
 #: A trigger that fires once and then not again before the query is stopped.
 SINGLE_BATCH = {"processingTime": "365 days"}
 
 
+def finish_batch(query: StreamingQuery) -> bool:
+    """Stop a query started with ``SINGLE_BATCH`` after its batch; whether it read anything."""
+    while query.isActive and query.status["message"] != "Waiting for next trigger":
+        time.sleep(0.02)
+    if failure := query.exception():
+        raise failure
+    batches = query.recentProgress
+    query.stop()
+    return any(source.startOffset != source.endOffset for batch in batches for source in batch.sources)
+
+
 def run_detector(start, blocklist_loader) -> None:
     """Run a detector until no record is left, with a fresh blocklist for each micro-batch.
 
@@ -240,16 +252,8 @@ def run_detector(start, blocklist_loader) -> None:
     ``blocklist_loader()`` returns a fresh read of the current blocklist. Every query is
     stopped after one micro-batch, so edits reach all records that are read after them.
     """
-    while True:
-        query = start(blocklist_loader(), SINGLE_BATCH)
-        while query.isActive and query.status["message"] != "Waiting for next trigger":
-            time.sleep(0.02)
-        if failure := query.exception():
-            raise failure
-        batches = query.recentProgress
-        query.stop()
-        if not any(source.startOffset != source.endOffset for batch in batches for source in batch.sources):
-            return
+    while finish_batch(start(blocklist_loader(), SINGLE_BATCH)):
+        pass
 
 
 # ---------------------------------------------------------------- monitors
