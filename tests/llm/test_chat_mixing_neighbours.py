@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from textscreen.llm import bpe, chat, mixing, neighbours
@@ -31,6 +32,37 @@ def test_shortages_go_to_siblings_first():
     assert mixing.allot(200, tokens, {("b",): 0.0}, 1) == {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "z"): 0.0}
 
 
+def test_no_budget_is_lost_to_nodes_of_weight_0():
+    tokens = {("a", "x"): 100.0, ("a", "y"): 10.0, ("b", "z"): 200.0}
+    assert mixing.allot(100, tokens, {("a", "x"): 0.0}, 1) == {("a", "x"): 0.0, ("a", "y"): 10.0, ("b", "z"): 90.0}
+    assert mixing.allot(100, tokens, {("a",): 0.0}, 1)[("b", "z")] == 100
+
+
+def test_rates_differ_by_language(spark):
+    rows = [("en", "aaaa" * 5), ("en", "aaaa" * 3), ("ru", "ж" * 8), (None, "bb"), ("xx", ""), ("en", None)]
+    df = spark.createDataFrame(rows, "lang string, text string")
+    rate = mixing.token_rates(df, "lang", lambda text: F.when(text.startswith("a"), F.length(text) / 4).otherwise(F.length(text)).cast("long"))
+    found = df.select("lang", rate.alias("rate")).distinct().collect()
+    assert {r["lang"]: round(r["rate"], 3) for r in found} == {"en": 0.25, "ru": 0.5, None: 0.36, "xx": 0.36}
+    assert df.limit(0).select(mixing.token_rates(df.limit(0), "lang", F.length)).count() == 0
+
+
+def test_clustered_vectors_are_found_among_few_proposals():
+    """Recall over all rows, and the share of the rows that were scored for it."""
+    drawn = np.random.default_rng(5)
+    centres = drawn.standard_normal((50, 32))
+    rows = centres[drawn.integers(0, 50, 4000)] + 0.1 * drawn.standard_normal((4000, 32))
+    frame = pd.DataFrame({"id": range(4000), "v": list(rows)})
+    found = neighbours.best_in_block(frame, frame[::40], 20)
+    hits = 0
+    for q, own in found.groupby("query_id"):
+        products = rows @ rows[q]
+        products[q] = -np.inf
+        hits += len(set(own["vec_id"]) & set(np.argsort(-products)[:20]))
+    assert hits >= 0.9 * 20 * 100
+    assert found.groupby("query_id")["scored"].first().mean() < 0.35 * 4000
+
+
 def test_mixture_meets_its_budget(spark):
     rows = [(i, None if i % 50 == 0 else "abcd" * (1 + i % 9), "ab"[i % 3 == 0], 7) for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, tokens int")

@@ -40,13 +40,20 @@ def test_language_of_odd_texts(spark):
     assert [r[0] for r in df.orderBy("doc_id").select(guess["lang"]).collect()] == ["und", "und", "und", "en"]
 
 
+def test_letters_beyond_all_samples_get_a_learned_language():
+    parser = language_id.CrossParser({"en": "hello world", "de": "guten tag"})
+    # Russian, Japanese
+    assert parser.predict(["привет мир", "こんにちは世界"]) == (["de", "de"], [0, 0])
+
+
 def test_large_alphabets_are_told_apart():
     # made-up languages of 400 letters each from one script, besides one with few letters
     drawn = np.random.default_rng(6)
     words = {k: ["".join(chr(at + c) for c in drawn.integers(0, 400, 3)) for _ in range(300)] for k, at in (("b", 0x4E00), ("c", 0x5200))}
     parser = language_id.CrossParser({"a": "plain words", **{k: " ".join(w) for k, w in words.items()}})
     texts = [" ".join(drawn.choice(words[k], 20)) for k in "bcbc"]
-    assert parser.predict([*texts, "\u03b1\u03b2\u03b3"])[0] == ["b", "c", "b", "c", "und"]
+    names, scores = parser.predict([*texts, "\u03b1\u03b2\u03b3", "1 !"])
+    assert names == ["b", "c", "b", "c", "a", "und"] and scores[4:] == [0, 0]  # no sample holds a Greek letter
     text, sample = "".join(words["b"][:9]) + "".join(words["b"][3:7]), "".join(words["b"])
     phrases, at = 0, 0
     while at < len(text):

@@ -43,7 +43,7 @@ def test_fixed_formats(found):
 
 
 def test_model_adds_other_forms_and_leaves_lookalikes(found):
-    more = {i: [s["kind"] for s in r["spans"][len(r["fixed"]):]] for i, r in found.items()}
+    more = {i: [s["kind"] for s in r["spans"] if s not in r["fixed"]] for i, r in found.items()}
     assert more[9] == ["number"] and more[11] == ["secret"]
     assert more[10] == []
 
@@ -59,6 +59,13 @@ def test_numbers_beside_other_matches_are_found(found):
     assert ("secret", 0, 30) in [tuple(s) for s in found[17]["spans"]]
 
 
+def test_all_spans_are_in_one_order(found):
+    kinds = [*pii.PATTERNS, "number", "secret"]
+    for r in found.values():
+        assert r["spans"] == sorted(r["spans"], key=lambda s: (kinds.index(s["kind"]), s["start"], s["end"]))
+        assert {tuple(s) for s in r["fixed"]} <= {tuple(s) for s in r["spans"]}
+
+
 def test_redaction(spark):
     df = spark.createDataFrame([("mail a@b.example now", [("email", 5, 16)]), ("none", []), ("abcdef", [("x", 1, 4), ("y", 2, 5)])],
                                "text string, spans array<struct<kind:string,start:int,end:int>>")

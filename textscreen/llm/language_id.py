@@ -13,8 +13,9 @@ of equal length, which adds at most one phrase per strip, the same for every lan
 Each automaton has all letters of its sample. Those of large scripts would make the tables
 wide, so transitions by a language's rarer letters are looked up in a sorted list instead.
 
-Null texts, empty texts and texts without a letter that some sample holds get ``und`` and a
-score of 0.
+Null texts, empty texts and texts without any letter get ``und`` and a score of 0. A text whose
+letters no sample holds needs equally many phrases in every language: it gets the first language
+in alphabetical order, with a score of 0, as do other ties.
 """
 
 from __future__ import annotations
@@ -147,7 +148,7 @@ class CrossParser:
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Phrases of each text by language (texts x languages), each text's symbols, and
-        whether some sample holds a letter of it."""
+        whether it has a letter."""
         coded = [self.symbol[reduce_text(t)] for t in texts]
         sizes = np.array([len(c) for c in coded], np.int64)
         strips = -(-sizes // STRIP)
@@ -173,7 +174,7 @@ class CrossParser:
                 count[:n] += onward >> 30
                 state[:n] = onward & (_RESTART - 1)
             found[:, i] = np.bincount(owner[order], count, len(texts))
-        return found, sizes, np.array([(c > 1).any() for c in coded], bool)
+        return found, sizes, np.array([c.any() for c in coded], bool)
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Language and score (how far the runner-up is behind, from 0 to 1) of each text."""

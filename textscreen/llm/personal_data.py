@@ -205,10 +205,18 @@ def train(spark: SparkSession, precision: float = 0.98) -> SpanModel:
     return SpanModel(trees, threshold)
 
 
+def _in_order(spans: Column) -> Column:
+    """Spans by kind, fixed formats first, then by start."""
+    kinds = F.array(*map(F.lit, [*PATTERNS, "number", "secret"]))
+    placed = F.transform(spans, lambda s: F.struct(F.array_position(kinds, s["kind"]).alias("place"), s["start"].alias("start"),
+                                                   s["end"].alias("end"), s["kind"].alias("kind")))
+    return F.transform(F.sort_array(placed), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+
+
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``doc_id, fixed, spans`` for every row: spans of the fixed formats, and all spans.
 
-    Both are arrays of ``kind, start, end``. Accepted spans may overlap: a number can stand
+    Both are arrays of ``kind, start, end``, by kind and then start. Accepted spans may overlap: a number can stand
     alone and within a wider span, and a secret can hold a match of a fixed format.
     """
     text = F.coalesce("text", F.lit(""))
@@ -221,7 +229,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     taken = F.when((F.col("kind") != "") & (F.col("p") >= model.threshold), F.struct("kind", "start", "end"))
     return (judged.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("fixed").alias("fixed"),
                                       F.sort_array(F.collect_set(taken)).alias("more"))
-            .select("doc_id", "fixed", F.concat("fixed", "more").alias("spans")))
+            .select("doc_id", "fixed", _in_order(F.concat("fixed", "more")).alias("spans")))
 
 
 def redact(text: Column, spans: Column) -> Column:

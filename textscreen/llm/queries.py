@@ -113,7 +113,15 @@ def mixture_levels() -> dict[str, Column]:
     return {"domain": F.when(long, "long").otherwise("short"), "lang": F.col("lang"), "source": F.col("source")}
 
 
+def language_rates(docs: DataFrame) -> Column:
+    """Tokens per byte of each document's language."""
+    content = bpe.read_vocabulary(bpe.default_vocabulary())
+    return mixing.token_rates(docs, "lang", lambda text: token_counts.token_count(text, content))
+
+
 def training_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The corpus mixed anew to target weights: which documents to read, in which epochs."""
-    mixed = mixing.mix(documents(spark, root), mixture_levels(), MIXTURE, budget_share=1.0, epochs=4, seed=1)
-    return mixed.select("doc_id", "lang", "source", "epoch", mixing.estimated_tokens(F.col("text")).alias("tokens"))
+    docs = documents(spark, root)
+    rates = language_rates(docs)
+    mixed = mixing.mix(docs, mixture_levels(), MIXTURE, budget_share=1.0, epochs=4, seed=1, per_byte=rates)
+    return mixed.select("doc_id", "lang", "source", "epoch", mixing.estimated_tokens(F.col("text"), rates).alias("tokens"))
