@@ -149,16 +149,18 @@ def test_few_large_rows_are_not_broadcast(spark):
     assert hints == [True, False]
 
 
-def test_bloom_filter_holds_every_key(spark):
-    from textscreen.operators.bloom import bloom_filter, might_contain, with_filter
-
-    keys = spark.range(3000).select(F.concat(F.lit("key "), F.col("id")).alias("key"))
-    built = bloom_filter(keys)
-    row = built.first()
-    assert len(row["bitmap"]) == -(-row["num_bits"] // 64)
-    others = spark.range(3000, 13000).select(F.concat(F.lit("key "), F.col("id")).alias("key"))
-    assert with_filter(keys, built).filter(~might_contain(F.col("key"))).count() == 0
-    assert with_filter(others, built).filter(might_contain(F.col("key"))).count() < 300
+@pytest.mark.parametrize("n", [0, 1, 3000, 200_000])
+def test_bloom_filter_holds_every_key(spark, n):
+    from textscreen.operators.bloom import bloom_filter, might_contain
+
+    def keys(start, end):
+        return spark.range(start, end).select(F.concat(F.lit("key "), F.col("id")).alias("key"))
+
+    built = bloom_filter(keys(0, n))
+    assert built.groupBy("block").count().filter("count > 1").isEmpty()
+    held = might_contain(keys(0, n).unionByName(spark.createDataFrame([(None,)], "key string")), built, "key")
+    assert held.filter(~F.col("bloom_hit")).collect() == [(None, False)] and held.count() == n + 1
+    assert might_contain(keys(n, n + 10_000), built, "key").filter("bloom_hit").count() < 300
 
 
 @pytest.mark.parametrize("given_limit, limit", [("3.7", 3), (2.0, 2), ("0", 5), (None, 5), ("x", 5), ("inf", 5), (-1, 5)])

@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "entry_similarity_hits": screening.entry_similarity,
     "admin_entry_effectiveness": screening.admin_effectiveness,
     "disguised_messages": screening.disguised_messages,
+    "screen_phrases": screening.screen_phrases,
     "channel_block_rates": screening.channel_block_rates,
     # dashboard and feed
     "comment_view": reports.comment_view,
@@ -86,6 +87,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "backfill_verdicts": maintenance.backfill_verdicts,
     "near_duplicate_clusters": clusters.near_duplicate_clusters,
     "spam_wave_timeline": clusters.spam_wave_timeline,
+    "review_queue": clusters.review_queue,
     "toxicity_classifier": classifier.toxicity_classifier,
     # streaming jobs, run once over everything available
     "normalize_stream": streams.normalize_stream,

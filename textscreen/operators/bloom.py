@@ -1,79 +1,55 @@
-"""A Bloom filter of blocklist keys, built and probed with native expressions.
+"""A Bloom filter of blocklist keys in small blocks, built and probed with native expressions.
 
-The filter is an aggregate: every key sets ``k`` bit positions, which are OR-ed into 64-bit
-words. Its size follows from the number of keys and the target false-positive rate
-(``m = -n ln p / ln(2)^2`` bits, ``k = m / n ln 2`` hashes), never less than the
-``expected_items`` capacity. The one-row filter reaches the probe as a scalar subquery, the
-same way Spark ships its own runtime join filters, so its size is bounded by ``m / 8`` bytes.
+All bits of a key lie in one block of eight 64-bit words, one bit in each word. So the filter is
+an ordinary table with a row for each block: keys are combined into it before they are shuffled,
+and a message needs only the row of its own block, which it finds by a join. Neither a task nor
+the driver ever holds the whole filter, however long the blocklist; a small one is broadcast.
+
+The number of blocks follows from the number of keys. At 12 bits for each key about 1 % of other
+keys are reported as present, and none of the filter's own keys is missed.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_EXPECTED_ITEMS = 1000
-DEFAULT_FPP = 0.01
-_SECOND_HASH_SALT = "bloom-second-hash"
-
-
-def _positions(key: Column, num_bits: Column, num_hashes: Column) -> Column:
-    """The ``k`` bit positions of ``key`` by double hashing (h1 + i * h2) mod m.
-
-    Both hashes are reduced modulo m first, so the arithmetic cannot overflow.
-    """
-    h1 = F.pmod(F.xxhash64(key), num_bits.cast("long"))
-    h2 = F.pmod(F.xxhash64(key, F.lit(_SECOND_HASH_SALT)), (num_bits - 1).cast("long")) + 1
-    return F.transform(F.sequence(F.lit(0), num_hashes - 1),
-                       lambda i: F.pmod(h1 + i.cast("long") * h2, num_bits.cast("long")))
+from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
 
+CAPACITY = 1000  # keys that the smallest filter is made for
+BITS_PER_KEY = 12
+WORDS = 8
+_BIT_SALT = "bloom-bits"
 
-def bloom_filter(keys: DataFrame, key_col: str = "key", expected_items: int = DEFAULT_EXPECTED_ITEMS,
-                 fpp: float = DEFAULT_FPP) -> DataFrame:
-    """One row: ``num_keys, num_bits, num_hashes, bitmap`` (dense array of 64-bit words).
 
-    ``keys`` must hold distinct, non-null keys.
-    """
-    counted = keys.select(F.count(F.lit(1)).alias("num_keys"))
-    capacity = F.greatest(F.col("num_keys"), F.lit(expected_items)).cast("double")
-    bits = F.ceil(-capacity * F.lit(math.log(fpp)) / F.lit(math.log(2) ** 2)).cast("int")
-    sized = (counted.withColumn("num_bits", bits)
-             .withColumn("num_hashes", F.greatest(F.lit(1), F.round(
-                 F.col("num_bits") / capacity * F.lit(math.log(2))).cast("int"))))
-    params = sized.select(F.struct("num_keys", "num_bits", "num_hashes").alias("p")).scalar()
-    # Subqueries may not appear inside lambdas, so the parameters become a column first.
-    staged = keys.select(F.col(key_col).alias("_key"), params.alias("_p"))
-    m, k = F.col("_p.num_bits"), F.col("_p.num_hashes")
-    words = (staged.select(F.explode(_positions(F.col("_key"), m, k)).alias("pos"))
-             .select(F.floor(F.col("pos") / 64).cast("int").alias("word"),
-                     F.call_function("shiftleft", F.lit(1).cast("long"),
-                                     F.pmod("pos", F.lit(64)).cast("int")).alias("mask")))
-    # every word of the bitmap appears once without a bit, so that none is missing
-    n_words = F.floor((F.col("num_bits") + 63) / 64).cast("int")
-    blank = sized.select(F.explode(F.sequence(F.lit(0), n_words - 1)).alias("word"), F.lit(0).cast("long").alias("mask"))
-    filled = words.unionByName(blank).groupBy("word").agg(F.bit_or("mask").alias("bits"))
-    gathered = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words")).select("words", params.alias("_p"))
-    dense = F.transform("words", lambda w: w["bits"])
-    return gathered.select(F.col("_p.num_keys").alias("num_keys"), m.alias("num_bits"),
-                         k.alias("num_hashes"), dense.alias("bitmap"))
+def _masks(key: Column) -> list[Column]:
+    """The key's bit in each word of its block: six bits of a hash say which."""
+    hashed = F.xxhash64(key, F.lit(_BIT_SALT))
+    one = F.lit(1).cast("long")
+    return [F.call_function("shiftleft", one, F.shiftrightunsigned(hashed, 6 * i).bitwiseAND(F.lit(63)).cast("int")) for i in range(WORDS)]
 
 
-def with_filter(df: DataFrame, filter_row: DataFrame, name: str = "_bloom") -> DataFrame:
-    """Attach the one-row filter to every row as a scalar subquery (no join, no shuffle)."""
-    f = filter_row.select(F.struct("num_bits", "num_hashes", "bitmap").alias("f")).scalar()
-    return df.withColumn(name, f)
+def _block(key: Column, num_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(key), num_blocks)
 
 
-def might_contain(key: Column, name: str = "_bloom") -> Column:
-    """True when the filter attached by :func:`with_filter` reports ``key`` as present
-    (no false negatives); a null key gives null."""
-    m, k, bitmap = F.col(f"{name}.num_bits"), F.col(f"{name}.num_hashes"), F.col(f"{name}.bitmap")
+def bloom_filter(keys: DataFrame, key_col: str = "key", capacity: int = CAPACITY, bits_per_key: int = BITS_PER_KEY) -> DataFrame:
+    """``block, words, num_blocks`` for every block that holds a key; ``keys`` must be distinct."""
+    bits = F.greatest(F.count(F.lit(1)), F.lit(capacity)) * bits_per_key
+    num_blocks = keys.select(F.ceil(bits / (64 * WORDS)).alias("n")).scalar()
+    placed = keys.select(F.col(key_col).alias("key"), num_blocks.alias("num_blocks"))
+    masks = [mask.alias(f"w{i}") for i, mask in enumerate(_masks(F.col("key")))]
+    blocks = placed.select(_block(F.col("key"), F.col("num_blocks")).alias("block"), "num_blocks", *masks).groupBy("block").agg(
+        F.max("num_blocks").alias("num_blocks"), *[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(WORDS)])
+    return blocks.select("block", F.array(*[f"w{i}" for i in range(WORDS)]).alias("words"), "num_blocks")
 
-    def bit_set(pos: Column) -> Column:
-        word = F.element_at(bitmap, (F.floor(pos / 64) + 1).cast("int"))
-        shifted = F.call_function("shiftrightunsigned", word, F.pmod(pos, F.lit(64)).cast("int"))
-        return shifted.bitwiseAND(F.lit(1).cast("long")) == 1
 
-    return F.forall(_positions(key, m, k), bit_set)
+def might_contain(rows: DataFrame, bloom: DataFrame, key_col: str, hit_col: str = "bloom_hit") -> DataFrame:
+    """Adds ``hit_col``: whether the filter reports the row's key as present; false for null."""
+    num_blocks = bloom.select(F.max("num_blocks")).scalar()
+    blocks = broadcast_if_bounded(bloom.select(F.col("block").alias("_block"), F.col("words").alias("_words")), NARROW_ROWS)
+    joined = rows.join(blocks, _block(F.col(key_col), num_blocks) == F.col("_block"), "left")
+    present = F.lit(True)
+    for i, mask in enumerate(_masks(F.col(key_col))):
+        present &= F.get("_words", F.lit(i)).bitwiseAND(mask) != 0
+    return joined.withColumn(hit_col, F.coalesce(present & F.col(key_col).isNotNull(), F.lit(False))).drop("_block", "_words")

@@ -153,9 +153,9 @@ def moderator_overrides(spark: SparkSession, root: str) -> DataFrame:
     return missed.select("comment_id", "text", message_key("text").alias("processed_text"), "admin_id", "acted_at")
 
 
-def rescreen(log: DataFrame, bl: DataFrame) -> DataFrame:
+def rescreen(log: DataFrame, bl: DataFrame, hits_only: bool = False) -> DataFrame:
     """Every log row screened with both detectors against ``bl``."""
-    screened = screen_texts(log.select("comment_id", "text", "status"), bl)
+    screened = screen_texts(log.select("comment_id", "text", "status"), bl, hits_only=hits_only)
     new_status = F.when(F.col("exact_hit") | F.col("similar_hit"), F.lit("Blocked")).otherwise(F.lit("Allowed"))
     return screened.select("comment_id", F.col("status").alias("stored_status"), "exact_hit", "best_similarity",
                            "similar_hit", new_status.alias("new_status"))
@@ -171,7 +171,7 @@ def rescreen_log(spark: SparkSession, root: str) -> DataFrame:
 
 def verdict_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Counts of stored verdict against both detectors' current verdicts."""
-    out = rescreen(comment_log(spark, root), blocklist(spark, root))
+    out = rescreen(comment_log(spark, root), blocklist(spark, root), hits_only=True)
     return out.groupBy("stored_status", "exact_hit", F.col("similar_hit")).agg(
         F.count(F.lit(1)).alias("row_count"))
 

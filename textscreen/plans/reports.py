@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from textscreen.functions.metrics import half_up_percentage, utc_instant
 from textscreen.operators.attribution import blocked_by, first_contained_entry
+from textscreen.operators.page_index import read_page, write_page_index
 from textscreen.operators.ranking import global_rank, page, top_k
 from textscreen.plans.common import accounts, blocklist, comment_log
 
@@ -182,6 +183,16 @@ def comment_page(spark: SparkSession, root: str, query: str = "Free", status: st
     return _feed_select(rows, "match_rank")
 
 
+def write_feed_index(spark: SparkSession, root: str, folder: str) -> None:
+    """Store the log in feed order under ``folder``, so that any page of it is read at once."""
+    write_page_index(comment_log(spark, root), _feed_order(), folder)
+
+
+def feed_page(spark: SparkSession, root: str, folder: str, page_number: int, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One 1-based page of the stored feed, attributed by the current blocklist."""
+    return _feed_select(_feed_rows(read_page(spark, folder, page_number, size, "feed_rank"), blocklist(spark, root)), "feed_rank")
+
+
 def page_count(spark: SparkSession, root: str, query: str = "Free", status: str = "all",
                size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Matching rows and pages (at least one page)."""

@@ -12,6 +12,7 @@ from textscreen.operators import bloom as bloom_ops
 from textscreen.operators import minhash as minhash_ops
 from textscreen.operators.exact import blocklist_keys as keys_of
 from textscreen.operators.exact import exact_status, match_exact, with_key
+from textscreen.operators.phrases import phrases_in
 from textscreen.operators.similar import (
     entry_token_sets,
     reaches,
@@ -100,16 +101,14 @@ def exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bloom_build(spark: SparkSession, root: str) -> DataFrame:
-    """The Bloom filter of blocklist keys: ``num_keys, num_bits, num_hashes, bitmap``."""
+    """The Bloom filter of blocklist keys: ``block, words, num_blocks``."""
     return bloom_ops.bloom_filter(keys_of(blocklist(spark, root)))
 
 
 def _bloom_flagged(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     keys = keys_of(blocklist(spark, root))
-    filt = bloom_ops.bloom_filter(keys)
-    keyed = bloom_ops.with_filter(with_key(messages(spark, root)), filt)
-    present = (F.length("processed_text") > 0) & bloom_ops.might_contain(F.col("processed_text"))
-    return keyed.withColumn("bloom_hit", F.coalesce(present, F.lit(False))).drop("_bloom"), keys
+    keyed = bloom_ops.might_contain(with_key(messages(spark, root)), bloom_ops.bloom_filter(keys), "processed_text")
+    return keyed.withColumn("bloom_hit", F.coalesce((F.length("processed_text") > 0) & F.col("bloom_hit"), F.lit(False))), keys
 
 
 def bloom(spark: SparkSession, root: str) -> DataFrame:
@@ -315,3 +314,12 @@ def channel_block_rates(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("exact_hit") | F.col("similar_hit")).alias("blocked_count"))
     rates = {"exact": "exact_blocked", "similar": "similar_blocked", "blocked": "blocked_count"}
     return counts.select("*", *[half_up_percentage(c, "messages").alias(f"{name}_percentage") for name, c in rates.items()])
+
+
+def screen_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Block messages that contain a blocklisted phrase anywhere, with the longest such phrase."""
+    keyed = with_key(messages(spark, root))
+    found = phrases_in(keyed, keys_of(blocklist(spark, root)), "processed_text")
+    return keyed.join(found, "processed_text", "left").select(
+        "record_id", F.coalesce("phrase_count", F.lit(0)).alias("phrase_count"), "phrase", "first_entry_id",
+        verdict(F.col("phrase").isNotNull()).alias("status"))
