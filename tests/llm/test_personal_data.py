@@ -59,6 +59,19 @@ def test_numbers_beside_other_matches_are_found(found):
     assert ("secret", 0, 30) in [tuple(s) for s in found[17]["spans"]]
 
 
+# made-up sentences in words and forms that are not among the model's examples
+PERSONAL = ["joe(at)host0 dot example", "please ask maria at school dot example", "contact: ann at host dot example", "password: administrator",
+            "ring 020 555 0123 tonight", "my number 555-123-4567 works", "Token: 9f8e7d6c5b4a39281706f5e4"]
+HARMLESS = ["parts 100-200-3000 in stock", "look at host.example now", "token = environment_variable", "isbn 978-03-1234-567-8", "it rained on 2023/11/30",
+            "release version 10.04.22", "we sat at noon.nobody came"]
+
+
+def test_model_judges_new_sentences(spark):
+    df = spark.createDataFrame(list(enumerate(PERSONAL + HARMLESS)), "doc_id long, text string")
+    marked = {r["doc_id"]: bool(r["spans"]) for r in pii.find_personal_data(df, pii.train(spark)).collect()}
+    assert [t for i, t in enumerate(PERSONAL + HARMLESS) if marked[i] != (i < len(PERSONAL))] == []
+
+
 def test_all_spans_are_in_one_order(found):
     kinds = [*pii.PATTERNS, "number", "secret"]
     for r in found.values():

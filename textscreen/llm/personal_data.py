@@ -6,10 +6,10 @@ that pass the Luhn check) and ``phone`` (international form). Their matches alwa
 Much personal data does not keep to those forms. Generous patterns propose further spans,
 which may overlap: disguised addresses, numbers in groups, single numbers among others, assigned
 secrets. Addresses and numbers are looked for between the matches of the fixed formats. Gradient-boosted
-trees judge each proposal by its format and by the words before it, and a threshold set on
-examples that the trees have not seen keeps those that are right often enough. The trees are
-trained on examples that ``examples`` writes out: personal data and its look-alikes (dates,
-versions, amounts, identifiers) in the sentences that usually surround them.
+trees judge each proposal by its format and by the words before it. They are trained on examples
+that ``examples`` puts together from independent parts: personal data and its look-alikes (dates,
+versions, amounts, identifiers) in many forms, each after any of the words that usually precede it.
+The threshold from which a proposal counts is set on forms that the trees have not seen.
 
 Everything runs as Spark expressions. Offsets count code points, ends are exclusive. Null and
 empty texts have no spans. Texts are searched whole. Repeated rows each get their row.
@@ -46,7 +46,7 @@ FOUND = "\x00"
 #: Characters before a proposal that count as its context.
 CONTEXT = 24
 FEATURES = ["is_email", "is_number", "is_secret", "digits", "letters", "length", "groups", "brackets", "spelled_at",
-            "dashes", "dots", "slashes", "says_contact", "says_identity", "says_amount", "after_letter"]
+            "dashes", "dots", "slashes", "says_contact", "says_identity", "says_amount", "after_letter", "says_password"]
 
 
 def _bind(value: Column, use) -> Column:
@@ -142,34 +142,55 @@ def with_features(spans: DataFrame) -> DataFrame:
         "spelled_at": hit.rlike(r"(?i)[(\[]at[)\]]| dot |[(\[]dot"), "dashes": count("-"), "dots": count("[.]"), "slashes": count("/"),
         "says_contact": before.rlike(r"call|phone|tel|fax|mobile|mail|write|contact|reach"),
         "says_identity": before.rlike(r"ssn|social|card|visa|account|iban|passport|born"),
-        "says_amount": before.rlike(r"version|build|order|isbn|page|total|since|date|on $|in $|[$€£] ?$"),
+        "says_amount": before.rlike(r"version|build|order|isbn|page|total|since|date|parts?|item|series|sold|stock|stamp|from |on $|in |[$€£] ?$"),
+        "says_password": hit.rlike("(?i)^password"),
         "after_letter": before.rlike(r"\p{L}$"),
     }
     return spans.withColumns({k: v.cast("double") for k, v in made.items()})
 
 
-def examples(spark: SparkSession, n: int = 6000) -> DataFrame:
-    """``text, label``: sentences around one piece of personal data (1) or a look-alike (0).
-
-    ``0`` in a template stands for a pseudo-random digit, ``#`` for a hexadecimal one.
-    """
-    personal = ["call me on (000) 000-0000", "tel 000 000 0000", "phone: 00 00 00 00 00", "mobile 0000 000000", "fax 000.000.0000",
-                "the 000-000-0000 line", "my ssn is 000-00-0000", "card 0000 0000 0000 0000", "visa 0000-0000-0000-0000",
-                "paid with 0000000000000000 today", "and 0000000000000000 then", "write to anna.b00 (at) mail0 (dot) example", "mail joe[at]host00.example",
-                "reach me: lee00 at host0 dot example", 'token = "########################################"', "password: ##############",
-                "api_key=########################", "secret = ################",
-                "token: ####################.########################.################"]
-    other = ["on 2000-00-00 we met", "since 00/00/2000 it holds", "version 00.00.00 is out", "build 0000.00.00", "order 00000000 shipped",
-             "isbn 978-00-0000-000-0", "total 00 000 000 units", "page 00-00-00", "the 00 00 00 series", "look at host0.example now", "we met at noon.then left",
-             "at 00.00.0000 it was", "id 0000000 and 000000000", "from 000000 to 000000", "stamp 0000000000000 ms", "in 00 000 000 cases", "sold 000 000 000 of them",
-             "arrived at once.and stayed"]
-    lines = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(y).alias("label")) for k in range(max(len(personal), len(other)))
-                      for t, y in ((personal[k % len(personal)], 1.0), (other[k % len(other)], 0.0))])
-    size = 2 * max(len(personal), len(other))
-    drawn = F.transform(F.split("t", ""), lambda c, i: F.when(c == "0", F.pmod(F.xxhash64("id", i), F.lit(10)).cast("string"))
-                        .when(c == "#", F.substring(F.hex(F.pmod(F.xxhash64("id", i), F.lit(16))), -1, 1)).otherwise(c))
-    rows = spark.range(n).select("id", lines[F.pmod("id", F.lit(size)).cast("int")].alias("e")).select("id", "e.*")
-    return rows.select("id", F.array_join(drawn, "").alias("text"), "label")
+#: Parts of the examples: label, words before, and the parts that make up the form. ``0`` stands
+#: for a pseudo-random digit, ``#`` for a hexadecimal one. All names and hosts are invented.
+_PHONES = ["(000) 000-0000", "000 000 0000", "00 00 00 00 00", "0000 000000", "000.000.0000", "000-000-0000", "(0000) 000000", "000/000 0000", "0000-000-000"]
+_EXAMPLES = [
+    (1, ["write to ", "contact: ", "mail ", "reach me: ", "ask ", "my address: ", "", "or "],
+     [["ann", "joe", "lee00", "anna.b", "kim_smith", "info", "peter0", "j.doe"], ["(at)", " (at) ", "[at]", " [at] "],
+      ["host", "mail0", "example-shop", "web00"], [" dot ", "(dot)", " (dot) ", "[dot]", "."], ["example", "test", "invalid"]]),
+    (1, ["write to ", "contact: ", "reach me: ", "mail ", ""],
+     [["ann", "joe", "lee00", "anna.b", "info"], [" at "], ["host", "mail0", "web-shop"], [" dot "], ["example", "test"]]),
+    (0, ["", "we ", "they ", "so "], [["look", "met", "stop", "arrived", "read more", "sold"], [" at "],
+                                     ["host0.example now", "noon.then left", "once.and stayed", "home.example today", "last.it was"]]),
+    (1, ["call me on ", "tel ", "phone: ", "mobile ", "fax ", "reach me: ", "the ", "", "call "], [_PHONES]),
+    (1, ["my ssn is ", "ssn: ", "social security ", ""], [["000-00-0000"]]),
+    (1, ["card ", "visa ", "paid with ", "account ", "and ", ""], [["0000 0000 0000 0000", "0000-0000-0000-0000", "0000000000000000"]]),
+    (0, ["on ", "since ", "date ", "at ", "", "version ", "build ", "page ", "the "],
+     [["2000-00-00", "00/00/2000", "00.00.00", "0000.00.00", "00-00-00", "00.00.2000", "00 00 00", "2000/00/00"]]),
+    (0, ["order ", "isbn ", "total ", "parts ", "item ", "series ", "sold ", "from ", "in "],
+     [["978-00-0000-000-0", "00 000 000", "000 000 000", "000000", "0000000000000", "000-000", "0000 0000", "00000-000"]]),
+    (0, ["parts ", "item ", "order ", "isbn ", "stock ", "series "], [["000-000-0000", "000-00-0000", "000.000.0000", "0000-000-000"]]),
+    (1, ["", "the ", "use "], [["token", "secret", "api_key", "password", "API-KEY"], [" = ", ": ", "="],
+                               ["########################################", "########################", '"################"',
+                                "####################.########################.################"]]),
+    (1, ["", "the ", "use "], [["password"], [" = ", ": ", "="], ["administrator", "correcthorsebattery", "letmeinplease00", "summer-holiday-0000", "qwertzuiopas"]]),
+    (0, ["", "the ", "this "], [["token", "secret", "api_key"], [" = ", ": "],
+                                ["authentication", "environment_variable", "confidential", "your_key_goes_here", "documentation", "configuration-file"]]),
+]
+
+
+def examples(spark: SparkSession, n: int = 700) -> DataFrame:
+    """``text, label, form``: ``n`` sentences for each kind of personal data (1) or look-alike (0)."""
+    def pick(options: list[str], place: int) -> Column:
+        return F.array(*map(F.lit, options))[F.pmod(F.xxhash64("id", F.lit(place)), F.lit(len(options))).cast("int")]
+
+    rows = None
+    for kind, (label, before, parts) in enumerate(_EXAMPLES):
+        form = F.concat(*[pick(options, i) for i, options in enumerate(parts, 1)])
+        made = spark.range(kind * n, (kind + 1) * n).select("id", pick(before, 0).alias("before"), form.alias("form"), F.lit(float(label)).alias("label"))
+        rows = made if rows is None else rows.unionByName(made)
+    template = F.concat("before", "form", F.lit(" and more"))
+    drawn = F.transform(F.split(template, ""), lambda c, i: F.when(c == "0", F.pmod(F.xxhash64("id", i), F.lit(10)).cast("string"))
+                        .when(c == "#", F.lower(F.substring(F.hex(F.pmod(F.xxhash64("id", i), F.lit(16))), -1, 1))).otherwise(c))
+    return rows.select("id", F.array_join(drawn, "").alias("text"), "label", "form")
 
 
 class SpanModel:
@@ -188,14 +209,19 @@ class SpanModel:
 
 
 def train(spark: SparkSession, precision: float = 0.98) -> SpanModel:
-    """Fit the trees, then set the lowest threshold that reaches the precision on unseen examples."""
-    spans = (examples(spark).select("id", "label", F.explode(proposals(F.col("text"), F.col("text"))).alias("s"))
-             .select("id", "label", "s.*").coalesce(1).persist())
-    unseen = F.pmod(F.xxhash64("id"), F.lit(4)) == 0
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(spans.filter(~unseen)))
-    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=4, seed=5).fit(vectors)
-    scores = SpanModel(trees, 0).scored(spans.filter(unseen)).groupBy(F.floor(F.col("p") * 50).alias("step")).agg(
+    """Set the lowest threshold that reaches the precision on forms that the trees have not
+    seen, then fit the trees on all forms."""
+    spans = (examples(spark).select("id", "label", "form", F.explode(proposals(F.col("text"), F.col("text"))).alias("s"))
+             .select("id", "label", "form", "s.*").coalesce(1).persist())
+    unseen = F.pmod(F.xxhash64("form"), F.lit(4)) == 0
+
+    def fit(rows: DataFrame) -> GBTClassificationModel:
+        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(rows))
+        return GBTClassifier(labelCol="label", maxIter=12, maxDepth=4, seed=5).fit(vectors)
+
+    scores = SpanModel(fit(spans.filter(~unseen)), 0).scored(spans.filter(unseen)).groupBy(F.floor(F.col("p") * 50).alias("step")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")).orderBy(F.desc("step")).collect()
+    trees = fit(spans)
     spans.unpersist()
     threshold, n, right = 1.0, 0, 0.0
     for row in scores:
