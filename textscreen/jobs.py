@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "entry_similarity_hits": screening.entry_similarity,
     "admin_entry_effectiveness": screening.admin_effectiveness,
     "disguised_messages": screening.disguised_messages,
+    "misspelled_messages": screening.misspelled_messages,
     "screen_phrases": screening.screen_phrases,
     "channel_block_rates": screening.channel_block_rates,
     # dashboard and feed
@@ -85,6 +86,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "moderator_agreement": maintenance.moderator_agreement,
     "conform_log": maintenance.conform_log,
     "backfill_verdicts": maintenance.backfill_verdicts,
+    "suggest_phrases": maintenance.suggest_phrases,
     "near_duplicate_clusters": clusters.near_duplicate_clusters,
     "spam_wave_timeline": clusters.spam_wave_timeline,
     "review_queue": clusters.review_queue,

@@ -22,6 +22,8 @@ from textscreen.operators.actions import (
 from textscreen.operators.conform import classify_blocklist, conform_accounts as conform_accounts_of
 from textscreen.operators.conform import conform_log as conform_log_of
 from textscreen.operators.conform import conformed_entry_text
+from textscreen.operators.exact import blocklist_keys
+from textscreen.operators.phrase_mining import blocked_phrases
 from textscreen.operators.ranking import global_rank
 from textscreen.operators.sizing import broadcast_when
 from textscreen.plans.common import (
@@ -277,3 +279,9 @@ def write_backfill(spark: SparkSession, root: str, target: str) -> dict[str, str
     learned = spark.read.schema(bl.schema).parquet(out["blocklist"])
     backfilled(log, actions, learned).write.mode("errorifexists").parquet(out["comment_log"])
     return out
+
+
+def suggest_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """New blocklist entries learned from moderation: the shortest phrases that at least five
+    authors' blocked messages share, more often blocked than not, that no entry covers yet."""
+    return blocked_phrases(apply_moderator_actions(spark, root), blocklist_keys(blocklist(spark, root)))

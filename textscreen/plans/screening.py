@@ -12,11 +12,15 @@ from textscreen.operators import bloom as bloom_ops
 from textscreen.operators import minhash as minhash_ops
 from textscreen.operators.exact import blocklist_keys as keys_of
 from textscreen.operators.exact import exact_status, match_exact, with_key
+from textscreen.operators.misspellings import corrected_hits
 from textscreen.operators.phrases import phrases_in
 from textscreen.operators.similar import (
+    distinct_entries,
+    distinct_sets,
     entry_token_sets,
     reaches,
     similar_pairs as similar_pairs_of,
+    with_set_key,
     with_token_set,
 )
 from textscreen.plans.common import accounts, blocklist, chat_records, messages, screen_texts, verdict
@@ -323,3 +327,13 @@ def screen_phrases(spark: SparkSession, root: str) -> DataFrame:
     return keyed.join(found, "processed_text", "left").select(
         "record_id", F.coalesce("phrase_count", F.lit(0)).alias("phrase_count"), "phrase", "first_entry_id",
         verdict(F.col("phrase").isNotNull()).alias("status"))
+
+
+def misspelled_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that both detectors allow only because words of a blocklist entry are misspelled by
+    one letter, with the entry that the corrected message resembles most."""
+    entries = blocklist(spark, root)
+    screened = screen_texts(messages(spark, root), entries, hits_only=True)
+    allowed = with_token_set(screened.filter(~F.col("exact_hit") & ~F.col("similar_hit")))
+    found = corrected_hits(distinct_sets(allowed), distinct_entries(entry_token_sets(entries)))
+    return with_set_key(allowed).join(found, "set_key").select("record_id", "user_id", "text", "entry_id", "similarity")
