@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from textscreen.llm import near_duplicates as forest
 from textscreen.llm.near_duplicates import near_duplicates
@@ -26,7 +27,9 @@ def expected(rows, width, percent):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-def test_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [1000, 4])
+def test_groups_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(forest, "BLOCK", block)
     drawn = random.Random(2)
     rows = [(0, None), (1, ""), (2, "one two"), (3, "One  two"), (4, " \t"), (5, "one two three")]
     for _ in range(12):
@@ -41,7 +44,10 @@ def test_groups_equal_all_pairs(spark):
     assert all(r["kept"] == (i == wanted[i][1]) for i, r in found.items())
 
 
-def test_links_are_found_among_texts_of_shared_passages(spark):
+@pytest.mark.parametrize("block", [1000, 25])
+def test_links_are_found_among_texts_of_shared_passages(spark, monkeypatch, block):
+    # with small blocks, regions are divided
+    monkeypatch.setattr(forest, "BLOCK", block)
     # each value is one of three, as if all texts were dealt from a few passages
     drawn = np.random.default_rng(5)
     first = drawn.integers(0, 3, (3000, 96))

@@ -10,11 +10,13 @@ the connected components of the links.
    node, which share the longest prefixes with it, are its neighbours.
 3. Neighbours whose signatures agree well enough are chained into rough groups. Where texts
    are made of widely shared passages, more nodes share the start of a path than a node has
-   neighbours. In such crowded regions every two nodes of different rough groups are compared,
-   so what is found does not depend on how many texts lie between them.
+   neighbours. In such crowded regions nodes of different rough groups are compared. The more a
+   region holds, the more values its nodes must share to be compared: it is divided by the
+   starts of further paths, which near duplicates share as well and other texts hardly ever.
 4. Within rough groups all links are confirmed on the full sets. A large group is dealt out
    as pairs of blocks, so no task holds more than two blocks; a task returns only links that
-   connect something new, never all pairs.
+   connect something new, never all pairs. Copies with small changes are mostly linked with their
+   group's first text, and what that links is not compared again.
 
 Null texts and texts without a word have an empty set, which is linked with nothing. A text
 with fewer words than ``width`` has its whole word sequence as its one shingle. Repeated
@@ -48,6 +50,9 @@ REACH = 3
 LEAST_AGREEMENT = 0.6
 #: Nodes in a block when a large region or group is compared.
 BLOCK = 1000
+#: Trees whose leading values may together divide a crowded region. At a similarity of 0.8 two nodes
+#: share the start of fewer than three trees about four times in ten thousand pairs.
+DEPTH = 3
 #: Word hashes that a Python worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -137,39 +142,76 @@ def neighbour_pairs(nodes: DataFrame) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame) -> DataFrame:
-    """Rows dealt to tasks ``i, j`` of their group, cut into ``blocks``, so that every two meet."""
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
-    return rows.select("*", F.inline(tasks)).drop("blocks")
+    """Rows dealt to tasks ``i, j`` of their group so that each row that ``seeks`` meets every row.
+
+    The group's rows are cut into ``blocks``, those that seek into ``seeker_blocks``. ``seeks`` then
+    says in which role a row came.
+    """
+    place = F.xxhash64("node")
+    i, j = F.pmod(place, "seeker_blocks").cast("int"), F.pmod(place, "blocks").cast("int")
+
+    def tasks(count: str, task) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count).cast("int") - 1), task)
+
+    met = tasks("seeker_blocks", lambda k: F.struct(k.alias("i"), j.alias("j"), F.lit(False).alias("seeks")))
+    meets = tasks("blocks", lambda k: F.struct(i.alias("i"), k.alias("j"), F.lit(True).alias("seeks")))
+    both = F.concat(F.filter(met, lambda task: task["i"] != i), meets)
+    return rows.withColumn("tasks", F.when(F.col("seeks"), both).otherwise(met)).drop("seeks", "blocks", "seeker_blocks").select(
+        "*", F.inline("tasks")).drop("tasks")
 
 
 def agreeing_links(region: pd.DataFrame) -> pd.DataFrame:
-    """Links between nodes of different groups (``label``) whose signatures agree well enough,
-    as many as it takes to join the groups."""
+    """Links from the nodes that seek to nodes of other groups (``label``) whose signatures agree
+    well enough, as many as it takes to join the groups."""
     signatures, nodes = np.stack(region["signature"]), region["node"].to_numpy()
     root, links = np.unique(region["label"], return_inverse=True)[1], []
-    for i in range(len(nodes) - 1):
+    for i in np.flatnonzero(region["seeks"]):
         # eight comparisons are added at a time, as the bytes of one number
-        same = (signatures[i + 1 :] == signatures[i]).view(np.uint64).sum(1) * np.uint64(0x0101010101010101) >> np.uint64(56)
-        near = i + 1 + np.flatnonzero((same >= LEAST_AGREEMENT * VALUES) & (root[i + 1 :] != root[i]))
+        same = (signatures == signatures[i]).view(np.uint64).sum(1) * np.uint64(0x0101010101010101) >> np.uint64(56)
+        near = np.flatnonzero((same >= LEAST_AGREEMENT * VALUES) & (root != root[i]))
         for r in np.unique(root[near]):
             links.append((nodes[i], nodes[near[root[near] == r][0]]))
             root[root == r] = root[i]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def region_sizes(places: DataFrame) -> DataFrame:
+    """``region, n, main, strangers`` of crowded regions that hold several groups: the group with
+    most nodes there, and how many nodes belong to others."""
+    each = places.groupBy("region", "label").agg(F.count(F.lit(1)).alias("n"))
+    sizes = each.groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("most"))
+    return (sizes.select("region", "n", F.col("most.label").alias("main"), (F.col("n") - F.col("most.n")).alias("strangers"))
+            .filter((F.col("n") > REACH + 1) & (F.col("strangers") > 0)))
+
+
 def crowded_pairs(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """``a, b``: agreeing nodes of different ``groups`` (``node, label``) in regions that hold
-    more nodes than a node has neighbours."""
-    regions = _each_tree(lambda t: F.xxhash64(t, F.slice("signature", t * REGION + 1, REGION)))
-    places = (nodes.select("node", F.explode(regions).alias("region")).join(groups.hint("merge"), "node", "left")
-              .select("node", "region", F.coalesce("label", "node").alias("label")))
-    crowded = (places.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("least"), F.max("label").alias("most"))
-               .filter((F.col("n") > REACH + 1) & (F.col("least") < F.col("most")))
-               .select("region", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    members = places.join(crowded, "region").join(nodes.select("node", "signature"), "node")
-    return in_blocks(members).groupBy("region", "i", "j").applyInPandas(agreeing_links, "a bigint, b bigint")
+    more nodes than a node has neighbours.
+
+    A region's largest group is one already, so only the other nodes seek. Where these are too many
+    for a block, the region is divided by the values that its nodes share in further trees.
+    """
+    starts = _each_tree(lambda t: F.xxhash64(t, F.slice("signature", t * REGION + 1, REGION)))
+    region = F.xxhash64("path")
+    labelled = nodes.join(groups.hint("merge"), "node", "left").select("node", F.coalesce("label", "node").alias("label"), starts.alias("starts"))
+    places = labelled.select("node", "label", F.explode("starts").alias("start")).select("node", "label", F.array("start").alias("path"))
+    places, found = places.withColumn("region", region), []
+    for depth in range(1, DEPTH + 1):
+        sizes = materialize(region_sizes(places), "regions")
+        divided = (F.col("strangers") > BLOCK) & F.lit(depth < DEPTH)
+        members = places.drop("path").join(sizes.filter(~divided), "region").select(
+            "region", "node", "label", (F.col("label") != F.col("main")).alias("seeks"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+            F.ceil(F.col("strangers") / BLOCK).alias("seeker_blocks"))
+        signed = members.join(nodes.select("node", "signature"), "node")
+        found.append(in_blocks(signed).groupBy("region", "i", "j").applyInPandas(agreeing_links, "a bigint, b bigint"))
+        if sizes.filter(divided).isEmpty():
+            break
+        further = F.filter("starts", lambda start: ~F.array_contains("path", start))
+        deeper = (places.join(sizes.filter(divided).select("region"), "region").join(labelled.select("node", "starts"), "node")
+                  .select("node", "label", "path", F.explode(further).alias("start"))
+                  .select("node", "label", F.array_sort(F.concat("path", F.array("start"))).alias("path")))
+        places = materialize(deeper.withColumn("region", region).distinct(), "region-places")
+    return functools.reduce(DataFrame.unionByName, found)
 
 
 def rough_groups(nodes: DataFrame) -> DataFrame:
@@ -182,8 +224,8 @@ def rough_groups(nodes: DataFrame) -> DataFrame:
 
 
 def confirmed_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links of a group that connect its linked sets, confirmed on the full sets."""
-    group = group.drop_duplicates("node").sort_values("node")
+    """Links from the sets that seek, as many as connect what is linked, confirmed on the full sets."""
+    group = group.sort_values(["seeks", "node"], ascending=[False, True]).drop_duplicates("node")
     sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
     sizes = np.array([len(s) for s in sets])
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -191,7 +233,7 @@ def confirmed_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     held = np.bincount(codes, minlength=len(values))
     starts = np.cumsum(held) - held
     root, links = np.arange(len(sets)), []
-    for i, own in enumerate(np.split(codes, np.cumsum(sizes)[:-1])):
+    for i, own in enumerate(np.split(codes, np.cumsum(sizes)[:-1])[:group["seeks"].sum()]):
         counts = held[own]
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         shared = np.bincount(owners[np.repeat(starts[own], counts) + within], minlength=len(sets))
@@ -205,15 +247,32 @@ def confirmed_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def links_within(groups: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``a, b``: confirmed links within rough groups (``node, label``)."""
-    sizes = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    # groups grow with the corpus, so they are never broadcast, whatever their size today
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(groups.hint("merge"), "node")
-    members = texts.select("node", "label", shingle_set(F.col("text"), width).alias("shingles")).join(sizes, "label")
+    """``a, b``: confirmed links within rough groups (``node, label``).
 
+    In a group of more than a block, all sets are first compared with that of the least node. Those
+    linked with it are connected; afterwards only the others seek.
+    """
     def confirm(group: pd.DataFrame) -> pd.DataFrame:
         return confirmed_links(group, percent)
-    return in_blocks(members).groupBy("label", "i", "j").applyInPandas(confirm, "a bigint, b bigint")
+
+    def links(members: DataFrame) -> DataFrame:
+        # groups grow with the corpus, so they are never broadcast, whatever their size today
+        texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.hint("merge"), "node")
+        sets = texts.withColumn("shingles", shingle_set(F.col("text"), width)).drop("text")
+        return in_blocks(sets).groupBy("label", "i", "j").applyInPandas(confirm, "a bigint, b bigint")
+
+    sizes = groups.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    sized = groups.join(sizes, "label")
+    seeks = (F.col("blocks") == 1) | (F.col("node") == F.col("label"))
+    first = materialize(links(sized.select("*", seeks.alias("seeks"), F.lit(1).alias("seeker_blocks"))), "links")
+    large = sized.filter("blocks > 1")
+    if large.isEmpty():
+        return first
+    linked = first.select(F.col("b").alias("node"), F.lit(False).alias("apart"))
+    apart = large.join(linked, "node", "left").select(
+        "node", "label", "blocks", (F.col("apart").isNull() & (F.col("node") != F.col("label"))).alias("seeks"))
+    left = apart.filter("seeks").groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("seeker_blocks"))
+    return first.unionByName(links(apart.join(left, "label")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
