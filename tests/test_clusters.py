@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from textscreen.operators.setsim import key_of, similar_set_pairs, with_keys
 from textscreen.operators.similar import with_token_set
 from textscreen.plans.clusters import clusters
 from textscreen.sources.tables import read_table
@@ -81,3 +83,24 @@ def test_length_bands_keep_every_qualifying_pair(spark):
         for a in range(1, b + 1):
             if a * t.denominator >= b * t.numerator:
                 assert abs(band[b] - band[a]) <= 1, (a, b)
+
+
+def test_one_rare_word_in_common_forms_no_candidates(spark):
+    """Pairs proposed by a single shared word would grow with the square of the log."""
+    sets = spark.range(300).select("id", F.lit(5).alias("n"), F.array(F.lit("wave"), *[
+        F.concat(F.lit(f"w{i}-"), F.col("id")) for i in range(4)]).alias("s"))
+    keys = with_keys(sets, Fraction(13, 20)).select(key_of("part"), "id").distinct()
+    assert keys.groupBy("key").count().filter("count > 1").isEmpty()
+
+
+@pytest.mark.parametrize("threshold", ["0.3", "0.65", "0.9", "1"])
+def test_pairs_of_all_sizes_match_brute_force(spark, threshold):
+    dice = random.Random(7)
+    sets = [frozenset(f"w{dice.randrange(12)}" for _ in range(dice.randrange(1, 12))) for _ in range(120)]
+    for n in (*range(13, 130, 9), 300):  # long sets, each with a copy that lacks some words
+        words = [f"x{i}" for i in range(n)]
+        sets += [frozenset(words), frozenset(dice.sample(words, int(n * 0.8)))]
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "set_id long, tset array<string>")
+    want = {(a, b) for b in range(len(sets)) for a in range(b)
+            if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(threshold)}
+    assert {tuple(r) for r in similar_set_pairs(rows, threshold=threshold).collect()} == want

@@ -1,34 +1,71 @@
-"""Exact similarity self-join of token sets with a prefix filter.
+"""Exact similarity joins of token sets: within one table, and between two.
 
-Two sets reach Jaccard ``t`` only if they share a token among the first
-``n - ceil(t * n) + 1`` tokens of each, when every set lists its tokens in one global order
-(Bayardo, Ma and Srikant, WWW 2007). Ordering tokens from rarest to most common keeps the
-join keys selective, and a length filter (``|small| >= t * |large|``) drops pairs that can
-never qualify. Candidates are verified exactly; no pair at or above ``t`` is missed.
+Two sets of ``a`` and ``b`` tokens that reach Jaccard ``t`` share at least
+``o = ceil(t * (a + b) / (1 + t))`` tokens. List the tokens of every set in one order for all;
+then the first ``a - o + k`` of the one and the first ``b - o + k`` of the other have ``k``
+tokens in common (the prefix filter of Bayardo, Ma and Srikant, WWW 2007, for ``k`` tokens
+instead of one). So sets are joined on combinations of ``k`` tokens, rare ones first. A single
+word, even a rare one, stands in ever more texts as a log grows, and the pairs that it proposes
+grow with their square; few texts share several words.
+
+``k`` depends on the sizes, since long sets have too many combinations. Sizes are dealt into
+bands, so wide that similar sets lie in the same band or in neighbouring ones, and each band
+and each two neighbouring bands have keys of their own. Candidates are verified exactly; no
+pair at or above ``t`` is missed.
+
+The threshold test is done in integers (``shared * den >= union * num`` for a threshold
+``num/den``), so 13 shared tokens in a union of 20 reach 0.65 exactly.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import cache
+from itertools import combinations
+from math import ceil, comb
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textscreen.operators.similar import reaches, threshold_fraction
 from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
+from textscreen.session import materialize
+
+#: Most tokens in a key, and most keys of a set for one band; longer sets have keys of fewer tokens.
+MOST_TOKENS = 4
+MOST_KEYS = 150
+#: Sets in bands that start beyond this have keys of single tokens.
+LONGEST = 64
+
+PLACES = [f"p{i}" for i in range(MOST_TOKENS)]
+
+# The parts that two sets play: both in one band, or one in the lower and one in the upper band.
+SAME, LOWER, UPPER = 0, 1, 2
+
+
+def threshold_fraction(threshold: str | float | Fraction) -> Fraction:
+    """The threshold as an exact fraction (``"0.65"`` and ``0.65`` both give 13/20)."""
+    if isinstance(threshold, Fraction):
+        return threshold
+    return Fraction(str(threshold))
 
 
+def reaches(shared: Column, union: Column, threshold: str | float | Fraction = "0.65") -> Column:
+    """Exact test of ``shared / union >= threshold`` in integer arithmetic."""
+    t = threshold_fraction(threshold)
+    return (shared.cast("long") * F.lit(t.denominator)) >= (union.cast("long") * F.lit(t.numerator))
+
+
+@cache
 def _band_starts(t: Fraction, limit: int = 1 << 40) -> list[int]:
-    """Exact integer starts of the length bands: ``ceil((1/t)^k)`` for k = 0, 1, ..."""
-    starts, k = [], 0
-    while True:
-        value = Fraction(t.denominator, t.numerator) ** k
-        start = -(-value.numerator // value.denominator)
-        if start > limit:
-            return starts
-        if not starts or start > starts[-1]:
-            starts.append(start)
-        k += 1
+    """Exact integer starts of the length bands: ``ceil(w^k)`` for k = 0, 1, ..., where ``w`` is
+    ``1/t``, or a little more if that is nearly 1."""
+    starts, power = [], Fraction(1)
+    while ceil(power) <= limit:
+        if not starts or ceil(power) > starts[-1]:
+            starts.append(ceil(power))
+        power *= max(1 / t, Fraction(11, 10))
+    return starts
 
 
 def _length_band(n: F.Column, t: Fraction) -> F.Column:
@@ -38,39 +75,92 @@ def _length_band(n: F.Column, t: Fraction) -> F.Column:
     return (F.size(F.filter(starts, lambda v: v <= n)) - 1).cast("int")
 
 
+@cache
+def _key_places(t: Fraction) -> tuple[list[tuple], int]:
+    """``n, part, mate, p0, p1, ...`` for every key of a set of ``n`` tokens: the places of its
+    tokens, the part that the set plays, and that of the sets which it meets by this key.
+
+    Also the first band from which on all keys are single tokens, too many to be listed here.
+    """
+    starts, rows = _band_starts(t), []
+    for band, start in enumerate(starts):
+        sizes = range(start, starts[band + 1])
+        longest = sizes[-1]
+        fewest = ceil(t * (longest + max(start, ceil(t * longest))) / (1 + t))
+        if start > LONGEST or comb(longest - fewest + 2, 2) > MOST_KEYS:
+            break
+        for mine, other, others in ((SAME, SAME, sizes), (LOWER, UPPER, range(starts[band + 1], starts[band + 2]))):
+            shared: dict[tuple[int, int, int], int] = {}  # the fewest tokens that a set shares with a similar one
+            for a in sizes:
+                for b in others:
+                    if min(a, b) >= t * max(a, b):
+                        both = ceil(t * (a + b) / (1 + t))
+                        for end in ((a, mine, other), (b, other, mine)):
+                            shared[end] = min(both, shared.get(end, both))
+            k = min([MOST_TOKENS, *shared.values()])
+            while k > 1 and any(comb(n - o + k, k) > MOST_KEYS for (n, _, _), o in shared.items()):
+                k -= 1
+            rows += [(n, 3 * band + part, 3 * band + mate, *places, *[None] * (MOST_TOKENS - k))
+                     for (n, part, mate), o in shared.items() for places in combinations(range(n - o + k), k)]
+    return rows, band
+
+
+def with_keys(sets: DataFrame, t: Fraction) -> DataFrame:
+    """Every set once for each of its keys, with ``part``, ``mate`` and the places of its tokens.
+
+    ``sets`` has ``s``, tokens in the common order, and ``n``, the size of the whole set. Of a set
+    larger than ``s``, the first tokens are missing; keys that need them are left out.
+    """
+    listed, single = _key_places(t)
+    columns = zip(["n", "part", "mate", *PLACES], zip(*listed))
+    places = sets.sparkSession.createDataFrame(pa.table({name: pa.array(values, pa.int32()) for name, values in columns}))
+    several = sets.join(F.broadcast(places), "n")
+    # long sets: the keys are the first tokens, for the set's own band and both neighbours
+    band = _length_band(F.col("n"), t)
+    parts = [F.struct((3 * band).alias("part"), (3 * band).alias("mate")),
+             F.struct((3 * band + LOWER).alias("part"), (3 * band + UPPER).alias("mate")),
+             F.struct((3 * band - 3 + UPPER).alias("part"), (3 * band - 3 + LOWER).alias("mate"))]
+    last = F.expr(f"cast(n - (n * {t.numerator} + {t.denominator - 1}) div {t.denominator} as int)")
+    long = (sets.filter(F.col("n") >= _band_starts(t)[single]).select("*", F.explode(F.array(*parts)).alias("meets"))
+            .select(*sets.columns, "meets.*").filter(F.col("part") >= 3 * single)
+            .select("*", F.explode(F.sequence(F.lit(0), last)).alias(PLACES[0]), *[F.lit(None).cast("int").alias(p) for p in PLACES[1:]]))
+    missing = F.col("n") - F.size("s")
+    both = several.select(long.columns).unionByName(long).filter(F.col(PLACES[0]) >= missing)
+    return both.select(*sets.columns, "part", "mate", *[(F.col(p) - missing).alias(p) for p in PLACES])
+
+
+def key_of(part: str) -> Column:
+    """The join key of a row of ``with_keys``: its tokens and the part named by the column ``part``."""
+    return F.xxhash64(part, *[F.get("s", F.col(p)) for p in PLACES]).alias("key")
+
+
+def in_order(tokens: DataFrame, rarity: DataFrame, *by: str) -> DataFrame:
+    """The tokens (``token``) of each set, rarest first, as ``s``; those without a rarity are left out."""
+    ranked = tokens.join(rarity, "token").groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("held", "token"))).alias("s"))
+    return ranked.select(*by, F.col("s.token").alias("s"))
+
+
+def rarity_of(tokens: DataFrame) -> DataFrame:
+    """``token, held``: how many sets hold each token."""
+    return broadcast_if_bounded(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")), NARROW_ROWS)
+
+
 def similar_set_pairs(sets: DataFrame, id_col: str = "set_id", set_col: str = "tset",
                       threshold: str | float | Fraction = "0.65") -> DataFrame:
-    """``a, b`` (``a < b``) for every pair of distinct non-empty sets with Jaccard >= t.
+    """``a, b`` (``a < b``) for every pair of non-empty sets with Jaccard >= t.
 
-    Each set is exploded once, carrying its size, prefix length and tokens, so neither the
-    prefix selection nor the verification needs a join back to the set table. The prefix is
-    chosen within sets partitioned by id, the token rarity table is broadcast when its size
-    is proven small, and only verified pairs are de-duplicated.
+    Sets are stored once with their tokens in order; every key carries the whole set, so that
+    candidates are verified without a join back.
     """
     t = threshold_fraction(threshold)
-    # prefix length n - ceil(t n) + 1, in integers
-    base = (sets.select(F.col(id_col).alias("id"), F.col(set_col).alias("s"))
-            .filter(F.size("s") > 0)
-            .select("id", "s", F.size("s").alias("n"),
-                    (F.size("s") - F.floor((F.size("s") * F.lit(t.numerator) + F.lit(t.denominator - 1))
-                                           / F.lit(t.denominator)) + 1).cast("int").alias("keep"))
-            .repartition("id"))
-    tokens = base.select("id", "s", "n", "keep", F.explode("s").alias("token"))
-    rarity = broadcast_if_bounded(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")), NARROW_ROWS)
-    ranked = (tokens.join(rarity, "token")
-              .withColumn("pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "token"))))
-    prefix = ranked.filter(F.col("pos") <= F.col("keep")).select("token", "id", "n", "s")
-    # Length bands: sizes whose ratio reaches t lie in the same or adjacent bands, so each
-    # right row is offered to its own band and both neighbours and a left row meets only
-    # sets it could match; a common token shared by sets of very different sizes then never
-    # forms those pairs at all.
-    band = _length_band(F.col("n"), t)
-    left = prefix.select("token", band.alias("band"), F.col("id").alias("a"), F.col("n").alias("na"),
-                         F.col("s").alias("sa"))
-    right = prefix.select("token", F.explode(F.array(band - 1, band, band + 1)).alias("band"),
-                          F.col("id").alias("b"), F.col("n").alias("nb"), F.col("s").alias("sb"))
-    small, large = F.least("na", "nb"), F.greatest("na", "nb")
-    cands = left.join(right, ["token", "band"]).filter((F.col("a") < F.col("b")) & reaches(small, large, t))
+    tokens = (sets.select(F.col(id_col).alias("id"), F.size(set_col).alias("n"), F.col(set_col).alias("s")).repartition("id")
+              .select("id", "n", F.explode("s").alias("token")))
+    keyed = with_keys(materialize(in_order(tokens, rarity_of(tokens), "id", "n"), "ordered-sets"), t)
+    role = F.col("part") % 3
+    left = keyed.filter(role != UPPER).select(key_of("part"), F.col("id").alias("a"), F.col("s").alias("sa"), (role == SAME).alias("same"))
+    right = keyed.filter(role != LOWER).select(key_of("mate"), F.col("id").alias("b"), F.col("s").alias("sb"))
+    small, large = F.least(F.size("sa"), F.size("sb")), F.greatest(F.size("sa"), F.size("sb"))
+    met = left.join(right, "key").filter((~F.col("same") | (F.col("a") < F.col("b"))) & reaches(small, large, t))
     shared = F.size(F.array_intersect("sa", "sb"))
-    union = F.size(F.array_union("sa", "sb"))
-    return cands.filter(reaches(shared, union, t)).select("a", "b").distinct()
+    return (met.filter(reaches(shared, small + large - shared, t))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

@@ -9,40 +9,25 @@ Two ways lead to the entries of a set:
 
 * :func:`overlaps` finds every entry that shares a token, for jobs that report scores below
   the threshold as well;
-* :func:`hits` finds only the entries that reach the threshold. Such an entry shares one of
+* :func:`hits` finds only the entries that reach the threshold. Such an entry shares some of
   its rarest tokens with the set, so tokens that many entries have in common never pair sets
   with all those entries.
-
-The threshold test is done in integers (``shared * den >= union * num`` for a threshold
-``num/den``), so 13 shared tokens in a union of 20 reach 0.65 exactly.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscreen.functions.text import message_key, token_array, token_set
+from textscreen.operators.setsim import in_order, key_of, rarity_of, reaches, threshold_fraction, with_keys
 from textscreen.operators.sizing import NARROW_ROWS, broadcast_if_bounded
 
 DEFAULT_THRESHOLD = "0.65"
 
 
-def threshold_fraction(threshold: str | float | Fraction) -> Fraction:
-    """The threshold as an exact fraction (``"0.65"`` and ``0.65`` both give 13/20)."""
-    if isinstance(threshold, Fraction):
-        return threshold
-    return Fraction(str(threshold))
-
-
-def reaches(shared: Column, union: Column, threshold: str | float | Fraction = DEFAULT_THRESHOLD) -> Column:
-    """Exact test of ``shared / union >= threshold`` in integer arithmetic."""
-    t = threshold_fraction(threshold)
-    return (shared.cast("long") * F.lit(t.denominator)) >= (union.cast("long") * F.lit(t.numerator))
-
-
 def with_token_set(df: DataFrame, text_col: str = "text", out_col: str = "tset",
                    stop_words: list[str] | None = None) -> DataFrame:
     """Add the token set (distinct, sorted) of ``text_col``; null text gives an empty set."""
@@ -102,21 +87,24 @@ def rarest_tokens(entries: DataFrame, threshold: str | float | Fraction = DEFAUL
 
 
 def candidates(sets: DataFrame, entries: DataFrame, threshold: str | float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
-    """``set_key, entry_id, e_tset``: pairs that can reach the threshold by a shared rare token
-    and by their sizes. A pair appears once for each rare token that it shares."""
-    index = broadcast_if_bounded(rarest_tokens(entries, threshold), NARROW_ROWS)
-    return (_exploded(sets).join(index, "token")
-            .filter(reaches(F.least("m_size", "e_size"), F.greatest("m_size", "e_size"), threshold))
-            .select("set_key", "entry_id", "e_tset"))
+    """``set_key, known, m_size, entry_id, e_tset, e_size``: pairs that can reach the threshold by
+    the rare tokens that they share and by their sizes. ``known`` are the set's tokens that any
+    entry has. A pair appears once for each combination of rare tokens that it shares."""
+    t = threshold_fraction(threshold)
+    tokens = entries.select("entry_id", F.col("e_size").alias("n"), F.explode("e_tset").alias("token"))
+    rarity = rarity_of(tokens)
+    index = broadcast_if_bounded(with_keys(in_order(tokens, rarity, "entry_id", "n"), t).select(
+        key_of("mate"), "entry_id", F.col("s").alias("e_tset"), F.col("n").alias("e_size")), NARROW_ROWS)
+    known = in_order(_exploded(sets).withColumnRenamed("m_size", "n"), rarity, "set_key", "n").filter(reaches(F.size("s"), F.col("n"), t))
+    return (with_keys(known, t).select(key_of("part"), "set_key", F.col("s").alias("known"), F.col("n").alias("m_size"))
+            .join(index, "key").filter(reaches(F.least("m_size", "e_size"), F.greatest("m_size", "e_size"), t)).drop("key"))
 
 
 def hits(sets: DataFrame, entries: DataFrame, threshold: str | float | Fraction = DEFAULT_THRESHOLD) -> DataFrame:
     """``set_key, entry_id, shared, union`` of every set and entry that reach the threshold."""
-    sized = candidates(sets, entries, threshold).join(sets, "set_key").select(
-        "set_key", "entry_id", F.size(F.array_intersect("tset", "e_tset")).cast("long").alias("shared"),
-        (F.size("tset") + F.size("e_tset")).alias("both"))
-    union = F.col("both") - F.col("shared")
-    return (sized.select("set_key", "entry_id", "shared", union.alias("union"))
+    shared = F.size(F.array_intersect("known", "e_tset")).cast("long")
+    return (candidates(sets, entries, threshold)
+            .select("set_key", "entry_id", shared.alias("shared"), (F.col("m_size") + F.col("e_size") - shared).alias("union"))
             .filter(reaches(F.col("shared"), F.col("union"), threshold)).distinct())
 
 
