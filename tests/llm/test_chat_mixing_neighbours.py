@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from textscreen.llm import bpe, chat, mixing, neighbours
+from textscreen.llm import bpe, chat, mixing, neighbours, queries, token_counts
 
 
 def test_windows_train_every_answer_once(spark):
@@ -104,3 +104,14 @@ def test_few_vectors_and_copies_still_fill_the_list(spark):
     copied, rare = ({r["vec_id"] for r in found if r["query_id"] == q} for q in (0, 300))
     assert len(copied) == 20 and copied > set(range(1, 15))
     assert rare == set(range(301, 310))
+
+
+def test_mixture_counts_the_tokens_of_every_text(spark):
+    content = bpe.read_vocabulary(bpe.default_vocabulary())
+    texts = [None, "", *[("the sea " if i % 2 else "zqxj#7 ") * (1 + i % 40) for i in range(5000)]]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    counted = queries.with_token_counts(docs)
+    want = token_counts.count_texts(texts, content)
+    assert {r["doc_id"]: r["text_tokens"] for r in counted.collect()} == dict(enumerate(want))
+    mixed = mixing.mix(counted, {"source": F.col("source")}, {}, budget_share=0.5, epochs=1, tokens="text_tokens")
+    assert 0 <= sum(want) / 2 - mixed.agg(F.sum("text_tokens")).first()[0] <= max(want)

@@ -5,8 +5,9 @@ every node divides what it gets among its children by their weights. A child can
 than its tokens times the permitted epochs; what it leaves goes to its siblings, and only
 what a whole branch cannot take goes to the branches beside it. Nodes of weight 0 take nothing.
 
-Tokens are bytes times a rate for each language (or another column), counted on a bounded sample
-of texts: a fixed rate would give languages with long words or large scripts too much.
+Tokens are those that the caller has counted for every document. Without such counts they are
+bytes times a rate, which may differ by language (or another column): a fixed rate would give
+languages with long words or large scripts too much.
 
 A leaf then reads its documents in a pseudo-random order that is fixed by the seed and the
 epoch, whole epochs first, and ends with the longest prefix that fits its budget. The prefix
@@ -26,8 +27,6 @@ from pyspark.sql import functions as F
 
 #: Hash buckets of a leaf.
 BUCKETS = 1024
-#: Texts whose tokens are counted to find the rates.
-SAMPLE_ROWS = 4000
 
 
 def estimated_tokens(text: Column, per_byte: Column | float = 0.25) -> Column:
@@ -36,15 +35,12 @@ def estimated_tokens(text: Column, per_byte: Column | float = 0.25) -> Column:
     return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) * rate)
 
 
-def token_rates(docs: DataFrame, group: str, count: Callable[[Column], Column], rows: int = SAMPLE_ROWS) -> Column:
-    """Tokens per byte of each document's ``group``, counted by ``count`` on about ``rows`` texts.
+def token_rates(docs: DataFrame, group: str, count: Callable[[Column], Column]) -> Column:
+    """Tokens per byte of each document's ``group``, counted by ``count`` on all texts.
 
-    A group that the sample misses gets the rate of the whole sample.
+    A group without texts gets the rate of the whole corpus.
     """
-    texts = docs.filter(F.length("text") > 0)
-    share = min(1.0, rows / max(texts.count(), 1))
-    drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sums = (drawn.select(group, count(F.col("text")).alias("tokens"), F.octet_length("text").alias("bytes"))
+    sums = (docs.filter(F.length("text") > 0).select(group, count(F.col("text")).alias("tokens"), F.octet_length("text").alias("bytes"))
             .groupBy(group).agg(F.sum("tokens"), F.sum("bytes")).collect())
     overall = F.lit(sum(r[1] for r in sums) / sum(r[2] for r in sums) if sums else 0.25)
     named = [F.lit(v) for r in sums if r[0] is not None for v in (r[0], r[1] / r[2])]
@@ -87,16 +83,18 @@ def allot(budget: float, tokens: Mapping[tuple[str, ...], float], weights: Mappi
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple[str, ...], float], budget_share: float = 1.0,
-        epochs: int = 4, seed: int = 0, epoch_name: str = "epoch", per_byte: Column | float = 0.25) -> DataFrame:
+        epochs: int = 4, seed: int = 0, epoch_name: str = "epoch", per_byte: Column | float = 0.25,
+        tokens: str | None = None) -> DataFrame:
     """The documents to train on: all columns of ``docs`` and the epoch of each reading.
 
     ``levels`` name the tree from the top down, with the expression that gives a document's
-    value. The budget is ``budget_share`` times the tokens of the corpus. The number of leaves
+    value. ``tokens`` names the column with each document's tokens; without it they are estimated
+    by ``per_byte``. The budget is ``budget_share`` times the tokens of the corpus. The number of leaves
     is that of the configured sources; one row for each comes to the driver.
     """
     spark = docs.sparkSession
     path = F.array(*[F.coalesce(c.cast("string"), F.lit("unknown")) for c in levels.values()])
-    size = estimated_tokens(F.col("text"), per_byte)
+    size = F.col(tokens) if tokens else estimated_tokens(F.col("text"), per_byte)
 
     # the last epoch that a leaf reads is partial, and has an order of its own
     at = F.pmod(F.xxhash64("doc_id", F.lit(seed), "mix_full"), F.lit(BUCKETS)).cast("int")

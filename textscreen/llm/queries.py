@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscreen.llm import bpe, decontamination, language_id, mixing, near_duplicates, neighbours, personal_data, quality_rules, token_counts, toxicity, whitening
+from textscreen.session import materialize
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -113,15 +114,14 @@ def mixture_levels() -> dict[str, Column]:
     return {"domain": F.when(long, "long").otherwise("short"), "lang": F.col("lang"), "source": F.col("source")}
 
 
-def language_rates(docs: DataFrame) -> Column:
-    """Tokens per byte of each document's language."""
+def with_token_counts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text_tokens``, the tokens of each whole text. Stored, since a mixture reads them several times."""
     content = bpe.read_vocabulary(bpe.default_vocabulary())
-    return mixing.token_rates(docs, "lang", lambda text: token_counts.token_count(text, content))
+    return materialize(docs.withColumn("text_tokens", token_counts.token_count(F.col("text"), content)), "counted-documents")
 
 
 def training_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The corpus mixed anew to target weights: which documents to read, in which epochs."""
-    docs = documents(spark, root)
-    rates = language_rates(docs)
-    mixed = mixing.mix(docs, mixture_levels(), MIXTURE, budget_share=1.0, epochs=4, seed=1, per_byte=rates)
-    return mixed.select("doc_id", "lang", "source", "epoch", mixing.estimated_tokens(F.col("text"), rates).alias("tokens"))
+    docs = with_token_counts(documents(spark, root))
+    mixed = mixing.mix(docs, mixture_levels(), MIXTURE, budget_share=1.0, epochs=4, seed=1, tokens="text_tokens")
+    return mixed.select("doc_id", "lang", "source", "epoch", F.col("text_tokens").alias("tokens"))
