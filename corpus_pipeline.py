@@ -49,8 +49,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents chosen so that their tokens come closest to the target weights, each read once."""
-    return mixing.mix(docs, queries.mixture_levels(), queries.MIXTURE, budget_share=0.8, epochs=1, seed=1,
-                      per_byte=queries.language_rates(docs)).select(docs.columns)
+    return mixing.mix(queries.with_token_counts(docs), queries.mixture_levels(), queries.MIXTURE, budget_share=0.8, epochs=1,
+                      seed=1, tokens="text_tokens").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
