@@ -33,8 +33,8 @@ def one_slip_apart(words: DataFrame, targets: DataFrame) -> DataFrame:
 
     Words longer than any target by more than a character are left out at once.
     """
-    longest = F.broadcast(targets.agg(F.max(F.length("token")).alias("longest")))
-    short_enough = words.join(longest, F.length("token") <= F.col("longest") + 1).select("token")
+    longest = targets.agg(F.max(F.length("token"))).first()[0] or 0
+    short_enough = words.filter(F.length("token") <= longest + 1).select("token")
     pairs = _shortened(short_enough, "a").join(broadcast_if_bounded(_shortened(targets, "b"), NARROW_ROWS), "rest")
     added = (F.col("a.place") == 0) != (F.col("b.place") == 0)
     replaced = F.col("a.place") == F.col("b.place")
