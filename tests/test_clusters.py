@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from textscreen.operators.setsim import key_of, similar_set_pairs, with_keys
+from textscreen.operators.setsim import key_of, similar_set_links, similar_set_pairs, with_keys
 from textscreen.operators.similar import with_token_set
 from textscreen.plans.clusters import clusters
 from textscreen.sources.tables import read_table
@@ -104,3 +104,11 @@ def test_pairs_of_all_sizes_match_brute_force(spark, threshold):
     want = {(a, b) for b in range(len(sets)) for a in range(b)
             if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(threshold)}
     assert {tuple(r) for r in similar_set_pairs(rows, threshold=threshold).collect()} == want
+
+
+def test_links_of_a_wave_do_not_grow_with_its_square(spark):
+    # made-up wave: 60 texts that differ in one word, so all 1,770 pairs are similar
+    wave = spark.range(60).select(F.col("id").alias("set_id"), F.array_sort(F.array(
+        *[F.lit(w) for w in "abcd"], F.concat(F.lit("w"), F.col("id")))).alias("tset"))
+    links = similar_set_links(wave).distinct().collect()
+    assert {(r["a"], r["b"]) for r in links} == {(0, i) for i in range(1, 60)}
