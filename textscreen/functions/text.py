@@ -83,9 +83,9 @@ def token_array(key: Column | str, stop_words: Iterable[str] | None = None,
     The key is already lowercase, so comparing it with the lowercased stop words ignores case.
     """
     words = english_stop_words() if stop_words is None else [w.lower() for w in stop_words]
-    stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
     parts = F.split(_col(key), " ")
-    kept = F.filter(parts, lambda t: (F.length(t) >= min_length) & ~F.array_contains(stop, t))
+    # isin looks long lists up by hash; array_contains would compare each token with every stop word
+    kept = F.filter(parts, lambda t: (F.length(t) >= min_length) & ~t.isin(words))
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 
