@@ -53,6 +53,16 @@ def test_common_token_forms_no_pairs(spark):
     assert {r["entry_id"] for r in found.collect()} == {7}
 
 
+def test_short_sets_meet_once_and_only_if_similar(spark):
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(8)]
+    messages = list({frozenset(draw.choices(words, k=6)) for _ in range(60)})
+    entries = list({frozenset(draw.choices(words, k=6)) for _ in range(40)})
+    left, right = _tables(spark, messages, entries)
+    similar_ones = sum(Fraction(len(m & e), len(m | e)) >= Fraction(13, 20) for m in messages for e in entries)
+    assert similar.candidates(similar.distinct_sets(left), similar.distinct_entries(right)).count() == similar_ones
+
+
 def test_broadcast_is_judged_by_bytes(spark):
     few = spark.createDataFrame([(1, "x" * 5000)], "id long, text string")
     assert "ResolvedHint" in sizing.broadcast_if_bounded(few)._jdf.queryExecution().analyzed().toString()
