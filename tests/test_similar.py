@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import pytest
 
-from textscreen.operators import similar, sizing
+from textscreen.operators import minhash, similar, sizing
 
 MESSAGE, ENTRY = "id long, tset array<string>", "entry_id long, e_tset array<string>, e_size int"
 
@@ -63,6 +63,13 @@ def test_short_sets_meet_once_and_only_if_similar(spark):
     assert similar.candidates(similar.distinct_sets(left), similar.distinct_entries(right)).count() == similar_ones
 
 
+def test_minhash_moves_no_messages(spark):
+    messages, entries = _tables(spark, [{"a", "b"}, {"c"}, set()], [{"a", "b"}, {"a", "b", "d"}])
+    for search in (minhash.candidate_pairs, minhash.score_messages):
+        plan = search(messages, entries, "id")._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(id" not in plan and "SortMergeJoin" not in plan
+
+
 def test_broadcast_is_judged_by_bytes(spark):
     few = spark.createDataFrame([(1, "x" * 5000)], "id long, text string")
     assert "ResolvedHint" in sizing.broadcast_if_bounded(few)._jdf.queryExecution().analyzed().toString()

@@ -30,24 +30,27 @@ def _table_hash(table: int):
     return lambda token: F.xxhash64(F.lit(table), token)
 
 
+def _entry_index(entries: DataFrame, num_tables: int) -> DataFrame:
+    """``tbl, h, entry_id, e_tset, e_signature`` for each signature value of every entry with tokens."""
+    signed = entries.filter(F.size("e_tset") > 0).select("entry_id", "e_tset", signature("e_tset", num_tables).alias("e_signature"))
+    return signed.select("*", F.posexplode("e_signature").alias("tbl", "h"))
+
+
 def candidate_pairs(messages: DataFrame, entries: DataFrame, id_col: str,
                     num_tables: int = DEFAULT_TABLES) -> DataFrame:
     """Message-entry pairs colliding in at least one table and sharing a token, once each:
     ``id, entry_id, shared, union, similarity`` with the exact Jaccard similarity.
 
-    ``messages`` holds ``id_col`` and ``tset``; ``entries`` holds ``entry_id`` and ``e_tset``.
+    ``messages`` holds ``id_col`` and ``tset``; ``entries`` holds ``entry_id`` and ``e_tset``. A
+    pair counts in the first table where it collides, so pairs need not be gathered.
     """
-    m = (messages.filter(F.size("tset") > 0)
-         .select(id_col, "tset", F.posexplode(signature("tset", num_tables)).alias("tbl", "h")))
-    e = broadcast_if_bounded(
-        entries.filter(F.size("e_tset") > 0)
-        .select("entry_id", "e_tset", F.posexplode(signature("e_tset", num_tables)).alias("tbl", "h")), WIDE_ROWS)
-    hits = (m.join(e, ["tbl", "h"])
-            .groupBy(id_col, "entry_id")
-            .agg(F.first("tset").alias("tset"), F.first("e_tset").alias("e_tset")))
+    signed = messages.filter(F.size("tset") > 0).select(id_col, "tset", signature("tset", num_tables).alias("signature"))
+    index = broadcast_if_bounded(_entry_index(entries, num_tables), WIDE_ROWS)
+    met = signed.select("*", F.posexplode("signature").alias("tbl", "h")).join(index, ["tbl", "h"])
+    for table in range(num_tables - 1):
+        met = met.filter((F.col("tbl") <= table) | (F.col("signature")[table] != F.col("e_signature")[table]))
     shared = F.size(F.array_intersect("tset", "e_tset"))
-    union = F.size(F.array_union("tset", "e_tset"))
-    scored = hits.select(id_col, "entry_id", shared.alias("shared"), union.alias("union"))
+    scored = met.select(id_col, "entry_id", shared.alias("shared"), (F.size("tset") + F.size("e_tset") - shared).alias("union"))
     return (scored.filter(F.col("shared") > 0)
             .withColumn("similarity", (F.col("shared") / F.col("union")).cast("double")))
 
@@ -56,23 +59,22 @@ def score_messages(messages: DataFrame, entries: DataFrame, id_col: str,
                    num_tables: int = DEFAULT_TABLES) -> DataFrame:
     """``id, similarity, shared, union``: the best MinHash candidate of every message.
 
-    One pass over the messages: each explodes into its ``num_tables`` signature values (null
-    values when it has no tokens), left-joins the entry index on ``(table, value)`` and is
-    aggregated on its id partitioning. Messages without a candidate get similarity 0.0.
+    Entries with the same signature value are one row of the index, so each table adds its
+    candidates to a message by a join that keeps one row for it. Messages without a candidate get
+    similarity 0.0.
     """
-    parted = messages.repartition(id_col)
-    rows = parted.select(id_col, "tset", F.posexplode_outer(signature("tset", num_tables)).alias("tbl", "h"))
-    e = broadcast_if_bounded(
-        entries.filter(F.size("e_tset") > 0)
-        .select("entry_id", "e_tset", F.posexplode(signature("e_tset", num_tables)).alias("tbl", "h")), WIDE_ROWS)
-    # A pair colliding in several tables repeats the same exact score, which max absorbs.
-    joined = rows.join(e, ["tbl", "h"], "left")
-    shared = F.size(F.array_intersect("tset", "e_tset"))
-    union = F.size(F.array_union("tset", "e_tset"))
-    scored = joined.select(id_col, "entry_id", shared.alias("shared"), union.alias("union"))
-    candidate = F.when(F.col("entry_id").isNotNull() & (F.col("shared") > 0), F.struct(
-        (F.col("shared") / F.col("union")).cast("double").alias("similarity"),
-        F.col("shared").alias("shared"), F.col("union").alias("union")))
-    best = scored.groupBy(id_col).agg(F.max(candidate).alias("b"))
-    return best.select(id_col, F.coalesce(F.col("b.similarity"), F.lit(0.0)).alias("similarity"),
-                       F.col("b.shared").alias("shared"), F.col("b.union").alias("union"))
+    index = broadcast_if_bounded(_entry_index(entries, num_tables).groupBy("tbl", "h").agg(F.collect_set("e_tset").alias("sets")), WIDE_ROWS)
+    rows = messages.select(id_col, "tset", signature("tset", num_tables).alias("signature"))
+    for table in range(num_tables):
+        met = index.filter(F.col("tbl") == table).select(F.col("h").alias(f"h{table}"), F.col("sets").alias(f"sets{table}"))
+        rows = rows.join(met, F.col("signature")[table] == F.col(f"h{table}"), "left")
+
+    def score(e_tset: F.Column) -> F.Column:
+        shared = F.size(F.array_intersect("tset", e_tset))
+        union = F.size("tset") + F.size(e_tset) - shared
+        return F.struct((shared / union).cast("double").alias("similarity"), shared.alias("shared"), union.alias("union"))
+
+    best = F.greatest(*[F.array_max(F.transform(f"sets{table}", score)) for table in range(num_tables)])
+    found = rows.select(id_col, best.alias("b")).withColumn("b", F.when(F.col("b.shared") > 0, F.col("b")))
+    return found.select(id_col, F.coalesce(F.col("b.similarity"), F.lit(0.0)).alias("similarity"),
+                        F.col("b.shared").alias("shared"), F.col("b.union").alias("union"))
