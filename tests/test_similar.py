@@ -63,6 +63,12 @@ def test_short_sets_meet_once_and_only_if_similar(spark):
     assert similar.candidates(similar.distinct_sets(left), similar.distinct_entries(right)).count() == similar_ones
 
 
+def test_tasks_grow_in_number_instead_of_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(similar, "MESSAGES_PER_TASK", 10)
+    left, _ = _tables(spark, [{f"w{i}"} for i in range(400)], [{"w1"}])
+    assert similar._sized_sets(left).rdd.getNumPartitions() == 41
+
+
 def test_minhash_moves_no_messages(spark):
     messages, entries = _tables(spark, [{"a", "b"}, {"c"}, set()], [{"a", "b"}, {"a", "b", "d"}])
     for search in (minhash.candidate_pairs, minhash.score_messages):

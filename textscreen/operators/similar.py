@@ -37,6 +37,9 @@ from textscreen.session import materialize
 
 DEFAULT_THRESHOLD = "0.65"
 
+#: Messages whose token sets one task scores. A task keeps every entry that its sets touch in memory.
+MESSAGES_PER_TASK = 50_000
+
 
 def with_token_set(df: DataFrame, text_col: str = "text", out_col: str = "tset",
                    stop_words: list[str] | None = None) -> DataFrame:
@@ -58,7 +61,17 @@ def with_set_key(df: DataFrame) -> DataFrame:
 
 def distinct_sets(messages: DataFrame) -> DataFrame:
     """``set_key, tset`` of every distinct non-empty token set, partitioned by ``set_key``."""
-    return with_set_key(messages.select("tset").distinct()).filter("set_key IS NOT NULL").repartition("set_key")
+    return _with_distinct_key(messages).repartition("set_key")
+
+
+def _with_distinct_key(messages: DataFrame) -> DataFrame:
+    return with_set_key(messages.select("tset").distinct()).filter("set_key IS NOT NULL")
+
+
+def _sized_sets(stored: DataFrame) -> DataFrame:
+    """``distinct_sets`` of a stored table, in more partitions the more messages it has."""
+    tasks = max(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // MESSAGES_PER_TASK + 1)
+    return _with_distinct_key(stored).repartition(tasks, "set_key")
 
 
 def distinct_entries(entries: DataFrame) -> DataFrame:
@@ -153,7 +166,7 @@ def score_messages(messages: DataFrame, entries: DataFrame, threshold: str | flo
     repeated for each step that reads them.
     """
     messages = materialize(with_set_key(messages), "screened-messages")
-    sets, single = distinct_sets(messages), distinct_entries(entries)
+    sets, single = _sized_sets(messages), distinct_entries(entries)
     found = hits(sets, single, threshold) if hits_only else overlaps(sets, single)
     ranked = F.struct((F.col("shared") / F.col("union")).cast("double").alias("similarity"),
                       (-F.col("entry_id")).alias("neg_id"), "shared", "union")
@@ -171,7 +184,7 @@ def similar_pairs(messages: DataFrame, entries: DataFrame, id_col: str,
     Pairs are found between distinct sets; only the result names each message and entry.
     """
     messages = materialize(with_set_key(messages.select(id_col, "tset")), "screened-messages")
-    found = hits(distinct_sets(messages), distinct_entries(entries), threshold)
+    found = hits(_sized_sets(messages), distinct_entries(entries), threshold)
     alike = entries.select("entry_id", F.min("entry_id").over(Window.partitionBy("e_tset")).alias("first_id"))
     named = found.withColumnRenamed("entry_id", "first_id").join(alike, "first_id")
     return messages.select(id_col, "set_key").join(named, "set_key").select(
