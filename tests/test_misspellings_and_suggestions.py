@@ -8,6 +8,7 @@ import pytest
 
 from tests.plain import STOP_WORDS, THRESHOLD, Screen, key, similarity, token_set
 from textscreen.jobs import JOBS
+from textscreen.operators import phrase_mining
 from textscreen.operators.misspellings import one_slip_apart
 from textscreen.operators.phrase_mining import blocked_phrases
 from textscreen.plans.common import blocklist, messages
@@ -104,3 +105,14 @@ def test_suggestions_from_small_logs(spark):
     listed = spark.createDataFrame([(f[0],) for f in found], "key string")
     assert blocked_phrases(log, listed, least_authors=3).count() == 0
     assert blocked_phrases(log.limit(0), none).count() == 0
+
+
+def test_long_repetitions_take_few_rounds(spark, monkeypatch):
+    # made-up spam: one word, repeated 60 to 75 times; only from 68 times on is it blocked
+    rows = [(str(n), "lol " * n, "Blocked" if n >= 68 else "Allowed") for n in range(60, 76)]
+    log, none = spark.createDataFrame(rows, "user_id string, text string, status string"), spark.createDataFrame([], "key string")
+    tables = []
+    materialize = phrase_mining.materialize
+    monkeypatch.setattr(phrase_mining, "materialize", lambda df, name: tables.append(name) or materialize(df, name))
+    assert [tuple(r) for r in blocked_phrases(log, none).collect()] == [(" ".join(["lol"] * 61), 15, 8, 8)]
+    assert len(tables) < 25

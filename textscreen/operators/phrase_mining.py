@@ -1,26 +1,82 @@
 """Phrases that many authors' blocked messages share: candidates for the blocklist.
 
-Phrases grow word by word. What too few authors wrote stays rare however it grows, and a phrase that
-already qualifies, or that the blocklist has, makes longer ones needless. So each round only looks at
-places where both shorter phrases are still open, and few are after the first rounds.
+What too few authors wrote stays rare however it grows, and a phrase that already qualifies, or that
+the blocklist has, makes longer ones needless. So longer phrases are only looked for in passages
+where every shorter one is still open, and few are after the first rounds.
 
-Equal messages are searched once. A phrase that only one distinct message holds is settled as well:
-longer ones stand in the same rows. Repeated long texts therefore take no rounds of their own; the
-number of rounds is the length of the longest open passage that different messages share.
+Each round doubles the length. In a passage whose phrases of ``n`` words are all open, a phrase of up
+to ``2 * n`` words is known by its first ``n`` words, its last ``n`` words and its length. Messages
+that repeat a word a thousand times therefore take about ten rounds, not a thousand.
+
+Equal messages of one author are searched once. A phrase that only one distinct message holds is
+settled as well: longer ones stand in the same rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscreen.functions.text import message_key, token_array
+from textscreen.operators.phrases import phrases_in
+from textscreen.operators.sizing import broadcast_if_bounded
 from textscreen.session import discard, materialize, stored
+from textscreen.sources.tables import spread
 
 LEAST_AUTHORS = 5
 
+_POST = ["post", "message", "author", "n", "blocked"]
+
+
+def _joint(first: Column, last: Column, more: Column) -> Column:
+    """What tells a phrase from others: its beginning, its end, and how many words later the end starts."""
+    return F.concat_ws(" ", first, last, more)
+
+
+def _judged(posts: DataFrame, phrases: Column, least_authors: int) -> DataFrame:
+    """Counts for each of the ``phrases`` (distinct in each post) that enough authors were blocked for."""
+    # a few posts with long passages are enough work for every core
+    held = spread(posts).select(F.explode(phrases).alias("joint"), "message", "author", "n", "blocked")
+    return (held.groupBy("joint").agg(
+        F.sum("n").alias("row_count"), F.sum("blocked").alias("blocked_count"), F.count_distinct("author").alias("authors"),
+        (F.min("message") < F.max("message")).alias("shared")).filter(F.col("authors") >= least_authors))
+
+
+def _passages(places: DataFrame, still_open: DataFrame, posts: DataFrame) -> DataFrame:
+    """``posts`` with their ``passages``: the names of open phrases that start at neighbouring words.
+
+    ``places`` has the ``joint`` of the phrase at each ``place`` of a ``part`` of a post.
+    """
+    known = places.join(broadcast_if_bounded(still_open.select("joint", "name")), "joint")
+    nth = F.row_number().over(Window.partitionBy("post", "part").orderBy("place"))
+    runs = (known.select("post", "part", "place", "name", (F.col("place") - nth).alias("run")).groupBy("post", "part", "run")
+            .agg(F.array_sort(F.collect_list(F.struct("place", "name"))).alias("run_names")).filter(F.size("run_names") > 1))
+    return runs.groupBy("post").agg(F.collect_list("run_names.name").alias("passages")).join(posts.select(_POST), "post")
+
+
+def _longer(length: int) -> Column:
+    """The distinct phrases of ``length + 1`` to ``2 * length`` words in a post's ``passages``."""
+    def starting(names: Column, place: Column) -> Column:
+        ends = F.sequence(F.lit(1), F.least(F.lit(length), F.size(names) - 1 - place))
+        return F.transform(ends, lambda more: _joint(F.get(names, place), F.get(names, place + more), more))
+
+    def inside(names: Column) -> Column:
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(names) - 2), lambda place: starting(names, place)))
+
+    return F.array_distinct(F.flatten(F.transform("passages", inside)))
+
+
+def _spelled(judged: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``phrase``, the words behind ``joint``, and ``more``, how many of them follow its beginning."""
+    part = F.split("joint", " ")
+    names = broadcast_if_bounded(known.select("name", "phrase"))
+    return (judged.select("*", part[0].cast("long").alias("first"), part[1].cast("long").alias("last"), part[2].cast("int").alias("more"))
+            .join(names.toDF("first", "beginning"), "first").join(names.toDF("last", "end"), "last")
+            .withColumn("phrase", F.expr("concat_ws(' ', beginning, substring_index(end, ' ', -more))"))
+            .drop("first", "last", "beginning", "end"))
+
 
 def blocked_phrases(log: DataFrame, keys: DataFrame, least_authors: int = LEAST_AUTHORS) -> DataFrame:
     """``phrase, row_count, blocked_count, authors`` of the shortest phrases that qualify.
@@ -32,32 +88,39 @@ def blocked_phrases(log: DataFrame, keys: DataFrame, least_authors: int = LEAST_
     """
     spark = log.sparkSession
     keyed = log.select(message_key("text").alias("key"), "user_id", (F.col("status") == "Blocked").alias("blocked")).filter("key <> ''")
-    posts = materialize(keyed.groupBy(F.unhex(F.md5("key")).alias("id"), "user_id").agg(
-        F.first("key").alias("key"), F.count(F.lit(1)).alias("n"), F.count_if("blocked").alias("blocked")), "phrase-posts")
-    counts = posts.select("id", "n", "blocked", F.when(F.col("blocked") > 0, F.col("user_id")).alias("author"))
-    listed = keys.filter(F.size(token_array("key")) > 0).select(F.col("key").alias("phrase"))
-    texts = posts.groupBy("id").agg(F.split(F.first("key"), " ").alias("words"))
-    open_places, location = texts.select("*", F.sequence(F.lit(1), F.size("words")).alias("places")), None
-    results, length = [], 1
+    counted = keyed.groupBy("key", "user_id").agg(F.count(F.lit(1)).alias("n"), F.count_if("blocked").alias("blocked"))
+    posts, location = stored(counted.select(
+        F.monotonically_increasing_id().alias("post"), F.xxhash64("key").alias("message"), F.split("key", " ").alias("words"),
+        F.when(F.col("blocked") > 0, F.col("user_id")).alias("author"), "n", "blocked"), "phrase-posts")
+    listed = keys.filter(F.size(token_array("key")) > 0).select(F.col("key").alias("phrase"), F.lit(True).alias("listed")).distinct()
+    # single words first; from then on, all phrases of up to twice the length at once
+    judged = _judged(posts, F.array_distinct("words"), least_authors).withColumns({"phrase": F.col("joint"), "more": F.lit(1)})
+    places, results, length = None, [], 1
     while True:
-        phrase = F.array_join(F.slice("words", F.col("place"), F.lit(length)), " ")
-        held = open_places.select("id", F.explode("places").alias("place"), "words").select("id", "place", phrase.alias("phrase"))
-        judged = (held.select("id", "phrase").distinct().join(counts, "id").groupBy("phrase")
-                  .agg(F.sum("n").alias("row_count"), F.sum("blocked").alias("blocked_count"), F.count_distinct("author").alias("authors"),
-                       (F.min("id") < F.max("id")).alias("shared"))
-                  .filter(F.col("authors") >= least_authors).join(listed, "phrase", "left_anti")
-                  .withColumn("mostly_blocked", 2 * F.col("blocked_count") > F.col("row_count"))
-                  .withColumn("qualifies", F.col("mostly_blocked") & (F.size(token_array("phrase")) > 0)))
-        judged = materialize(judged, "phrases")
-        results.append(judged.filter("qualifies").select("phrase", "row_count", "blocked_count", "authors"))
-        still_open = judged.filter("NOT qualifies AND (shared OR mostly_blocked)").select("phrase")
+        mostly_blocked = 2 * F.col("blocked_count") > F.col("row_count")
+        judged = materialize(
+            judged.join(listed, "phrase", "left").withColumn("listed", F.col("listed").isNotNull())
+            .withColumn("qualifies", ~F.col("listed") & mostly_blocked & (F.size(token_array("phrase")) > 0))
+            .withColumn("open", ~F.col("listed") & ~F.col("qualifies") & (F.col("shared") | mostly_blocked))
+            .withColumn("name", F.xxhash64("joint")), "phrases")
+        ends = judged.filter("listed OR qualifies").select(F.col("phrase").alias("key"), F.lit(0).alias("first_entry_id"))
+        # phrases of one round can contain each other; each one that ends the search is found in itself as well
+        inside = phrases_in(judged.withColumnRenamed("phrase", "key"), ends).select(F.col("key").alias("phrase"), "phrase_count")
+        settled = judged.join(inside, "phrase", "left")
+        results.append(settled.filter("qualifies AND phrase_count = 1").select("phrase", "row_count", "blocked_count", "authors"))
+        still_open = materialize(settled.filter((F.col("more") == length) & F.col("open") & F.col("phrase_count").isNull())
+                                 .select("joint", "name", "phrase"), "open-phrases")
         if still_open.isEmpty():
             return reduce(DataFrame.unionByName, results)
-        # a longer phrase starts where one open phrase is followed by another
-        places = held.join(still_open, "phrase").groupBy("id").agg(F.collect_list("place").alias("places"))
-        longer = places.select("id", F.array_intersect("places", F.transform("places", lambda p: p - 1)).alias("places")).filter(F.size("places") > 0)
-        old = location
-        open_places, location = stored(longer.join(texts, "id"), "phrase-places")
-        if old:
+        if places is None:
+            # whole texts are the first passages: _spelled drops pairs with a settled word, which costs less than cutting every text
+            posts = posts.filter(F.size("words") > 1).select(*_POST, F.array(F.transform("words", lambda w: F.xxhash64(w))).alias("passages"))
+        else:
+            old = location
+            posts, location = stored(_passages(places, still_open, posts), "phrase-passages")
             discard(spark, old)
-        length += 1
+            length *= 2
+        judged = _spelled(_judged(posts, _longer(length), least_authors), still_open)
+        parts = posts.select("post", F.posexplode("passages").alias("part", "names")).filter(F.size("names") > length)
+        places = parts.select("post", "part", "names", F.explode(F.sequence(F.lit(0), F.size("names") - 1 - length)).alias("place")).select(
+            "post", "part", "place", _joint(F.get("names", F.col("place")), F.get("names", F.col("place") + length), F.lit(length)).alias("joint"))
