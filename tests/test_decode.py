@@ -116,3 +116,16 @@ def test_publish_matches_python(spark, data_dir, scale):
             want[r["record_id"]] = payload
     got = {r["record_id"]: json.loads(r["value_json"]) for r in encode_lines(records).collect()}
     assert got == want
+
+
+def test_each_payload_is_checked_once(spark, data_dir):
+    plan = decode_messages(read_table(spark, f"{data_dir}/sf0.001", "chat_records"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lengthOfJsonArray") == 2
+
+
+def test_one_object_and_nothing_else(spark):
+    # payloads made up for the test, broken on purpose so that they close a surrounding array early
+    good = [b'{"text": "a]"}', b' \t\r\n{"text": "[a"} ', b'{"text": "b", "tags": [1]}']
+    bad = [b'{"text": "a"}, 5]', b'{"text": "a"}]', b'{"text":"a"},{}]{}', b'{"text": "a"},', b'{"text": "a"}, {}', b'[{"text": "a"}]', b'"text"', b'{"text": "a"']
+    records = spark.createDataFrame(list(enumerate([*good, *bad])), "record_id long, value binary")
+    assert sorted(r["record_id"] for r in decode_messages(records).collect()) == [0, 1, 2]

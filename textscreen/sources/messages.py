@@ -29,13 +29,14 @@ _STRICT_JSON = {
 def _one_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` holds exactly one well-formed JSON object and nothing else.
 
-    Wrapping the text as ``[text]`` and ``[text,0]`` and asking for array lengths of 1 and 2
-    rejects trailing characters, which a plain parse would ignore.
+    A plain parse would ignore trailing characters, but ``[text,0]`` has two elements only if
+    ``text`` is one value. A text with a bracket of its own could close that array early, so
+    there ``[text]`` must have one element as well.
     """
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     closed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    is_object = F.json_object_keys(text).isNotNull()
-    return F.coalesce(single & closed & is_object & parsed[_CORRUPT].isNull(), F.lit(False))
+    single = ~F.contains(text, F.lit("]")) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    is_object = F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))
+    return F.coalesce(is_object & parsed[_CORRUPT].isNull() & closed & single, F.lit(False))
 
 
 def decode_payloads(df: DataFrame, value_col: str = "value", replace_invalid: bool = False,
@@ -56,8 +57,9 @@ def decode_payloads(df: DataFrame, value_col: str = "value", replace_invalid: bo
     parsed = F.from_json(text, T.StructType(read), _STRICT_JSON)
     empty = F.col(value_col).isNull() | (F.length(F.col(value_col)) == 0)
     valid_utf8 = F.lit(True) if replace_invalid else F.coalesce(F.is_valid_utf8(raw), F.lit(False))
-    staged = df.withColumn("_parsed", parsed)
-    wellformed = valid_utf8 & _one_json_object(text, F.col("_parsed"))
+    # a column of its own, since a generator would check the text again for every field
+    staged = df.withColumn("_parsed", parsed).withColumn("_wellformed", valid_utf8 & _one_json_object(text, F.col("_parsed")))
+    wellformed = F.col("_wellformed")
     fields = [F.when(wellformed, F.col("_parsed")[c]).alias(c) for c in (*MESSAGE_FIELDS, *extra)]
     any_field = F.coalesce(*fields[:len(MESSAGE_FIELDS)]).isNotNull()
     state = (F.when(empty, "empty").when(~wellformed, "malformed")
