@@ -80,3 +80,10 @@ def test_broadcast_is_judged_by_bytes(spark):
     few = spark.createDataFrame([(1, "x" * 5000)], "id long, text string")
     assert "ResolvedHint" in sizing.broadcast_if_bounded(few)._jdf.queryExecution().analyzed().toString()
     assert sizing.broadcast_if_bounded(few, max_bytes=1000) is few
+
+
+def test_messages_without_tokens_take_no_part_in_the_join(spark):
+    left, right = _tables(spark, [set(), set(), {"a"}], [{"a"}])
+    found = similar.score_messages(left, right)
+    assert "isnotnull(set_key" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["id"], r["best_similarity"]) for r in found.collect()) == [(0, 0.0), (1, 0.0), (2, 1.0)]

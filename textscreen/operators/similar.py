@@ -163,7 +163,10 @@ def score_messages(messages: DataFrame, entries: DataFrame, threshold: str | flo
     which spares looking at them.
 
     Messages are stored once with their token sets, so that decoding and splitting them is not
-    repeated for each step that reads them.
+    repeated for each step that reads them. The best entries are stored as well, so that the join
+    back is between plain tables, where the messages of a popular text can be dealt to many tasks.
+    Messages without tokens, a share of any chat, take no part in it: having no key, they would all
+    meet in one task.
     """
     messages = materialize(with_set_key(messages), "screened-messages")
     sets, single = _sized_sets(messages), distinct_entries(entries)
@@ -173,8 +176,10 @@ def score_messages(messages: DataFrame, entries: DataFrame, threshold: str | flo
     best = found.groupBy("set_key").agg(F.max(ranked).alias("b")).select(
         "set_key", F.col("b.similarity").alias("best_similarity"), (-F.col("b.neg_id")).alias("best_entry_id"),
         reaches(F.col("b.shared"), F.col("b.union"), threshold).alias("similar_hit"))
-    return (messages.join(best, "set_key", "left").drop("set_key", "tset")
-            .fillna({"best_similarity": 0.0, "similar_hit": False}))
+    best = materialize(best, "best-entries")
+    without = messages.filter("set_key IS NULL").select("*", *[F.lit(None).cast(best.schema[c].dataType).alias(c) for c in best.columns[1:]])
+    return (messages.filter("set_key IS NOT NULL").join(best, "set_key", "left").unionByName(without)
+            .drop("set_key", "tset").fillna({"best_similarity": 0.0, "similar_hit": False}))
 
 
 def similar_pairs(messages: DataFrame, entries: DataFrame, id_col: str,
