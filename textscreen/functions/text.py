@@ -91,4 +91,4 @@ def token_array(key: Column | str, stop_words: Iterable[str] | None = None,
 
 def token_set(tokens: Column | str) -> Column:
     """The distinct tokens in a canonical (sorted) order, so equal sets compare equal."""
-    return F.array_sort(F.array_distinct(_col(tokens)))
+    return F.sort_array(F.array_distinct(_col(tokens)))

@@ -7,8 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscreen.functions.text import token_array, token_set
 from textscreen.operators.exact import blocklist_keys, match_exact, with_key
-from textscreen.operators.similar import DEFAULT_THRESHOLD, entry_token_sets, score_messages, with_token_set
+from textscreen.operators.similar import DEFAULT_THRESHOLD, entry_token_sets, score_messages
 from textscreen.sources.messages import decode_messages
 from textscreen.sources.tables import read_table
 
@@ -52,7 +53,8 @@ def screen_texts(df: DataFrame, entries_source: DataFrame, text_col: str = "text
     out = match_exact(keyed, blocklist_keys(entries_source))
     out = out.withColumn("exact_hit", F.col("matched_entry_id").isNotNull())
     if similar:
-        out = score_messages(with_token_set(out, text_col), entry_token_sets(entries_source), threshold, hits_only)
+        tokens = token_set(token_array("processed_text"))
+        out = score_messages(out.withColumn("tset", tokens), entry_token_sets(entries_source), threshold, hits_only)
     return out
 
 
