@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -62,3 +63,13 @@ def test_links_are_found_among_texts_of_shared_passages(spark, monkeypatch, bloc
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_remembered_word_hashes_take_little_memory():
+    tracemalloc.start()
+    hashes = forest._WordHashes()
+    for i in range(forest.REMEMBERED):
+        hashes[b"word%d" % i]
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken < 32 << 20

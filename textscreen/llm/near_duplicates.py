@@ -53,8 +53,9 @@ BLOCK = 1000
 #: Trees whose leading values may together divide a crowded region. At a similarity of 0.8 two nodes
 #: share the start of fewer than three trees about four times in ten thousand pairs.
 DEPTH = 3
-#: Word hashes that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Word hashes that a Python worker remembers before it starts afresh. Workers outlive a job, and
+#: with them what they remember; rare words are hashed again as fast as they are looked up.
+REMEMBERED = 100_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
