@@ -116,3 +116,27 @@ def test_long_repetitions_take_few_rounds(spark, monkeypatch):
     monkeypatch.setattr(phrase_mining, "materialize", lambda df, name: tables.append(name) or materialize(df, name))
     assert [tuple(r) for r in blocked_phrases(log, none).collect()] == [(" ".join(["lol"] * 61), 15, 8, 8)]
     assert len(tables) < 25
+
+
+def test_only_passages_with_a_candidate_are_kept(spark, monkeypatch):
+    # made-up chat: authors are blocked for both pairs of words, but never for all three in a row
+    rows = [(str(i), text, "Blocked") for i in range(5) for text in (f"cheap red tail{i} red shoes", f"head{i} cheap red x{i}")]
+    rows += [(user, f"cheap red shoes {i}", "Allowed") for i in range(20) for user in ("a", None)]
+    # these four words in a row qualify, though each pair of them is mostly allowed
+    rows += [(str(i), f"one two six ten {i}", "Blocked") for i in range(5)]
+    rows += [("a", f"{text} {i}", "Allowed") for i in range(9) for text in ("one two six", "two six ten")]
+    log, none = spark.createDataFrame(rows, "user_id string, text string, status string"), spark.createDataFrame([], "key string")
+    kept = []
+    stored = phrase_mining.stored
+
+    def counted(df, name):
+        table, location = stored(df, name)
+        if name == "phrase-passages":
+            kept.append(table.count())
+        return table, location
+
+    monkeypatch.setattr(phrase_mining, "stored", counted)
+    found = {tuple(r) for r in blocked_phrases(log, none).collect()}
+    assert found == suggestions(rows, [], 5) == {("one two six ten", 5, 5, 5)}
+    # the 40 allowed messages about shoes are dropped; 5 blocked and 18 allowed ones hold three words of the other phrase
+    assert kept[0] == 23

suggest_phrases: look for longer phrases in blocked messages first

Symptom: Tasks that cut messages into passages of open phrases spill to disk when memory is short.
Evidence: Every pair of words of the whole log was counted and regrouped, though phrases need five blocked authors and few rows are blocked. With a 1 GB heap and six cores on 1.41 million log rows, the regrouping spilled 78 MB to disk.
Fix: Each round finds the phrases with enough blocked authors in blocked messages alone, then counts only those in the whole log and keeps only passages that hold one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2001 -> 1894 s, shuffle 5.74 -> 2.62 GB, spill 0.05 -> 0.00 GB, read 1.99 -> 2.77 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 507 -> 507 MB; at 6 GB of input CPU 9286 -> 7677 s, shuffle 36.70 -> 17.34 GB, spill 10.43 -> 5.12 GB, read 14.08 -> 16.99 GB, longest task 109 -> 86 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1893 -> 2018 s, shuffle 5.72 -> 2.58 GB, spill 0.13 -> 0.00 GB, read 1.98 -> 2.76 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 507 -> 507 MB.

@@ -8,6 +8,9 @@ Each round doubles the length. In a passage whose phrases of ``n`` words are all
 to ``2 * n`` words is known by its first ``n`` words, its last ``n`` words and its length. Messages
 that repeat a word a thousand times therefore take about ten rounds, not a thousand.
 
+A round first looks at the blocked messages alone, which are few. Only phrases that enough authors
+were blocked for are then counted in the whole log, and only passages that hold one are kept.
+
 Equal messages of one author are searched once. A phrase that only one distinct message holds is
 settled as well: longer ones stand in the same rows.
 """
@@ -35,21 +38,29 @@ def _joint(first: Column, last: Column, more: Column) -> Column:
     return F.concat_ws(" ", first, last, more)
 
 
-def _judged(posts: DataFrame, phrases: Column, least_authors: int) -> DataFrame:
-    """Counts for each of the ``phrases`` (distinct in each post) that enough authors were blocked for."""
+def _blocked(posts: DataFrame) -> DataFrame:
+    return posts.filter(F.col("author").isNotNull())
+
+
+def _counted(posts: DataFrame, phrases: Column) -> DataFrame:
+    """Counts for each of the ``phrases`` (distinct in each post)."""
     # a few posts with long passages are enough work for every core
     held = spread(posts).select(F.explode(phrases).alias("joint"), "message", "author", "n", "blocked")
-    return (held.groupBy("joint").agg(
+    return held.groupBy("joint").agg(
         F.sum("n").alias("row_count"), F.sum("blocked").alias("blocked_count"), F.count_distinct("author").alias("authors"),
-        (F.min("message") < F.max("message")).alias("shared")).filter(F.col("authors") >= least_authors))
+        (F.min("message") < F.max("message")).alias("shared"))
 
 
-def _passages(places: DataFrame, still_open: DataFrame, posts: DataFrame) -> DataFrame:
-    """``posts`` with their ``passages``: the names of open phrases that start at neighbouring words.
+def _places(posts: DataFrame, length: int) -> DataFrame:
+    """The ``joint`` of the ``2 * length`` words at each ``place`` of a ``part`` of a post's ``passages``."""
+    parts = posts.select("post", F.posexplode("passages").alias("part", "names")).filter(F.size("names") > length)
+    return parts.select("post", "part", "names", F.explode(F.sequence(F.lit(0), F.size("names") - 1 - length)).alias("place")).select(
+        "post", "part", "place", _joint(F.get("names", F.col("place")), F.get("names", F.col("place") + length), F.lit(length)).alias("joint"))
 
-    ``places`` has the ``joint`` of the phrase at each ``place`` of a ``part`` of a post.
-    """
-    known = places.join(broadcast_if_bounded(still_open.select("joint", "name")), "joint")
+
+def _passages(posts: DataFrame, length: int, still_open: DataFrame) -> DataFrame:
+    """``posts`` with new ``passages``: the names of open phrases of ``2 * length`` words that start at neighbouring words."""
+    known = _places(posts, length).join(broadcast_if_bounded(still_open.select("joint", "name")), "joint")
     nth = F.row_number().over(Window.partitionBy("post", "part").orderBy("place"))
     runs = (known.select("post", "part", "place", "name", (F.col("place") - nth).alias("run")).groupBy("post", "part", "run")
             .agg(F.array_sort(F.collect_list(F.struct("place", "name"))).alias("run_names")).filter(F.size("run_names") > 1))
@@ -68,14 +79,27 @@ def _longer(length: int) -> Column:
     return F.array_distinct(F.flatten(F.transform("passages", inside)))
 
 
-def _spelled(judged: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``phrase``, the words behind ``joint``, and ``more``, how many of them follow its beginning."""
+def _spelled(joints: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``phrase``, the words behind ``joint``, the names of its ``first`` and ``last`` part, and ``more``,
+    how many words follow the first."""
     part = F.split("joint", " ")
     names = broadcast_if_bounded(known.select("name", "phrase"))
-    return (judged.select("*", part[0].cast("long").alias("first"), part[1].cast("long").alias("last"), part[2].cast("int").alias("more"))
+    return (joints.select("*", part[0].cast("long").alias("first"), part[1].cast("long").alias("last"), part[2].cast("int").alias("more"))
             .join(names.toDF("first", "beginning"), "first").join(names.toDF("last", "end"), "last")
             .withColumn("phrase", F.expr("concat_ws(' ', beginning, substring_index(end, ' ', -more))"))
-            .drop("first", "last", "beginning", "end"))
+            .drop("beginning", "end"))
+
+
+def _candidates(blocked: DataFrame, length: int, still_open: DataFrame, least_authors: int) -> DataFrame:
+    """The phrases of ``length + 1`` to ``2 * length`` words that enough authors of ``blocked`` posts wrote."""
+    shared = _counted(blocked, _longer(length)).filter(F.col("authors") >= least_authors)
+    return materialize(_spelled(shared.select("joint"), still_open), "phrase-candidates")
+
+
+def _extended(still_open: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The open phrases that stand in a candidate: each is an end of one that is a word longer."""
+    ends = candidates.filter("more = 1").select(F.explode(F.array("first", "last")).alias("name")).distinct()
+    return still_open.join(ends, "name", "left_semi")
 
 
 def blocked_phrases(log: DataFrame, keys: DataFrame, least_authors: int = LEAST_AUTHORS) -> DataFrame:
@@ -94,8 +118,9 @@ def blocked_phrases(log: DataFrame, keys: DataFrame, least_authors: int = LEAST_
         F.when(F.col("blocked") > 0, F.col("user_id")).alias("author"), "n", "blocked"), "phrase-posts")
     listed = keys.filter(F.size(token_array("key")) > 0).select(F.col("key").alias("phrase"), F.lit(True).alias("listed")).distinct()
     # single words first; from then on, all phrases of up to twice the length at once
-    judged = _judged(posts, F.array_distinct("words"), least_authors).withColumns({"phrase": F.col("joint"), "more": F.lit(1)})
-    places, results, length = None, [], 1
+    words = _counted(posts, F.array_distinct("words")).filter(F.col("authors") >= least_authors)
+    judged = words.withColumns({"phrase": F.col("joint"), "more": F.lit(1)})
+    results, length, whole = [], 1, True
     while True:
         mostly_blocked = 2 * F.col("blocked_count") > F.col("row_count")
         judged = materialize(
@@ -112,15 +137,19 @@ def blocked_phrases(log: DataFrame, keys: DataFrame, least_authors: int = LEAST_
                                  .select("joint", "name", "phrase"), "open-phrases")
         if still_open.isEmpty():
             return reduce(DataFrame.unionByName, results)
-        if places is None:
+        if whole:
             # whole texts are the first passages: _spelled drops pairs with a settled word, which costs less than cutting every text
             posts = posts.filter(F.size("words") > 1).select(*_POST, F.array(F.transform("words", lambda w: F.xxhash64(w))).alias("passages"))
+            candidates = _candidates(_blocked(posts), length, still_open, least_authors)
+            whole = False
         else:
+            blocked, cut = stored(_passages(_blocked(posts), length, still_open), "blocked-passages")
+            candidates = _candidates(blocked, 2 * length, still_open, least_authors)
             old = location
-            posts, location = stored(_passages(places, still_open, posts), "phrase-passages")
+            posts, location = stored(_passages(posts, length, _extended(still_open, candidates)), "phrase-passages")
+            discard(spark, cut)
             discard(spark, old)
             length *= 2
-        judged = _spelled(_judged(posts, _longer(length), least_authors), still_open)
-        parts = posts.select("post", F.posexplode("passages").alias("part", "names")).filter(F.size("names") > length)
-        places = parts.select("post", "part", "names", F.explode(F.sequence(F.lit(0), F.size("names") - 1 - length)).alias("place")).select(
-            "post", "part", "place", _joint(F.get("names", F.col("place")), F.get("names", F.col("place") + length), F.lit(length)).alias("joint"))
+        # Spark moves this semi-join before the aggregation if it can broadcast the candidates
+        counts = _counted(posts, _longer(length)).join(broadcast_if_bounded(candidates.select("joint")), "joint", "left_semi")
+        judged = counts.join(candidates, "joint")
