@@ -142,6 +142,33 @@ def test_only_touched_buckets_are_rewritten(spark, tmp_path):
     assert {v for k, v in rows.items() if k not in "79"} == {("Allowed", None, None)}
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_actions_are_judged_once_and_few_move_no_rows(spark, tmp_path, monkeypatch, small):
+    log = spark.createDataFrame([(str(i), None, None, None, None, None, None, i) for i in range(6)], COMMENT_LOG)
+    # made up; one account is stored twice
+    people = spark.createDataFrame([("m", "Mo", "mo@mail.example", "admin", NOON)] * 2 + [("n", None, "n@mail.example", None, NOON)], ACCOUNTS)
+    acts = [(1, "0", "m", "block"), (1, "0", "m", "block"), (2, "1", "n", "block"), (3, "2", None, " BLOCK "), (4, "3", "x", "delete"),
+            (5, "4", "m", None), (6, "none", "m", "block")]
+    spark.createDataFrame([(i, c, who, kind, at(i)) for i, c, who, kind in acts], MOD_ACTIONS).write.parquet(f"{tmp_path}/actions")
+    plans, reads, write = {}, {}, live_log._write
+
+    def watched(rows, folder):
+        name = Path(folder).name
+        plans[name], reads[name] = rows._jdf.queryExecution().optimizedPlan().toString(), rows.inputFiles()
+        write(rows, folder)
+
+    monkeypatch.setattr(live_log, "_write", watched)
+    monkeypatch.setattr(live_log, "actions_are_small", lambda actions: small)
+    live_log.keep_log_current(spark, Source(path=f"{tmp_path}/actions"), log, lambda: people, f"{tmp_path}/log", f"{tmp_path}/chk", buckets=2)
+    assert not any("/log/start/" in f or "/log/journal/" in f for f in reads["rejected"])
+    assert ("RepartitionByExpression" in plans["current"]) is not small
+    rows = [(r["comment_id"], r["status"], r["blocked_by"], r["blocked_at"]) for r in live_log.current_log(spark, f"{tmp_path}/log").collect()]
+    assert sorted(rows) == [("0", "Blocked", "Mo", at(1))] * 2 + [("1", "Blocked", None, at(2)), ("2", "Blocked", None, at(3)),
+                                                                  ("4", None, None, None), ("5", None, None, None)]
+    rejected = live_log.rejected_actions(spark, f"{tmp_path}/log").select("action_id", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [(5, "unknown_action"), (6, "unknown_comment")]
+
+
 def test_actions_left_over_from_a_broken_run(spark, tmp_path, monkeypatch):
     log = spark.createDataFrame([("7", "u", "n", "t", "Allowed", NOON, NOON, None)], COMMENT_LOG)
     people = spark.createDataFrame([], ACCOUNTS)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from textscreen.operators.actions import actions_are_small, classify_actions, decisions
 from textscreen.operators.sizing import broadcast_when
 from textscreen.schemas import ACCOUNTS, COMMENT_LOG, MOD_ACTIONS
+from textscreen.session import discard, stored
 from textscreen.streaming.jobs import SINGLE_BATCH, Source, append_stream, finish_batch, stream_path
 
 BUCKETS = 64  # some hundred MB of the log each
@@ -32,7 +33,7 @@ def _bucket(buckets: int) -> Column:
 
 def _write(rows: DataFrame, folder: str) -> None:
     """Replace the buckets that ``rows`` name and leave all others alone."""
-    rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(folder)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(folder)
 
 
 def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -71,10 +72,12 @@ def work_in_actions(spark: SparkSession, folder: str, accounts: DataFrame) -> li
     touched = F.col("bucket").isin(numbers)
     log, actions = _read(spark, f"{folder}/start", LOG).filter(touched), journal.filter(touched)
     small = actions_are_small(actions)
-    judged = classify_actions(actions, log, small)
-    decided = broadcast_when(decisions(judged.filter("reason IS NULL")), small)
+    judged, location = stored(classify_actions(actions, log, small), "judged-actions")
     names = accounts.select(F.col("admin_id").alias("actor"), F.col("user_name").alias("actor_name"))
-    rows = log.join(decided, "comment_id", "left").join(names, F.col("last.admin_id") == F.col("actor"), "left")
+    decided = decisions(judged.filter("reason IS NULL")).join(names, F.col("last.admin_id") == F.col("actor"), "left")
+    rows = log.join(broadcast_when(decided, small), "comment_id", "left")
+    if not small:  # else each task still has the rows of the few buckets that it read
+        rows = rows.repartition("bucket")
     kind, blocks = F.col("last.kind"), F.col("last.kind") == "block"
     _write(rows.select(
         *[c for c in COMMENT_LOG.names if c not in ("status", "updated_at")],
@@ -82,8 +85,9 @@ def work_in_actions(spark: SparkSession, folder: str, accounts: DataFrame) -> li
         F.coalesce("last.acted_at", "updated_at").alias("updated_at"),
         F.when(blocks, F.col("actor_name")).alias("blocked_by"), F.when(blocks, F.col("last.acted_at")).alias("blocked_at"),
         F.coalesce("deleted", F.lit(False)).alias("deleted"), "bucket"), f"{folder}/current")
-    _write(judged.filter("reason IS NOT NULL").select(*MOD_ACTIONS.names, "reason", "bucket"), f"{folder}/rejected")
-    _write(spark.createDataFrame(stale, held.schema).select("held", "bucket"), f"{folder}/seen")
+    _write(judged.filter("reason IS NOT NULL").select(*MOD_ACTIONS.names, "reason", "bucket").repartition("bucket"), f"{folder}/rejected")
+    _write(spark.createDataFrame(stale, held.schema).select("held", "bucket").repartition("bucket"), f"{folder}/seen")
+    discard(spark, location)
     return numbers
 
 
