@@ -10,11 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plain import THRESHOLD, Screen
+from textscreen.functions.text import has_key, message_key
 from textscreen.jobs import JOBS
 from textscreen.operators.conform import conform_log
 from textscreen.operators.sessions import sessions
+from textscreen.plans import analytics
 from textscreen.plans.common import comment_log, mod_actions
 from textscreen.plans.maintenance import backfilled, write_backfill, write_conformed_log
+from textscreen.schemas import COMMENT_LOG
 
 
 @pytest.mark.parametrize("gap", [timedelta(minutes=30), timedelta(seconds=7), timedelta(days=400)])
@@ -83,3 +86,25 @@ def test_conformed_log_stays_as_it_is(spark, data_dir, tmp_path):
     again = conform_log(kept)
     assert again.filter("problem IS NOT NULL").isEmpty() and again.drop("problem").exceptAll(kept).isEmpty()
     assert conform_log(aside.drop("problem")).exceptAll(aside).isEmpty()
+
+
+@pytest.mark.parametrize("bounded", [True, False])
+def test_rare_texts_are_dropped_before_repeats_are_counted(spark, tmp_path, monkeypatch, bounded):
+    # made-up chat: only the first text has five known authors
+    said = [("Buy, NOW!", str(i % 5), "Blocked" if i % 2 else None) for i in range(7)] + [("buy now", None, "Blocked")]
+    said += [("hello", str(i % 4), "Allowed") for i in range(9)] + [("no name", None, "Allowed")] * 9
+    said += [(text, str(i), "Allowed") for i in range(6) for text in (None, "", " ", "?!\n", f"only once {i}")]
+    start = datetime(2025, 3, 3)
+    rows = [(str(i), user, None, text, status, start + timedelta(i) if i else None, None, None) for i, (text, user, status) in enumerate(said)]
+    spark.createDataFrame(rows, COMMENT_LOG).write.parquet(f"{tmp_path}/comment_log.parquet")
+    monkeypatch.setattr(analytics, "is_bounded", lambda df: bounded)
+    found = analytics.repeated_messages(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [("buy now", 8, 5, 4, start + timedelta(1), start + timedelta(7))]
+    assert ("LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()) is bounded
+
+
+def test_texts_with_a_key(spark):
+    texts = [None, "", " ", "\n", "a", "?\n", "?\na", "\u00a0", "\u0130", "...\U0001f600", "_" * 5000, "_" * 5000 + "1", "\x00", "\u2028"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        has_key("text"), F.coalesce(F.length(message_key("text")) > 0, F.lit(False))).collect()
+    assert [r[0] for r in rows] == [r[1] for r in rows] and {r[0] for r in rows} == {True, False}

repeated_messages: drop rare texts before shuffling them

Symptom: Far more is shuffled than read: every text of the log moves twice, though few are written by five authors.
Evidence: Texts were grouped by key and author, then by key; on 1.41 million log rows that wrote 128 MB of shuffle. Of 950 thousand texts, only about 9 thousand have five rows with a known author.
Fix: Rows are first counted by a hash of the key. Only texts with enough rows are grouped, as long as the list of their hashes is small enough to broadcast; otherwise all are, as before. Empty keys are recognized without building the key.
Effect: at 1 GB of input CPU 245 -> 289 s, shuffle 1.20 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.66 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 336 -> 101 MB; at 6 GB of input CPU 1123 -> 980 s, shuffle 7.12 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 3.98 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 305 -> 291 s, shuffle 1.19 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.66 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 336 -> 101 MB.

@@ -41,6 +41,11 @@ def message_key(c: Column | str) -> Column:
     return F.trim(replaced)
 
 
+def has_key(c: Column | str) -> Column:
+    """Whether the key of a text column is neither null nor empty, found out without making the key."""
+    return F.coalesce(~_col(c).rlike(rf"\A({SEPARATOR_RUN})?\z"), F.lit(False))
+
+
 #: Digits written for letters, and these letters.
 LOOK_ALIKE = ("013457", "oieast")
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textscreen.functions.metrics import half_up_percentage, utc_day, utc_hour, utc_instant
-from textscreen.functions.text import message_key
+from textscreen.functions.text import has_key, message_key
 from textscreen.operators.actions import ACTION_KINDS, actions_are_small, distinct_actions, valid_actions
 from textscreen.operators.ranking import global_rank, top_k
 from textscreen.operators.sessions import sessions
-from textscreen.operators.sizing import broadcast_when
+from textscreen.operators.sizing import broadcast_when, is_bounded
 from textscreen.plans.common import accounts, blocklist, comment_log, mod_actions
 from textscreen.plans.reports import attribute, is_blocked
+from textscreen.session import materialize
 
 DEFAULT_BLOCKLIST_AS_OF = "2025-03-15 00:00:00"
 APPROX_RELATIVE_ERROR = 0.01
@@ -107,8 +108,12 @@ def blocklist_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_messages(spark: SparkSession, root: str, min_authors: int = MIN_REPEAT_AUTHORS) -> DataFrame:
     """Keys posted by many distinct authors (copypasta, coordinated spam)."""
-    log = comment_log(spark, root).filter(F.col("text").isNotNull())
-    keyed = log.withColumn("key", message_key("text")).filter(F.length("key") > 0)
+    keyed = comment_log(spark, root).filter(has_key("text")).withColumn("key", message_key("text"))
+    # most texts are rare: count short hashes first, so that only frequent texts are shuffled
+    frequent = materialize(keyed.groupBy(F.xxhash64("key").alias("key_hash")).agg(F.count("user_id").alias("n"))
+                           .filter(F.col("n") >= min_authors).select("key_hash"), "frequent-keys")
+    if is_bounded(frequent):
+        keyed = keyed.join(F.broadcast(frequent), F.xxhash64("key") == F.col("key_hash"), "left_semi")
     per_key = keyed.groupBy("key").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("user_id").alias("distinct_users"),
         F.count_if(is_blocked()).alias("blocked_count"),
